@@ -2,11 +2,15 @@
 
 Jobs write under the shared folder named by ``spark.checkpoint.dir``, so every
 executor of a cluster sees the same files and a written table can cut a long
-lineage. The setting is read from the session; this module never invents one.
+lineage. The setting is read from the session. Only a local session (master
+``local[...]``, one machine) that names no folder gets a fresh scratch folder;
+on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,11 +20,14 @@ ROOT_NAME = "tillscope"
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when the session names none."""
     path = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not path:
-        raise RuntimeError(
-            f"{CHECKPOINT_SETTING} is not set: name a folder every executor can reach"
-        )
     sc = spark.sparkContext
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_SETTING} is not set: name a folder every executor can reach"
+            )
+        path = tempfile.mkdtemp(prefix="tillscope-")
+        spark.conf.set(CHECKPOINT_SETTING, path)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
