@@ -67,13 +67,17 @@ def _pending(uploads: DataFrame, log: DataFrame | None) -> DataFrame:
     return typed.select("upload_id", "replaces_upload_id", "uploaded_at")
 
 
-def apply_upload(spark: SparkSession, pos_lines: DataFrame, upload: dict, seq: int, state_dir: str) -> None:
-    """Write one upload's clean rows as partition ``seq``, then commit it in the log."""
+def write_upload_rows(pos_lines: DataFrame, upload_id: int, seq: int, state_dir: str) -> None:
+    """Write one upload's clean rows as partition ``seq`` of the line table (not yet committed)."""
     rows = canonical_line(
-        pos_lines.where((F.col("upload_id") == upload["upload_id"]) & F.col("sales_date").isNotNull())
+        pos_lines.where((F.col("upload_id") == upload_id) & F.col("sales_date").isNotNull())
     ).withColumn("load_seq", F.lit(seq))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_seq").parquet(f"{state_dir}/lines"))
+
+
+def commit_upload(spark: SparkSession, upload: dict, seq: int, state_dir: str) -> None:
+    """Record the upload as applied at ``seq``: one row of the load log."""
     entry = spark.createDataFrame(
         [(seq, upload["upload_id"], upload["replaces_upload_id"], upload["uploaded_at"])],
         "load_seq int, upload_id bigint, replaces_upload_id bigint, uploaded_at timestamp_ntz",
@@ -82,6 +86,12 @@ def apply_upload(spark: SparkSession, pos_lines: DataFrame, upload: dict, seq: i
      .partitionBy("load_seq").parquet(f"{state_dir}/log"))
 
 
+def apply_upload(spark: SparkSession, pos_lines: DataFrame, upload: dict, seq: int, state_dir: str) -> None:
+    """Write one upload's clean rows as partition ``seq``, then commit it in the log."""
+    write_upload_rows(pos_lines, upload["upload_id"], seq, state_dir)
+    commit_upload(spark, upload, seq, state_dir)
+
+
 def load_uploads(
     spark: SparkSession,
     pos_lines: DataFrame,

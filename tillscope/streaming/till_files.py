@@ -45,7 +45,7 @@ class LedgerSpec:
     part_key: str
     group_keys: tuple[str, ...]
     to_ledger: Callable[[DataFrame], DataFrame]  # clean lines -> keys, bill_number, upload_id, measures
-    ledger_aggs: tuple[Column, ...]
+    ledger_aggs: Callable[[], list[Column]]
     result_aggs: Callable[[], list[Column]]
     finish: Callable[[DataFrame], DataFrame]
 
@@ -74,7 +74,7 @@ def _apply_batch(spec: LedgerSpec, uploads: DataFrame, state_dir: str, batch: Da
     entries = (
         spec.to_ledger(lines)
         .groupBy(*spec.group_keys, "bill_number", "upload_id")
-        .agg(*spec.ledger_aggs)
+        .agg(*spec.ledger_aggs())
         .withColumn("batch_id", F.lit(batch_id))
     )
     _overwrite(entries, f"{state_dir}/ledger", spec.part_key, "batch_id")
@@ -152,7 +152,7 @@ BRANCH_MONTHLY_SALES = LedgerSpec(
     part_key="month",
     group_keys=("branch", "month"),
     to_ledger=_monthly_ledger,
-    ledger_aggs=(F.sum("nett_sales").alias("sales"),),
+    ledger_aggs=lambda: [F.sum("nett_sales").alias("sales")],
     result_aggs=lambda: [F.sum("sales").alias("sales"), F.count_distinct("bill_number").alias("bills")],
     finish=lambda r: r.select(
         "branch", "month", "sales", "bills",
@@ -165,7 +165,7 @@ HOURLY_SERVICE = LedgerSpec(
     part_key="hour",
     group_keys=("hour",),
     to_ledger=lambda lines: prep_lines(lines),
-    ledger_aggs=(F.count(F.lit(1)).alias("lines"), F.sum("prep_seconds").alias("prep_seconds")),
+    ledger_aggs=lambda: [F.count(F.lit(1)).alias("lines"), F.sum("prep_seconds").alias("prep_seconds")],
     result_aggs=lambda: [
         F.sum("lines").alias("lines"),
         F.sum("prep_seconds").alias("prep_seconds"),
