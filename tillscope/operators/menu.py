@@ -14,15 +14,8 @@ from tillscope.operators.sales import menu_performance
 MIN_ITEMS = 4
 
 
-def menu_quadrants(lines: DataFrame, by: Sequence[str] = (), min_items: int = MIN_ITEMS) -> DataFrame:
-    """Each item as 'star', 'workhorse', 'puzzle' or 'dog' against the item means.
-
-    High means strictly above the plain mean over the group's items. The means
-    are one aggregate row per group, joined back to the items; Spark broadcasts
-    that side when it is small, so the items are not shuffled again.
-    """
-    df, keys = keyed(lines, by)
-    items = menu_performance(df, keys)
+def quadrants_of_items(items: DataFrame, keys: Sequence[str], min_items: int = MIN_ITEMS) -> DataFrame:
+    """Quadrants from per-item totals (keys, menu, quantity, sales); keys kept as given."""
     means = (
         items.groupBy(*keys)
         .agg(
@@ -35,7 +28,7 @@ def menu_quadrants(lines: DataFrame, by: Sequence[str] = (), min_items: int = MI
     )
     high_qty = F.col("quantity") > F.col("mean_quantity")
     high_sales = F.col("sales") > F.col("mean_sales")
-    out = items.join(means, keys, "inner").select(
+    return items.join(means, list(keys), "inner").select(
         *keys, "menu", "quantity", "sales", "mean_quantity", "mean_sales",
         F.when(high_qty & high_sales, "star")
         .when(high_qty, "workhorse")
@@ -43,7 +36,17 @@ def menu_quadrants(lines: DataFrame, by: Sequence[str] = (), min_items: int = MI
         .otherwise("dog")
         .alias("quadrant"),
     )
-    return finish(out, by)
+
+
+def menu_quadrants(lines: DataFrame, by: Sequence[str] = (), min_items: int = MIN_ITEMS) -> DataFrame:
+    """Each item as 'star', 'workhorse', 'puzzle' or 'dog' against the item means.
+
+    High means strictly above the plain mean over the group's items. The means
+    are one aggregate row per group, joined back to the items; Spark broadcasts
+    that side when it is small, so the items are not shuffled again.
+    """
+    df, keys = keyed(lines, by)
+    return finish(quadrants_of_items(menu_performance(df, keys), keys, min_items), by)
 
 
 def menu_leaders(quadrants: DataFrame, by: Sequence[str] = ()) -> DataFrame:

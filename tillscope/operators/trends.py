@@ -203,15 +203,18 @@ def _summary_sentence(metric: Column, status: Column, momentum_: Column, change:
     return F.concat_ws(" ", trend, mom, yoy, extremes)
 
 
-def trend_summary(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per series: status, momentum, yearly change, best and worst month and a sentence."""
-    df, keys = keyed(monthly, by)
-    facts = series_facts(df, keys)
+def summary_from_facts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trend summary rows from the rows of :func:`series_facts` (keys kept as given)."""
     measurable = (F.col("months") >= MIN_TREND_ROWS) & ~F.col("constant")
     yoy = F.when(measurable, F.col("change"))
-    out = facts.select(
+    return facts.select(
         *keys, "metric", "status", "momentum", yoy.alias("yoy_change"), "best_month", "worst_month",
         _summary_sentence(F.col("metric"), F.col("status"), F.col("momentum"), yoy,
                           F.col("best_month"), F.col("worst_month")).alias("summary"),
     )
-    return finish(out, by)
+
+
+def trend_summary(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per series: status, momentum, yearly change, best and worst month and a sentence."""
+    df, keys = keyed(monthly, by)
+    return finish(summary_from_facts(series_facts(df, keys), keys), by)

@@ -45,3 +45,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and continue from the written copy.
+
+    Used for the small aggregates a report reads several times: the report's
+    plan then starts from those tables instead of repeating their lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
