@@ -32,9 +32,18 @@ def test_stopped_load_resumes_without_repeats(spark):
     partial = loaded_lines(spark, state)
     assert sorted(r.line_id for r in partial.collect()) == [1, 2, 3, 3]
     # A crash after writing the third upload's rows but before its commit:
-    write_upload_rows(pos_lines(spark), 3, 3, state)
+    write_upload_rows(pos_lines(spark), spark.createDataFrame([(3, 3)], "upload_id bigint, load_seq int"), state)
     assert sorted(r.line_id for r in loaded_lines(spark, state).collect()) == [1, 2, 3, 3]
     assert load_uploads(spark, pos_lines(spark), uploads(spark), state) == 2
     assert load_uploads(spark, pos_lines(spark), uploads(spark), state) == 0
     want = clean_lines(pos_lines(spark), uploads(spark))
     assert diff_rows(rows(loaded_lines(spark, state)), rows(want)) == []
+    after_two = loaded_lines(spark, state, as_of=2)
+    assert sorted(r.line_id for r in after_two.collect()) == [1, 2, 3, 3]
+
+
+def test_one_page_at_a_time_gives_the_same_table(spark):
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert load_uploads(spark, pos_lines(spark), uploads(spark), state, page=1) == 4
+    want = clean_lines(pos_lines(spark), uploads(spark))
+    assert diff_rows(rows(loaded_lines(spark, state)), rows(want)) == []

@@ -197,24 +197,21 @@ def recommendations(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return finish(recommendations_from(findings(df, keys), keys), by)
 
 
-def executive_summary(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with at least three months: score, status, yearly change,
-    sales trend sentence, growth driver, component points and the ordered actions."""
-    df, keys = keyed(lines, by)
-    facts = materialize(series_facts(materialize(monthly_sales(df, keys)), keys))
+def summary_from(facts: DataFrame, found: Findings, keys: Sequence[str]) -> DataFrame:
+    """Executive summary rows from series facts and findings (keys kept as given)."""
     health = breakdown_from_facts(facts, keys)
     sales = facts.where(F.col("metric") == "sales")
     sales_trend = summary_from_facts(sales, keys).select(*keys, F.col("summary").alias("sales_trend"))
     yoy = sales.select(*keys, F.col("change").alias("yoy_change"))
     driver = driver_from_facts(facts, keys).select(*keys, "driver")
-    recs = recommendations_from(findings(df, keys), keys).groupBy(*keys).agg(
+    recs = recommendations_from(found, keys).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("position", "action", "subject"))).alias("_recs"))
     empty = F.array().cast("array<string>")
-    out = (
-        health.join(yoy, keys, "left")
-        .join(sales_trend, keys, "left")
-        .join(driver, keys, "left")
-        .join(recs, keys, "left")
+    return (
+        health.join(yoy, list(keys), "left")
+        .join(sales_trend, list(keys), "left")
+        .join(driver, list(keys), "left")
+        .join(recs, list(keys), "left")
         .select(
             *keys, "score", "status", "yoy_change", "sales_trend", "driver",
             "sales_points", "bills_points", "aov_points", "yoy_points",
@@ -222,5 +219,11 @@ def executive_summary(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.coalesce(F.transform("_recs", lambda r: r["subject"]), empty).alias("subjects"),
         )
     )
-    return finish(out, by)
 
+
+def executive_summary(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group with at least three months: score, status, yearly change,
+    sales trend sentence, growth driver, component points and the ordered actions."""
+    df, keys = keyed(lines, by)
+    facts = materialize(series_facts(materialize(monthly_sales(df, keys)), keys))
+    return finish(summary_from(facts, findings(df, keys), keys), by)

@@ -1,57 +1,74 @@
 """The whole dashboard as one job: select lines, then compute and store every result.
 
-The selected lines are written once and read back, so the many analyses share
-one scan of a compact table instead of re-reading and re-cleaning the tills'
-exports; the monthly aggregate is written the same way for the trend analyses.
-Each result is written as its own table under ``<out_dir>/<name>``.
+The selected lines are written once and read back. The small aggregates every
+panel reads (months, series facts, items, channels, order hours, waiters,
+cities) are written next, each from one scan of the selection, and every panel
+is derived from them. Panels are independent, so their tables are written by
+concurrent Spark jobs from a small pool of driver threads; Spark's scheduler
+interleaves their tasks on the cluster.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope import operators as op
+from tillscope.operators.keys import finish, keyed
+from tillscope.operators.menu import quadrants_of_items
+from tillscope.operators.summary import (
+    Findings,
+    breakdown_from_facts,
+    components_from_facts,
+    driver_from_facts,
+    recommendations_from,
+    summary_from,
+)
+from tillscope.operators.trends import summary_from_facts
 from tillscope.sources.tables import current_lines
 from tillscope.storage import table_path, write_table
 
-LINE_RESULTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "channel_performance": op.channel_performance,
-    "channel_leaders": lambda lines: op.channel_leaders(op.channel_performance(lines)),
-    "menu_quadrants": op.menu_quadrants,
-    "menu_leaders": lambda lines: op.menu_leaders(op.menu_quadrants(lines)),
-    "price_tiers": op.price_tiers,
-    "price_tier_performance": op.price_tier_performance,
-    "hourly_service": op.hourly_service,
-    "prep_time_kpis": op.prep_time_kpis,
-    "peak_hours": lambda lines: op.peak_hours(op.hourly_service(lines)),
-    "load_correlation": lambda lines: op.load_correlation(op.hourly_service(lines)),
-    "waiter_performance": op.waiter_performance,
-    "waiter_leaders": lambda lines: op.waiter_leaders(op.waiter_performance(lines)),
-    "discount_effectiveness": op.discount_effectiveness,
-    "city_performance": op.city_performance,
-    "top_cities": lambda lines: op.top_cities(op.city_performance(lines)),
-    "city_top_items": op.city_top_items,
-    "recommendations": op.recommendations,
-    "executive_summary": op.executive_summary,
-}
+#: Result tables written at the same time.
+CONCURRENT_WRITES = 4
 
-MONTHLY_RESULTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    "trend_test": op.trend_test,
-    "latest_month_kpis": op.latest_month_kpis,
-    "year_over_year": op.year_over_year,
-    "moving_average": op.moving_average,
-    "momentum": op.momentum,
-    "trend_line": op.trend_line,
-    "best_worst_month": op.best_worst_month,
-    "trend_summary": op.trend_summary,
-    "health_components": op.health_components,
-    "health_score": op.health_score,
-    "growth_driver": op.growth_driver,
-}
+
+def _panels(selection: DataFrame, base: dict[str, DataFrame], keys: list[str]) -> dict[str, Callable[[], DataFrame]]:
+    monthly, facts = base["monthly_sales"], base["series_facts"]
+    found = Findings(items=base["menu_performance"], channels=base["channel_performance"],
+                     hourly=base["hourly_service"])
+    return {
+        "trend_test": lambda: facts.select(*keys, "metric", "months", "slope", "intercept", "p_value", "status"),
+        "latest_month_kpis": lambda: op.latest_month_kpis(monthly, keys),
+        "year_over_year": lambda: facts.select(
+            *keys, "metric", "last_month", "last_value", "base_month", "base_value", "change"),
+        "moving_average": lambda: op.moving_average(monthly, keys),
+        "momentum": lambda: facts.select(*keys, "metric", "momentum"),
+        "trend_line": lambda: op.trend_line(monthly, keys),
+        "best_worst_month": lambda: facts.select(
+            *keys, "metric", "best_month", "best_value", "worst_month", "worst_value"),
+        "trend_summary": lambda: summary_from_facts(facts, keys),
+        "health_components": lambda: components_from_facts(facts, keys),
+        "health_score": lambda: breakdown_from_facts(facts, keys).select(*keys, "score", "status"),
+        "growth_driver": lambda: driver_from_facts(facts, keys),
+        "channel_leaders": lambda: op.channel_leaders(found.channels, keys),
+        "menu_quadrants": lambda: quadrants_of_items(found.items, keys),
+        "menu_leaders": lambda: op.menu_leaders(quadrants_of_items(found.items, keys), keys),
+        "price_tiers": lambda: op.price_tiers(selection, keys),
+        "price_tier_performance": lambda: op.price_tier_performance(selection, keys),
+        "prep_time_kpis": lambda: op.prep_time_kpis(selection, keys),
+        "peak_hours": lambda: op.peak_hours(found.hourly, keys),
+        "load_correlation": lambda: op.load_correlation(found.hourly, keys),
+        "waiter_leaders": lambda: op.waiter_leaders(base["waiter_performance"], keys),
+        "discount_effectiveness": lambda: op.discount_effectiveness(selection, keys),
+        "top_cities": lambda: op.top_cities(base["city_performance"], keys),
+        "city_top_items": lambda: op.city_top_items(selection, keys),
+        "recommendations": lambda: recommendations_from(found, keys),
+        "executive_summary": lambda: summary_from(facts, found, keys),
+    }
 
 
 def refresh(
@@ -60,6 +77,7 @@ def refresh(
     start: str | dt.date | None = None,
     end: str | dt.date | None = None,
     branches: Sequence[str] | None = None,
+    concurrency: int = CONCURRENT_WRITES,
 ) -> DataFrame:
     """Compute and store every analysis for the selection; returns (table, rows, path)."""
     spark = lines.sparkSession
@@ -67,15 +85,27 @@ def refresh(
     if start is not None or end is not None:
         selected = op.filter_dates(selected, start or dt.date(1, 1, 1), end or dt.date(9999, 12, 30))
     selected = op.filter_branches(selected, branches)
-    selection = write_table(selected, f"{out_dir}/selected_lines")
-    monthly = write_table(op.monthly_sales(selection), f"{out_dir}/monthly_sales")
-    written = {"selected_lines": selection, "monthly_sales": monthly}
-    for name, build in MONTHLY_RESULTS.items():
-        written[name] = write_table(build(monthly), f"{out_dir}/{name}")
-    for name, build in LINE_RESULTS.items():
-        written[name] = write_table(build(selection), f"{out_dir}/{name}")
+    selection, keys = keyed(write_table(selected, f"{out_dir}/selected_lines"), ())
+
+    def store(name: str, build: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
+        # Tables are stored without the scope column; it comes back on reading.
+        return name, keyed(write_table(finish(build(), ()), f"{out_dir}/{name}"), ())[0]
+
+    written: dict[str, DataFrame] = {"selected_lines": selection}
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        first = {
+            "monthly_sales": lambda: op.monthly_sales(selection, keys),
+            "menu_performance": lambda: op.menu_performance(selection, keys),
+            "channel_performance": lambda: op.channel_performance(selection, keys),
+            "hourly_service": lambda: op.hourly_service(selection, keys),
+            "waiter_performance": lambda: op.waiter_performance(selection, keys),
+            "city_performance": lambda: op.city_performance(selection, keys),
+        }
+        written.update(pool.map(lambda item: store(*item), first.items()))
+        written.update([store("series_facts", lambda: op.series_facts(written["monthly_sales"], keys))])
+        written.update(pool.map(lambda item: store(*item), _panels(selection, written, keys).items()))
     counts = [
-        df.groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"),
+        finish(df, ()).groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"),
                                     F.lit(f"{out_dir}/{name}").alias("path"))
         for name, df in written.items()
     ]

@@ -1,32 +1,45 @@
 """Incremental loading of till export files into the clean line table.
 
 Files are applied one by one in arrival order (``uploaded_at``, then
-``upload_id``). Applying a file writes its cleaned rows as a new partition of
-the line table (``load_seq`` = its position in the load) and then one row in
-the load log, which is the commit. A file that replaces an earlier one
-withdraws the earlier file's rows: the log records the withdrawal, and the
-table is read through the log, so withdrawn rows and rows of an unfinished
-load are never seen. The rows themselves are never rewritten.
-
-A stopped load resumes with the first file that has no log row; a file whose
-rows were written but not committed is written again over its own partition,
-so no file is applied twice or skipped.
+``upload_id``); file k of the load gets sequence number k. The table has two
+parts under a state folder:
+
+* ``lines/``: the cleaned rows of every file, partitioned by ``load_seq``;
+* ``log/``: one small commit file per applied file (its id, the upload it
+  replaces, its arrival time), partitioned by ``load_seq``.
+
+Rows are written first, for a page of pending files in one distributed job;
+then the files are committed one at a time, in order, by writing their log
+entries. The table is always read through the log, so rows of a file that is
+not committed yet are never seen, and a file that replaces an earlier one
+withdraws the earlier file's rows from that point on. After the k-th commit
+the table is exactly the result of applying the first k files.
+
+A stopped load resumes with the first file that has no log entry: its rows
+are written again over their own partition, so no file is applied twice or
+skipped. Rows are never rewritten or deleted.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope.sources.tables import canonical_line, read_table
-from tillscope.storage import table_path
+from tillscope.storage import filesystem, table_path
 
 TYPED_SOURCE = "till_v2"
-LOG_COLUMNS = ("load_seq", "upload_id", "replaces_upload_id", "uploaded_at")
-#: How many pending uploads to look up per round trip.
-PENDING_PAGE = 1000
+#: Pending files written per distributed job; also bounds the broadcast id list.
+PAGE = 1000
+
+_LOG_SCHEMA = pa.schema([
+    ("upload_id", pa.int64()), ("replaces_upload_id", pa.int64()), ("uploaded_at", pa.timestamp("us")),
+])
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -39,16 +52,18 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def load_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Committed loads: one row per applied upload, or None before the first."""
+    """Committed files: one row per applied upload, or None before the first."""
     return _read_or_none(spark, f"{state_dir}/log")
 
 
-def loaded_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The clean line table as of the last committed upload."""
+def loaded_lines(spark: SparkSession, state_dir: str, as_of: int | None = None) -> DataFrame:
+    """The clean line table after the last committed file (or after file ``as_of``)."""
     log = load_log(spark, state_dir)
     lines = _read_or_none(spark, f"{state_dir}/lines")
     if log is None or lines is None:
         raise RuntimeError(f"nothing has been loaded into {state_dir}")
+    if as_of is not None:
+        log = log.where(F.col("load_seq") <= as_of)
     committed = lines.join(log.select("load_seq"), "load_seq", "left_semi")
     withdrawals = log.where(F.col("replaces_upload_id").isNotNull()).select(
         F.col("replaces_upload_id").alias("_withdrawn"), F.col("load_seq").alias("_at"))
@@ -67,29 +82,33 @@ def _pending(uploads: DataFrame, log: DataFrame | None) -> DataFrame:
     return typed.select("upload_id", "replaces_upload_id", "uploaded_at")
 
 
-def write_upload_rows(pos_lines: DataFrame, upload_id: int, seq: int, state_dir: str) -> None:
-    """Write one upload's clean rows as partition ``seq`` of the line table (not yet committed)."""
+def write_upload_rows(pos_lines: DataFrame, sequence: DataFrame, state_dir: str) -> None:
+    """Write the clean rows of the uploads in ``sequence`` (upload_id, load_seq), not yet committed.
+
+    ``sequence`` holds at most one page of uploads, so it is broadcast.
+    """
     rows = canonical_line(
-        pos_lines.where((F.col("upload_id") == upload_id) & F.col("sales_date").isNotNull())
-    ).withColumn("load_seq", F.lit(seq))
+        pos_lines.where(F.col("sales_date").isNotNull()).join(F.broadcast(sequence), "upload_id"),
+        keep=("load_seq",),
+    )
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_seq").parquet(f"{state_dir}/lines"))
 
 
-def commit_upload(spark: SparkSession, upload: dict, seq: int, state_dir: str) -> None:
-    """Record the upload as applied at ``seq``: one row of the load log."""
-    entry = spark.createDataFrame(
-        [(seq, upload["upload_id"], upload["replaces_upload_id"], upload["uploaded_at"])],
-        "load_seq int, upload_id bigint, replaces_upload_id bigint, uploaded_at timestamp_ntz",
-    )
-    (entry.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_seq").parquet(f"{state_dir}/log"))
-
-
-def apply_upload(spark: SparkSession, pos_lines: DataFrame, upload: dict, seq: int, state_dir: str) -> None:
-    """Write one upload's clean rows as partition ``seq``, then commit it in the log."""
-    write_upload_rows(pos_lines, upload["upload_id"], seq, state_dir)
-    commit_upload(spark, upload, seq, state_dir)
+def commit_upload(upload: dict, seq: int, state_dir: str) -> None:
+    """Record one upload as applied at ``seq``: write its log entry, then move it into place."""
+    fs, root = filesystem(state_dir)
+    folder = f"{root}/log/load_seq={seq}"
+    fs.create_dir(folder, recursive=True)
+    entry = pa.Table.from_pylist([{
+        "upload_id": upload["upload_id"],
+        "replaces_upload_id": upload["replaces_upload_id"],
+        "uploaded_at": upload["uploaded_at"],
+    }], schema=_LOG_SCHEMA)
+    staging = f"{folder}/_{uuid.uuid4().hex}.tmp"
+    with fs.open_output_stream(staging) as out:
+        pq.write_table(entry, out)
+    fs.move(staging, f"{folder}/part-00000.parquet")
 
 
 def load_uploads(
@@ -98,18 +117,22 @@ def load_uploads(
     uploads: DataFrame,
     state_dir: str,
     max_uploads: int | None = None,
+    page: int = PAGE,
 ) -> int:
-    """Apply pending uploads in arrival order; returns how many were applied."""
+    """Apply pending uploads in arrival order; returns how many were committed."""
     applied = 0
     while max_uploads is None or applied < max_uploads:
         log = load_log(spark, state_dir)
         last = 0 if log is None else (log.agg(F.max("load_seq")).first()[0] or 0)
-        page = PENDING_PAGE if max_uploads is None else min(PENDING_PAGE, max_uploads - applied)
-        batch = _pending(uploads, log).orderBy("uploaded_at", "upload_id").limit(page).collect()
+        size = page if max_uploads is None else min(page, max_uploads - applied)
+        batch = _pending(uploads, log).orderBy("uploaded_at", "upload_id").limit(size).collect()
         if not batch:
             break
+        sequence = spark.createDataFrame(
+            [(r.upload_id, last + i + 1) for i, r in enumerate(batch)], "upload_id bigint, load_seq int")
+        write_upload_rows(pos_lines, sequence, state_dir)
         for i, row in enumerate(batch):
-            apply_upload(spark, pos_lines, row.asDict(), last + i + 1, state_dir)
+            commit_upload(row.asDict(), last + i + 1, state_dir)
             applied += 1
     return applied
 

@@ -27,8 +27,10 @@ def replaced_uploads(uploads: DataFrame) -> DataFrame:
     )
 
 
-def canonical_line(df: DataFrame, id_columns: tuple[str, ...] = ("line_id", "upload_id")) -> DataFrame:
-    """Project typed line rows onto the canonical columns, filling measures and text."""
+def canonical_line(
+    df: DataFrame, id_columns: tuple[str, ...] = ("line_id", "upload_id"), keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Project typed line rows onto the canonical columns (plus ``keep``), filling measures and text."""
     exprs = []
     for name in (*id_columns, *CURRENT_LINE_COLUMNS[2:]):
         if name in MEASURES:
@@ -37,7 +39,7 @@ def canonical_line(df: DataFrame, id_columns: tuple[str, ...] = ("line_id", "upl
             exprs.append(dimension(name).alias(name))
         else:
             exprs.append(F.col(name))
-    return df.select(*exprs)
+    return df.select(*exprs, *keep)
 
 
 def clean_lines(pos_lines: DataFrame, uploads: DataFrame) -> DataFrame:

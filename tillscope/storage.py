@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -55,3 +56,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
+    """The Arrow filesystem of ``path`` (local paths and URIs such as hdfs:// or s3://)."""
+    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
