@@ -160,6 +160,11 @@ def price_tier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.price_tier_performance(_lines(spark, data_dir))
 
 
+def branch_price_tier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and quantity per price tier of every branch, each from its own tiers."""
+    return op.price_tier_performance(_lines(spark, data_dir), BRANCH)
+
+
 # -- kitchen service ------------------------------------------------------------
 
 def hourly_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,6 +183,11 @@ def approx_hourly_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.hourly_service(_lines(spark, data_dir), approx_rsd=op.sales.APPROX_BILLS_RSD)
 
 
+def branch_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Busiest and slowest order hour of every branch."""
+    return op.peak_hours(_hourly(spark, data_dir, BRANCH), BRANCH)
+
+
 def prep_time_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.prep_time_kpis(_lines(spark, data_dir))
 
@@ -212,6 +222,11 @@ def waiter_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.waiter_leaders(op.waiter_performance(_lines(spark, data_dir)))
 
 
+def branch_waiter_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top waiter by sales, order value and discount rate within every branch."""
+    return op.waiter_leaders(op.waiter_performance(_lines(spark, data_dir), BRANCH), BRANCH)
+
+
 def discount_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.discount_effectiveness(_lines(spark, data_dir))
 
@@ -228,6 +243,11 @@ def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.top_cities(op.city_performance(_lines(spark, data_dir)))
 
 
+def branch_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best-selling cities of every branch that spans at least two cities."""
+    return op.top_cities(op.city_performance(_lines(spark, data_dir), BRANCH), BRANCH)
+
+
 def city_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.city_top_items(_lines(spark, data_dir))
 

@@ -199,6 +199,13 @@ FROM hourly HAVING count(*) > 0
 UNION ALL
 SELECT 'slowest', arg_min(hour, (-avg_prep_seconds, hour)), max(avg_prep_seconds) FROM hourly HAVING count(*) > 0"""
 
+BRANCH_PEAK_HOURS = WITH_PREP + """
+, hourly AS (""" + _HOURLY.format(keys="branch, ", source="prep") + """)
+SELECT branch, 'busiest' AS role, arg_min(hour, (-bills, hour)) AS hour, CAST(max(bills) AS DOUBLE) AS value
+FROM hourly GROUP BY branch
+UNION ALL
+SELECT branch, 'slowest', arg_min(hour, (-avg_prep_seconds, hour)), max(avg_prep_seconds) FROM hourly GROUP BY branch"""
+
 # Two-sided p of a t test on a correlation r with n - 2 degrees of freedom, as a
 # finite series in c = 1 - r^2 (closed-form terms through lgamma).
 _P_VALUE = """
@@ -258,6 +265,15 @@ UNION ALL
 SELECT 'discount_rate', arg_min(waiter, (-discount_rate, waiter)), max(discount_rate)
 FROM w WHERE discount_rate > 0 HAVING count(*) > 0"""
 
+BRANCH_WAITER_LEADERS = WITH_LINES + ", w AS (" + _WAITERS.format(keys="branch, ") + """)
+SELECT branch, 'sales' AS measure, arg_min(waiter, (-sales, waiter)) AS waiter, max(sales) AS value
+FROM w GROUP BY branch
+UNION ALL
+SELECT branch, 'aov', arg_min(waiter, (-aov, waiter)), max(aov) FROM w GROUP BY branch
+UNION ALL
+SELECT branch, 'discount_rate', arg_min(waiter, (-discount_rate, waiter)), max(discount_rate)
+FROM w WHERE discount_rate > 0 GROUP BY branch"""
+
 _DISCOUNTS = """
 , bills AS (
   SELECT {keys}bill_number, sum(nett_sales) AS sales, bool_or(discount + bill_discount > 0) AS discounted
@@ -292,6 +308,19 @@ SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY sales DESC, city) AS INTEGER) AS city_rank, city, sales, bills, aov
   FROM city_performance) WHERE city_rank <= 3"""
 
+BRANCH_TOP_CITIES = WITH_LINES + """
+, cities AS (
+  SELECT branch, city, sum(nett_sales) AS sales, count(DISTINCT bill_number) AS bills
+  FROM current_lines GROUP BY branch, city
+), enough AS (
+  SELECT branch FROM cities GROUP BY branch HAVING count(*) >= 2
+), ranked AS (
+  SELECT c.branch, CAST(row_number() OVER (PARTITION BY c.branch ORDER BY sales DESC, city) AS INTEGER) AS city_rank,
+         c.city, c.sales, c.bills, c.sales / c.bills AS aov
+  FROM cities c JOIN enough e ON c.branch = e.branch WHERE c.bills > 0
+)
+SELECT * FROM ranked WHERE city_rank <= 3"""
+
 CITY_TOP_ITEMS = WITH_LINES + _CITIES.format(source="current_lines") + """
 , top AS (
   SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY sales DESC, city) AS INTEGER) AS city_rank, city
@@ -596,6 +625,9 @@ BY_JOB = {
     "waiter_performance": WAITER_PERFORMANCE,
     "branch_waiter_performance": BRANCH_WAITER_PERFORMANCE,
     "waiter_leaders": WAITER_LEADERS,
+    "branch_waiter_leaders": BRANCH_WAITER_LEADERS,
+    "branch_peak_hours": BRANCH_PEAK_HOURS,
+    "branch_top_cities": BRANCH_TOP_CITIES,
     "discount_effectiveness": DISCOUNT_EFFECTIVENESS,
     "branch_discount_effectiveness": BRANCH_DISCOUNT_EFFECTIVENESS,
     "city_performance": CITY_PERFORMANCE,
