@@ -82,8 +82,8 @@ def series_facts(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     measurable = (F.col("months") >= MIN_TREND_ROWS) & ~F.col("constant")
     trending = (F.col("months") >= MIN_MOMENTUM_ROWS) & ~F.col("constant")
-    r = pearson_from_moments("_sxy", "_sxx", "_syy")
-    p = F.when(measurable, correlation_p_value(r, F.col("months") - 2))
+    agg = agg.withColumn("_r", pearson_from_moments("_sxy", "_sxx", "_syy"))
+    p = F.when(measurable, correlation_p_value(F.col("_r"), F.col("months") - 2))
     facts = agg.select(
         *keys, "metric", "months", "constant",
         F.when(measurable, F.col("_slope")).alias("slope"),

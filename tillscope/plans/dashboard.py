@@ -1,9 +1,11 @@
 """The whole dashboard as one job: select lines, then compute and store every result.
 
-The selected lines are written once and read back. The small aggregates every
-panel reads (months, series facts, items, channels, order hours, waiters,
-cities) are written next, each from one scan of the selection, and every panel
-is derived from them. Panels are independent, so their tables are written by
+The selection is a lazy filter over the clean lines, so its date range reaches
+the Parquet scan. The small aggregates every panel reads (months, series
+facts, items, channels, order hours, waiters, cities) are written first, each
+from one scan that reads only the columns it needs, and every panel is derived
+from them; the few panels that need lines (price tiers, prep times, discounts,
+city items) scan the selection the same way. No copy of the lines is written. Panels are independent, so their tables are written by
 concurrent Spark jobs from a small pool of driver threads; Spark's scheduler
 interleaves their tasks on the cluster.
 """
@@ -85,13 +87,13 @@ def refresh(
     if start is not None or end is not None:
         selected = op.filter_dates(selected, start or dt.date(1, 1, 1), end or dt.date(9999, 12, 30))
     selected = op.filter_branches(selected, branches)
-    selection, keys = keyed(write_table(selected, f"{out_dir}/selected_lines"), ())
+    selection, keys = keyed(selected, ())
 
     def store(name: str, build: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
         # Tables are stored without the scope column; it comes back on reading.
         return name, keyed(write_table(finish(build(), ()), f"{out_dir}/{name}"), ())[0]
 
-    written: dict[str, DataFrame] = {"selected_lines": selection}
+    written: dict[str, DataFrame] = {}
     with ThreadPoolExecutor(max_workers=concurrency) as pool:
         first = {
             "monthly_sales": lambda: op.monthly_sales(selection, keys),
