@@ -58,3 +58,16 @@ def test_hourly_stream_equals_batch(spark):
     want = op.hourly_service(clean_lines(pos_lines(spark), uploads(spark)))
     assert got.columns == want.columns
     assert diff_rows(rows(got), rows(want)) == []
+
+
+def test_replayed_batches_count_once(spark):
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spec = till_files.BRANCH_MONTHLY_SALES
+    lines, ups = pos_lines(spark), uploads(spark)
+    batches = [lines.where(f"upload_id in {ids}") for ids in ("(1, 2)", "(3)", "(4)")]
+    for batch_id, batch in enumerate(batches):
+        till_files._apply_batch(spec, ups, state, 4, batch, batch_id)
+        till_files._apply_batch(spec, ups, state, 4, batch, batch_id)  # replay after a failure
+    got = till_files.current_result(spark, spec, state)
+    want = op.monthly_sales(clean_lines(lines, ups), ["branch"])
+    assert diff_rows(rows(got), rows(want.select(*got.columns))) == []

@@ -1,23 +1,29 @@
 """Keeping sales results current while till files stream in.
 
 Till export files land in a folder and are read with Structured Streaming in
-arrival order (the file source takes the oldest files first). Each micro-batch
-is applied by ``foreachBatch``:
-
-1. its clean rows are reduced to a bill-grain ledger (one row per group key,
-   bill number and upload) and written under ``ledger/``, partitioned by the
-   result's partition key and the batch id;
-2. its uploads are recorded under ``applied/`` with the upload each replaces;
-3. the result partitions the batch touches (its own keys, plus the keys of
-   any upload it replaces) are recomputed from the ledger without the rows of
-   replaced uploads, and overwritten in place under ``result/``.
-
-Every write overwrites only partitions of the current batch id (dynamic
-partition overwrite), so a batch replayed after a failure rewrites the same
-files, and Spark's checkpoint resumes after the last committed batch: nothing
-is counted twice or lost. Late rows have no cut-off: they land in their own
-month or hour and that partition is recomputed. Distinct bill counts stay
-exact because the ledger keeps bill numbers.
+arrival order (the file source takes the oldest files first; a file is never
+split across micro-batches). Each micro-batch is applied by ``foreachBatch``.
+
+Exact distinct bill counts add up across buckets of bill numbers (a bill
+number falls in exactly one bucket), so all state is kept per *cell*: the
+result's partition key (month or order hour) and a hash bucket of the bill
+number.
+
+1. The batch's clean rows are reduced to a bill-grain ledger (group keys, bill
+   number, upload, measures) and appended under ``ledger/``, partitioned by
+   cell.
+2. Its uploads are appended under ``applied/`` with the upload each replaces
+   and the cells each upload touched.
+3. Every cell the batch touches, plus every cell of an upload it withdraws, is
+   recomputed from that cell's ledger rows without withdrawn uploads, and
+   overwritten in place under ``result/`` (dynamic partition overwrite).
+
+The work per batch grows with the batch and the cells it touches, not with the
+history. Spark's file commit protocol writes a batch's files whole or not at
+all, and the checkpoint resumes after the last committed batch; if a batch is
+replayed after its files were committed, its ledger and log rows appear twice
+with the same batch id and are de-duplicated on reading, so nothing is counted
+twice or lost. Late rows have no cut-off: they land in their own cell.
 """
 
 from __future__ import annotations
@@ -35,28 +41,37 @@ from tillscope.operators.service import prep_lines
 from tillscope.sources.tables import canonical_line
 
 MARKER = "_empty"
+BUCKET = "_bucket"
+BATCH = "batch_id"
+#: Till files per micro-batch.
+FILES_PER_TRIGGER = 16
+#: Buckets of bill numbers per result key. More buckets make each batch read a
+#: smaller share of the ledger, at the cost of more, smaller files: choose it so
+#: one cell of the ledger holds on the order of a hundred megabytes. It is fixed
+#: for the life of a state folder.
+BUCKETS = 4
 
 
 @dataclass(frozen=True)
 class LedgerSpec:
-    """How one result is kept: its partition key, group keys, ledger and result aggregates."""
+    """How one result is kept: its partition key, group keys, ledger and result aggregates.
+
+    ``cell_aggs`` must add up across buckets: sums, and distinct counts of the
+    bill number; ``combine`` adds the cells of a group up again.
+    """
 
     name: str
     part_key: str
     group_keys: tuple[str, ...]
-    to_ledger: Callable[[DataFrame], DataFrame]  # clean lines -> keys, bill_number, upload_id, measures
+    to_ledger: Callable[[DataFrame], DataFrame]
     ledger_aggs: Callable[[], list[Column]]
-    result_aggs: Callable[[], list[Column]]
+    cell_aggs: Callable[[], list[Column]]
+    combine: Callable[[], list[Column]]
     finish: Callable[[DataFrame], DataFrame]
 
 
-#: Till files per micro-batch; a file is never split across batches.
-FILES_PER_TRIGGER = 16
-
-
-def _overwrite(df: DataFrame, path: str, *partition_by: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def bucket_of(bill: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.coalesce(bill, F.lit(""))), F.lit(buckets)).cast("int")
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -68,44 +83,70 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _apply_batch(spec: LedgerSpec, uploads: DataFrame, state_dir: str, batch: DataFrame, batch_id: int) -> None:
+def _applied(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    log = spark.read.parquet(f"{state_dir}/applied").where(F.col(BATCH) <= batch_id)
+    return log.dropDuplicates([BATCH, "upload_id"])
+
+
+def _apply_batch(spec: LedgerSpec, uploads: DataFrame, state_dir: str, buckets: int,
+                 batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
+    cell = [spec.part_key, BUCKET]
     lines = canonical_line(batch.where(F.col("sales_date").isNotNull()))
     entries = (
         spec.to_ledger(lines)
-        .groupBy(*spec.group_keys, "bill_number", "upload_id")
+        .withColumn(BUCKET, bucket_of(F.col("bill_number"), buckets))
+        .groupBy(*spec.group_keys, BUCKET, "bill_number", "upload_id")
         .agg(*spec.ledger_aggs())
-        .withColumn("batch_id", F.lit(batch_id))
+        .withColumn(BATCH, F.lit(batch_id))
+    ).persist()
+    # One file per cell and batch: rows of a cell are brought together first.
+    entries.repartition(*cell).write.mode("append").partitionBy(*cell).parquet(f"{state_dir}/ledger")
+    cells_of = entries.select("upload_id", F.struct(*cell).alias("_cell")).distinct().groupBy(
+        "upload_id").agg(F.collect_list("_cell").alias("cells"))
+    arrived = (
+        batch.select("upload_id").distinct()
+        .join(uploads.select("upload_id", "replaces_upload_id"), "upload_id", "left")
+        .join(cells_of, "upload_id", "left")
+        .withColumn(BATCH, F.lit(batch_id))
     )
-    _overwrite(entries, f"{state_dir}/ledger", spec.part_key, "batch_id")
-
-    arrived = batch.select("upload_id").distinct().join(
-        uploads.select("upload_id", "replaces_upload_id"), "upload_id", "left")
-    _overwrite(arrived.withColumn("batch_id", F.lit(batch_id)), f"{state_dir}/applied", "batch_id")
+    arrived.write.mode("append").parquet(f"{state_dir}/applied")
+    own_cells = entries.select(*cell).distinct()
 
-    applied = spark.read.parquet(f"{state_dir}/applied").where(F.col("batch_id") <= batch_id)
+    applied = _applied(spark, state_dir, batch_id)
     withdrawn = applied.where(F.col("replaces_upload_id").isNotNull()).select(
         F.col("replaces_upload_id").alias("upload_id")).distinct()
-    ledger = spark.read.parquet(f"{state_dir}/ledger").where(F.col("batch_id") <= batch_id)
-
-    newly = [r[0] for r in arrived.where(F.col("replaces_upload_id").isNotNull())
-             .select("replaces_upload_id").distinct().collect()]
-    touched = spark.read.parquet(f"{state_dir}/ledger").where(F.col("batch_id") == batch_id)
-    keys = touched.select(spec.part_key)
-    if newly:
-        keys = keys.unionByName(ledger.where(F.col("upload_id").isin(newly)).select(spec.part_key))
-    affected = [r[0] for r in keys.distinct().collect()]
-    if not affected:
+    replaced_now = applied.where((F.col(BATCH) == batch_id) & F.col("replaces_upload_id").isNotNull()).select(
+        F.col("replaces_upload_id").alias("upload_id"))
+    their_cells = (
+        applied.join(replaced_now, "upload_id", "left_semi")
+        .select(F.explode("cells").alias("_c"))
+        .select(F.col(f"_c.{spec.part_key}").alias(spec.part_key), F.col(f"_c.{BUCKET}").alias(BUCKET))
+    )
+    touched = [tuple(r) for r in own_cells.unionByName(their_cells).distinct().collect()]
+    entries.unpersist()
+    if not touched:
         return
 
-    live = ledger.where(F.col(spec.part_key).isin(affected)).join(withdrawn, "upload_id", "left_anti")
-    result = live.groupBy(*spec.group_keys).agg(*spec.result_aggs()).withColumn(MARKER, F.lit(False))
-    markers = spark.createDataFrame([(k,) for k in affected], touched.select(spec.part_key).schema)
+    parts = sorted({t[0] for t in touched})
+    bucket_ids = sorted({t[1] for t in touched})
+    touched_df = spark.createDataFrame(touched, own_cells.schema)
+    ledger = (
+        spark.read.parquet(f"{state_dir}/ledger")
+        .where(F.col(spec.part_key).isin(parts) & F.col(BUCKET).isin(bucket_ids) & (F.col(BATCH) <= batch_id))
+        .join(F.broadcast(touched_df), cell, "left_semi")
+        .dropDuplicates([*spec.group_keys, BUCKET, "bill_number", "upload_id", BATCH])
+        .join(withdrawn, "upload_id", "left_anti")
+    )
+    result = ledger.groupBy(*spec.group_keys, BUCKET).agg(*spec.cell_aggs()).withColumn(MARKER, F.lit(False))
+    markers = touched_df
     for field in result.schema.fields:
-        if field.name not in (spec.part_key, MARKER):
+        if field.name not in (*cell, MARKER):
             markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
     markers = markers.withColumn(MARKER, F.lit(True)).select(*result.columns)
-    _overwrite(result.unionByName(markers), f"{state_dir}/result", spec.part_key)
+    (result.unionByName(markers).repartition(*cell)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*cell).parquet(f"{state_dir}/result"))
 
 
 def start_stream(
@@ -117,6 +158,7 @@ def start_stream(
     schema: StructType | None = None,
     files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Start keeping ``spec``'s result current from the till files in ``landing_dir``."""
     schema = schema or spark.read.parquet(landing_dir).schema
@@ -127,9 +169,9 @@ def start_stream(
         .parquet(landing_dir)
     )
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: _apply_batch(spec, uploads, state_dir, df, bid))
+        stream.writeStream.foreachBatch(
+            lambda df, bid: _apply_batch(spec, uploads, state_dir, buckets, df, bid))
         .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .queryName(f"{spec.name}_{abs(hash(state_dir)) % 10**8}")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -140,7 +182,8 @@ def current_result(spark: SparkSession, spec: LedgerSpec, state_dir: str) -> Dat
     result = _read(spark, f"{state_dir}/result")
     if result is None:
         raise RuntimeError(f"no batch has been applied in {state_dir}")
-    return spec.finish(result.where(~F.col(MARKER)).drop(MARKER))
+    cells = result.where(~F.col(MARKER))
+    return spec.finish(cells.groupBy(*spec.group_keys).agg(*spec.combine()))
 
 
 def _monthly_ledger(lines: DataFrame) -> DataFrame:
@@ -153,9 +196,10 @@ BRANCH_MONTHLY_SALES = LedgerSpec(
     group_keys=("branch", "month"),
     to_ledger=_monthly_ledger,
     ledger_aggs=lambda: [F.sum("nett_sales").alias("sales")],
-    result_aggs=lambda: [F.sum("sales").alias("sales"), F.count_distinct("bill_number").alias("bills")],
+    cell_aggs=lambda: [F.sum("sales").alias("sales"), F.count_distinct("bill_number").alias("bills")],
+    combine=lambda: [F.sum("sales").alias("sales"), F.sum("bills").alias("bills")],
     finish=lambda r: r.select(
-        "branch", "month", "sales", "bills",
+        "branch", "month", "sales", F.col("bills").cast("bigint").alias("bills"),
         F.when(F.col("bills") > 0, F.col("sales") / F.col("bills")).otherwise(F.lit(0.0)).alias("aov")),
 )
 
@@ -166,14 +210,17 @@ HOURLY_SERVICE = LedgerSpec(
     group_keys=("hour",),
     to_ledger=lambda lines: prep_lines(lines),
     ledger_aggs=lambda: [F.count(F.lit(1)).alias("lines"), F.sum("prep_seconds").alias("prep_seconds")],
-    result_aggs=lambda: [
+    cell_aggs=lambda: [
         F.sum("lines").alias("lines"),
         F.sum("prep_seconds").alias("prep_seconds"),
         F.count_distinct("bill_number").alias("bills"),
     ],
+    combine=lambda: [F.sum("lines").alias("lines"), F.sum("prep_seconds").alias("prep_seconds"),
+                     F.sum("bills").alias("bills")],
     finish=lambda r: r.select(
         F.col("hour").cast("int").alias("hour"), F.col("lines").cast("bigint").alias("lines"),
-        (F.col("prep_seconds") / F.col("lines")).alias("avg_prep_seconds"), "bills"),
+        (F.col("prep_seconds") / F.col("lines")).alias("avg_prep_seconds"),
+        F.col("bills").cast("bigint").alias("bills")),
 )
 
 
@@ -185,9 +232,11 @@ def keep_current(
     state_dir: str,
     schema: StructType | None = None,
     files_per_trigger: int = FILES_PER_TRIGGER,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Apply every till file present now, then return the kept result."""
-    query = start_stream(spark, spec, landing_dir, uploads, state_dir, schema, files_per_trigger)
+    query = start_stream(spark, spec, landing_dir, uploads, state_dir, schema, files_per_trigger,
+                         buckets=buckets)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
