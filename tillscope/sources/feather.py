@@ -42,6 +42,7 @@ from pyspark.sql.types import (
 )
 
 from tillscope.functions.shipping import ship_by_value
+from tillscope.storage import filesystem
 
 FORMAT_NAME = "feather"
 #: Default bytes of file per task, as for Spark's own file sources.
@@ -107,13 +108,9 @@ def plain_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=batch.schema.names)
 
 
-def _filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-
-
 def list_feather_files(path: str) -> list[str]:
     """The Feather files under a folder (sorted), or the path itself if it is a file."""
-    fs, root = _filesystem(path)
+    fs, root = filesystem(path)
     info = fs.get_file_info(root)
     if info.type == pafs.FileType.NotFound:
         raise FeatherReadError(f"no such file or folder: {path}")
@@ -124,12 +121,12 @@ def list_feather_files(path: str) -> list[str]:
         f.path for f in found
         if f.type == pafs.FileType.File and not f.base_name.startswith((".", "_"))
     )
-    prefix = path[: len(path) - len(root)] if "://" in path else ""
+    prefix = path[: len(path) - len(root)] if "://" in path and not path.startswith("file:") else ""
     return [prefix + f for f in files]
 
 
 def _open(path: str):
-    fs, local = _filesystem(path)
+    fs, local = filesystem(path)
     return fs.open_input_file(local)
 
 
@@ -218,6 +215,7 @@ class FeatherDataSource(DataSource):
 
 
 ship_by_value(__name__)
+ship_by_value("tillscope.storage")
 
 
 def read_feather(spark: SparkSession, path: str, target_bytes: int | None = None) -> DataFrame:

@@ -19,19 +19,20 @@ ROOT_NAME = "tillscope"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises when the session names none."""
+    """The cluster's shared checkpoint folder; raises on a cluster that names none."""
     path = spark.conf.get(CHECKPOINT_SETTING, None)
     sc = spark.sparkContext
-    if not path:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_SETTING} is not set: name a folder every executor can reach"
-            )
-        path = tempfile.mkdtemp(prefix="tillscope-")
-        spark.conf.set(CHECKPOINT_SETTING, path)
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path.rstrip("/")
+    if path:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError(f"{CHECKPOINT_SETTING} is not set: name a folder every executor can reach")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillscope-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def table_path(spark: SparkSession, *parts: str) -> str:
@@ -59,5 +60,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def filesystem(path: str) -> tuple[pafs.FileSystem, str]:
-    """The Arrow filesystem of ``path`` (local paths and URIs such as hdfs:// or s3://)."""
+    """The Arrow filesystem of ``path`` (local paths, file: URIs, hdfs://, s3:// and so on)."""
+    if path.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + path[len("file:"):].lstrip("/")
     return pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
