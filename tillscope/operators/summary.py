@@ -14,6 +14,7 @@ are scanned once per aggregate and the final plan stays small.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -141,11 +142,11 @@ class Findings:
 
 
 def findings(lines: DataFrame, keys: Sequence[str]) -> Findings:
-    return Findings(
-        items=materialize(menu_performance(lines, keys)),
-        channels=materialize(channel_performance(lines, keys)),
-        hourly=materialize(hourly_service(lines, keys)),
-    )
+    """Item, channel and hourly aggregates, written at the same time by three Spark jobs."""
+    builds = [menu_performance(lines, keys), channel_performance(lines, keys), hourly_service(lines, keys)]
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        items, channels, hourly = pool.map(materialize, builds)
+    return Findings(items=items, channels=channels, hourly=hourly)
 
 
 def recommendations_from(found: Findings, keys: Sequence[str]) -> DataFrame:
@@ -225,5 +226,7 @@ def executive_summary(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group with at least three months: score, status, yearly change,
     sales trend sentence, growth driver, component points and the ordered actions."""
     df, keys = keyed(lines, by)
-    facts = materialize(series_facts(materialize(monthly_sales(df, keys)), keys))
-    return finish(summary_from(facts, findings(df, keys), keys), by)
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        found = pool.submit(findings, df, keys)
+        facts = materialize(series_facts(materialize(monthly_sales(df, keys)), keys))
+        return finish(summary_from(facts, found.result(), keys), by)
