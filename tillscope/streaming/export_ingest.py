@@ -20,7 +20,7 @@ BATCH = "_batch_id"
 
 
 #: Till files per micro-batch; a file is never split across batches.
-FILES_PER_TRIGGER = 16
+FILES_PER_TRIGGER = 64
 
 
 def _append(df: DataFrame, path: str, batch_id: int) -> None:

@@ -43,8 +43,10 @@ from tillscope.sources.tables import canonical_line
 MARKER = "_empty"
 BUCKET = "_bucket"
 BATCH = "batch_id"
-#: Till files per micro-batch.
-FILES_PER_TRIGGER = 16
+#: Till files per micro-batch: files hold a few hundred to a few thousand rows, so
+#: this makes batches of about a hundred thousand rows, which amortises the
+#: fixed cost of a batch (a handful of small Spark jobs).
+FILES_PER_TRIGGER = 64
 #: Buckets of bill numbers per result key. More buckets make each batch read a
 #: smaller share of the ledger, at the cost of more, smaller files: choose it so
 #: one cell of the ledger holds on the order of a hundred megabytes. It is fixed
