@@ -48,3 +48,16 @@ def test_unreadable_file_is_named(spark):
         f.write("not an arrow file")
     with pytest.raises(Exception, match="broken.feather"):
         read_feather(spark, folder).collect()
+
+
+def test_legacy_feather_files_are_read_whole(spark):
+    import pyarrow.feather as feather
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up rows in the older Feather layout, which has no record batches.
+    table = pa.table({"line_id": list(range(20)), "menu": [f"item {i % 4}" for i in range(20)]})
+    feather.write_feather(table, os.path.join(folder, "old.feather"), version=1)
+    write_export(os.path.join(folder, "new.feather"), 100, 10, 5)
+    old = read_feather(spark, os.path.join(folder, "old.feather"))
+    assert sorted(r.line_id for r in old.collect()) == list(range(20))
+    assert {r.menu for r in old.collect()} == {"item 0", "item 1", "item 2", "item 3"}
