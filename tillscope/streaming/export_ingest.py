@@ -41,8 +41,13 @@ def start_export_ingest(
     mapping = resolve_roles(schema.fieldNames())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _append(clean_export(batch, mapping), f"{state_dir}/lines", batch_id)
-        _append(quarantined_rows(batch, mapping), f"{state_dir}/quarantine", batch_id)
+        # Both outputs read the same rows: keep them for the second write.
+        batch = batch.persist()
+        try:
+            _append(clean_export(batch, mapping), f"{state_dir}/lines", batch_id)
+            _append(quarantined_rows(batch, mapping), f"{state_dir}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
 
     stream = (
         spark.readStream.schema(schema)
