@@ -44,3 +44,26 @@ def first_by(value: Column, *order: Column) -> Column:
 def tie_rank(keys: Sequence[str], *order: Column) -> Column:
     """1, 2, ... within each group in the given order; used on small aggregates."""
     return F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("int")
+
+
+def attach(left: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``per_group`` (at most one row per group) to ``left`` on the group keys.
+
+    For the whole business there is one group, so the single row is attached
+    as an uncorrelated scalar subquery: no join, no shuffle of ``left``.
+    ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    """
+    keys = list(keys)
+    if keys != [SCOPE]:
+        return left.join(per_group, keys, how)
+    values = [c for c in per_group.columns if c != SCOPE]
+    packed = per_group.select(F.struct(F.lit(True).alias("_found"), *values).alias("_row")).scalar()
+    out = left.withColumn("_attached", packed)
+    found = F.col("_attached._found").isNotNull()
+    if how in ("inner", "left_semi"):
+        out = out.where(found)
+    elif how == "left_anti":
+        out = out.where(~found)
+    if how in ("left_semi", "left_anti"):
+        return out.drop("_attached")
+    return out.select(*left.columns, *[F.col("_attached")[v].alias(v) for v in values])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.operators.keys import finish, first_by, keyed
+from tillscope.operators.keys import attach, finish, first_by, keyed
 from tillscope.operators.sales import menu_performance
 
 #: Fewer items than this give no quadrants.
@@ -28,7 +28,7 @@ def quadrants_of_items(items: DataFrame, keys: Sequence[str], min_items: int = M
     )
     high_qty = F.col("quantity") > F.col("mean_quantity")
     high_sales = F.col("sales") > F.col("mean_sales")
-    return items.join(means, list(keys), "inner").select(
+    return attach(items, means, keys).select(
         *keys, "menu", "quantity", "sales", "mean_quantity", "mean_sales",
         F.when(high_qty & high_sales, "star")
         .when(high_qty, "workhorse")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tillscope.functions.shipping import ship_by_value
-from tillscope.operators.keys import finish, keyed
+from tillscope.operators.keys import attach, finish, keyed
 from tillscope.operators.sales import menu_prices
 
 #: Tier labels, cheapest first.
@@ -127,7 +127,7 @@ def priced_items(lines: DataFrame, by: Sequence[str] = (), min_items: int = MIN_
     key_fields = [f for f in histogram.schema.fields if f.name in keys]
     cut_schema = StructType([*key_fields, StructField("cuts", ArrayType(DoubleType()), False)])
     cuts = histogram.groupBy(*keys).applyInPandas(_cuts_per_group(keys, min_items), cut_schema)
-    out = items.join(cuts, keys, "inner").select(
+    out = attach(items, cuts, keys).select(
         *keys, "menu", "quantity", "sales", "avg_price",
         _tier_of(F.col("avg_price"), F.col("cuts")).alias("tier"),
     )

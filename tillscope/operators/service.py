@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import seconds_between
@@ -108,11 +108,12 @@ def peak_hours(hourly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return finish(out, by)
 
 
-def _average_rank(keys: list[str], c: str) -> Column:
-    """Rank of ``c`` within the group, tied values sharing the mean of their ranks."""
-    ordered = Window.partitionBy(*keys).orderBy(c)
-    ties = Window.partitionBy(*keys, c)
-    return F.rank().over(ordered) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
+def _average_ranks(rows: Column, field: str) -> Column:
+    """Rank of each element's ``field`` within the array, ties sharing their mean rank."""
+    return F.transform(rows, lambda e: (
+        F.size(F.filter(rows, lambda o: o[field] < e[field]))
+        + (F.size(F.filter(rows, lambda o: o[field] == e[field])) + 1) / 2.0
+    ))
 
 
 def strength_of(rho: Column) -> Column:
@@ -129,23 +130,27 @@ def strength_of(rho: Column) -> Column:
 def load_correlation(hourly: DataFrame, by: Sequence[str] = (), min_hours: int = MIN_HOURS) -> DataFrame:
     """Spearman correlation between bills and mean prep time across order hours.
 
-    Ranks are computed with windows over the hourly rows (at most 24 per
-    group), then Pearson's r of the ranks comes from one aggregate.
+    Each group's hours (at most 24) are gathered into one array by an
+    aggregate and ranked there with higher-order functions (ties share their
+    mean rank); the ranks are exploded back to rows and Pearson's r of the
+    ranks comes from one more aggregate. No window and no join.
     """
     df, keys = keyed(hourly, by)
-    ranked = df.select(
+    hours = df.groupBy(*keys).agg(
+        F.collect_list(F.struct(F.col("bills").cast("double").alias("b"),
+                                F.col("avg_prep_seconds").cast("double").alias("p"))).alias("_h"))
+    ranks = hours.select(
         *keys,
-        _average_rank(keys, "bills").alias("_rb"),
-        _average_rank(keys, "avg_prep_seconds").alias("_rp"),
-    )
-    moments = ranked.groupBy(*keys).agg(
+        _average_ranks(F.col("_h"), "b").alias("_rb"),
+        _average_ranks(F.col("_h"), "p").alias("_rp"),
+    ).select(*keys, F.explode(F.arrays_zip("_rb", "_rp")).alias("_r"))
+    moments = ranks.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("hours"),
-        F.regr_sxy("_rp", "_rb").alias("_sxy"),
-        F.regr_sxx("_rp", "_rb").alias("_sxx"),
-        F.regr_syy("_rp", "_rb").alias("_syy"),
+        F.regr_sxy("_r._rp", "_r._rb").alias("_sxy"),
+        F.regr_sxx("_r._rp", "_r._rb").alias("_sxx"),
+        F.regr_syy("_r._rp", "_r._rb").alias("_syy"),
     ).where(F.col("hours") >= min_hours)
-    rho = pearson_from_moments("_sxy", "_sxx", "_syy")
-    with_rho = moments.select(*keys, "hours", rho.alias("rho"))
+    with_rho = moments.select(*keys, "hours", pearson_from_moments("_sxy", "_sxx", "_syy").alias("rho"))
     p = correlation_p_value(F.col("rho"), F.col("hours") - 2)
     out = with_rho.select(
         *keys, "hours", "rho", p.alias("p_value"), strength_of(F.col("rho")).alias("strength"),

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.keys import finish, keyed
+from tillscope.operators.keys import attach, finish, keyed
 from tillscope.operators.menu import menu_leaders, quadrants_of_items
 from tillscope.operators.sales import (
     channel_leaders,
@@ -176,7 +176,7 @@ def recommendations_from(found: Findings, keys: Sequence[str]) -> DataFrame:
     busiest = peak_hours(found.hourly, keys).where(F.col("role") == "busiest").select(*keys, "hour")
     slows = load_correlation(found.hourly, keys).where(
         (F.col("p_value") < STAFFING_P) & (F.col("rho") > STAFFING_RHO)).select(*keys)
-    staff_rows = busiest.join(slows, keys, "left_semi").select(
+    staff_rows = attach(busiest, slows, keys, "left_semi").select(
         *keys, F.lit(5).alias("_order"), F.lit("add_staff").alias("action"),
         F.col("hour").cast("string").alias("subject"))
     rows = menu_rows.unionByName(channel_rows).unionByName(staff_rows)
@@ -208,12 +208,11 @@ def summary_from(facts: DataFrame, found: Findings, keys: Sequence[str]) -> Data
     recs = recommendations_from(found, keys).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct("position", "action", "subject"))).alias("_recs"))
     empty = F.array().cast("array<string>")
+    out = health
+    for part in (yoy, sales_trend, driver, recs):
+        out = attach(out, part, keys, "left")
     return (
-        health.join(yoy, list(keys), "left")
-        .join(sales_trend, list(keys), "left")
-        .join(driver, list(keys), "left")
-        .join(recs, list(keys), "left")
-        .select(
+        out.select(
             *keys, "score", "status", "yoy_change", "sales_trend", "driver",
             "sales_points", "bills_points", "aov_points", "yoy_points",
             F.coalesce(F.transform("_recs", lambda r: r["action"]), empty).alias("actions"),

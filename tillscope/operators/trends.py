@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import relative_change
 from tillscope.functions.stats import correlation_p_value, pearson_from_moments
-from tillscope.operators.keys import finish, first_by, keyed
+from tillscope.operators.keys import attach, finish, first_by, keyed
 
 METRICS = ("sales", "bills", "aov")
 METRIC_LABELS = {"sales": "Sales", "bills": "Bills", "aov": "Average order value"}
@@ -115,19 +115,32 @@ def trend_test(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def latest_month_kpis(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The last month's sales, bills and order value with the change from the row before."""
+    """The last month's sales, bills and order value with the change from the row before.
+
+    Two aggregates, no window: the last month per group, then the last month
+    before it.
+    """
     df, keys = keyed(monthly, by)
-    ordered = Window.partitionBy(*keys).orderBy("month")
-    prev = {c: F.lag(c).over(ordered) for c in ("month", "sales", "bills", "aov")}
-    rows = df.select(
-        *keys, "month", "sales", "bills", "aov",
-        prev["month"].alias("prev_month"),
-        relative_change(F.col("sales"), prev["sales"]).alias("sales_change"),
-        relative_change(F.col("bills").cast("double"), prev["bills"].cast("double")).alias("bills_change"),
-        relative_change(F.col("aov"), prev["aov"]).alias("aov_change"),
+    row = F.struct("month", "sales", "bills", "aov")
+    last = df.groupBy(*keys).agg(F.max_by(row, "month").alias("_l"))
+    bound = last.select(*keys, F.col("_l.month").alias("_last_month"))
+    prev = (
+        attach(df, bound, keys)
+        .where(F.col("month") < F.col("_last_month"))
+        .groupBy(*keys)
+        .agg(F.max_by(row, "month").alias("_p"))
+    )
+    out = attach(last, prev, keys, "left").select(
+        *keys,
+        F.col("_l.month").alias("month"),
+        F.col("_p.month").alias("prev_month"),
+        F.col("_l.sales").alias("sales"),
+        F.col("_l.bills").alias("bills"),
+        F.col("_l.aov").alias("aov"),
+        relative_change(F.col("_l.sales"), F.col("_p.sales")).alias("sales_change"),
+        relative_change(F.col("_l.bills").cast("double"), F.col("_p.bills").cast("double")).alias("bills_change"),
+        relative_change(F.col("_l.aov"), F.col("_p.aov")).alias("aov_change"),
     )
-    last = F.struct("month", "prev_month", "sales", "bills", "aov", "sales_change", "bills_change", "aov_change")
-    out = rows.groupBy(*keys).agg(F.max_by(last, "month").alias("_l")).select(*keys, "_l.*")
     return finish(out, by)
 
 
