@@ -289,6 +289,11 @@ def branch_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.top_cities(op.city_performance(_lines(spark, data_dir), BRANCH), BRANCH)
 
 
+def branch_city_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every branch spanning two or more cities: the five favourite items of its top cities."""
+    return op.city_top_items(_lines(spark, data_dir), BRANCH)
+
+
 def city_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five items with the highest quantity in each of the three top cities."""
     return op.city_top_items(_lines(spark, data_dir))

@@ -321,6 +321,18 @@ BRANCH_TOP_CITIES = WITH_LINES + """
 )
 SELECT * FROM ranked WHERE city_rank <= 3"""
 
+BRANCH_CITY_TOP_ITEMS = BRANCH_TOP_CITIES.replace("SELECT * FROM ranked WHERE city_rank <= 3", """
+, top AS (SELECT branch, city, city_rank FROM ranked WHERE city_rank <= 3),
+items AS (
+  SELECT l.branch, l.city, t.city_rank, l.menu, sum(l.qty) AS quantity
+  FROM current_lines l JOIN top t ON l.branch = t.branch AND l.city = t.city
+  GROUP BY l.branch, l.city, t.city_rank, l.menu
+)
+SELECT branch, city, city_rank, item_rank, menu, quantity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY branch, city ORDER BY quantity DESC, menu) AS INTEGER)
+         AS item_rank
+  FROM items) WHERE item_rank <= 5""")
+
 CITY_TOP_ITEMS = WITH_LINES + _CITIES.format(source="current_lines") + """
 , top AS (
   SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY sales DESC, city) AS INTEGER) AS city_rank, city
@@ -628,6 +640,7 @@ BY_JOB = {
     "branch_waiter_leaders": BRANCH_WAITER_LEADERS,
     "branch_peak_hours": BRANCH_PEAK_HOURS,
     "branch_top_cities": BRANCH_TOP_CITIES,
+    "branch_city_top_items": BRANCH_CITY_TOP_ITEMS,
     "discount_effectiveness": DISCOUNT_EFFECTIVENESS,
     "branch_discount_effectiveness": BRANCH_DISCOUNT_EFFECTIVENESS,
     "city_performance": CITY_PERFORMANCE,
