@@ -15,6 +15,7 @@ error that names the file.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -47,7 +48,8 @@ from tillscope.storage import filesystem
 FORMAT_NAME = "feather"
 #: Default bytes of file per task, as for Spark's own file sources.
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
-SUFFIXES = (".feather", ".arrow", ".ipc")
+#: Footers read at the same time while planning a scan.
+FOOTER_READERS = 16
 
 
 class FeatherReadError(ValueError):
@@ -165,8 +167,10 @@ class FeatherReader(DataSourceReader):
 
     def partitions(self) -> list[FeatherSlice]:
         slices: list[FeatherSlice] = []
-        for path in self.files:
-            _, batches, size, legacy = _footer(path)
+        # Footers are small reads; read many at once when a folder holds many files.
+        with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+            footers = list(pool.map(_footer, self.files))
+        for path, (_, batches, size, legacy) in zip(self.files, footers):
             if legacy or batches <= 1:
                 slices.append(FeatherSlice(path, 0, max(batches, 1), legacy))
                 continue
