@@ -7,7 +7,7 @@ import tempfile
 from compare import diff_rows
 from till_rows import pos_lines, uploads
 
-from tillscope.plans.loading import load_uploads, loaded_lines, write_upload_rows
+from tillscope.plans.loading import commit_upload, load_uploads, loaded_lines, write_upload_rows
 from tillscope.sources.tables import clean_lines
 
 
@@ -32,7 +32,8 @@ def test_stopped_load_resumes_without_repeats(spark):
     partial = loaded_lines(spark, state)
     assert sorted(r.line_id for r in partial.collect()) == [1, 2, 3, 3]
     # A crash after writing the third upload's rows but before its commit:
-    write_upload_rows(pos_lines(spark), spark.createDataFrame([(3, 3)], "upload_id bigint, load_seq int"), state)
+    write_upload_rows(pos_lines(spark), spark.createDataFrame([(3, 3), (4, 4)], "upload_id bigint, load_seq int"),
+                      3, state)
     assert sorted(r.line_id for r in loaded_lines(spark, state).collect()) == [1, 2, 3, 3]
     assert load_uploads(spark, pos_lines(spark), uploads(spark), state) == 2
     assert load_uploads(spark, pos_lines(spark), uploads(spark), state) == 0
@@ -42,6 +43,19 @@ def test_stopped_load_resumes_without_repeats(spark):
     assert sorted(r.line_id for r in after_two.collect()) == [1, 2, 3, 3]
 
 
+def test_a_page_cut_short_is_written_again_under_a_new_page(spark):
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    load_uploads(spark, pos_lines(spark), uploads(spark), state, max_uploads=2)
+    # A crash after the page with uploads 3 and 4 was written and upload 3 committed:
+    page = spark.createDataFrame([(3, 3), (4, 4)], "upload_id bigint, load_seq int")
+    write_upload_rows(pos_lines(spark), page, 3, state)
+    commit_upload({"upload_id": 3, "replaces_upload_id": 1, "uploaded_at": None}, 3, 3, state)
+    assert sorted(r.line_id for r in loaded_lines(spark, state).collect()) == [1, 3, 3]
+    assert load_uploads(spark, pos_lines(spark), uploads(spark), state) == 1
+    want = clean_lines(pos_lines(spark), uploads(spark))
+    assert diff_rows(rows(loaded_lines(spark, state)), rows(want)) == []
+
+
 def test_one_page_at_a_time_gives_the_same_table(spark):
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     assert load_uploads(spark, pos_lines(spark), uploads(spark), state, page=1) == 4

@@ -4,20 +4,24 @@ Files are applied one by one in arrival order (``uploaded_at``, then
 ``upload_id``); file k of the load gets sequence number k. The table has two
 parts under a state folder:
 
-* ``lines/``: the cleaned rows of every file, partitioned by ``load_seq``;
-* ``log/``: one small commit file per applied file (its id, the upload it
-  replaces, its arrival time), partitioned by ``load_seq``.
+* ``lines/``: the cleaned rows of every file with its ``load_seq``,
+  partitioned by ``load_page``, the sequence number that began the page of
+  files they were written with;
+* ``log/``: one small commit file per applied file (its sequence number and
+  page, its id, the upload it replaces, its arrival time).
 
 Rows are written first, for a page of pending files in one distributed job;
 then the files are committed one at a time, in order, by writing their log
-entries. The table is always read through the log, so rows of a file that is
-not committed yet are never seen, and a file that replaces an earlier one
+entries. The table is always read through the log (a row counts when its
+``load_seq`` and ``load_page`` are committed), so rows of a file that is not
+committed yet are never seen, and a file that replaces an earlier one
 withdraws the earlier file's rows from that point on. After the k-th commit
 the table is exactly the result of applying the first k files.
 
-A stopped load resumes with the first file that has no log entry: its rows
-are written again over their own partition, so no file is applied twice or
-skipped. Rows are never rewritten or deleted.
+A stopped load resumes with the first file that has no log entry. Its page is
+written again under a new page number, so rows left from the interrupted page
+stay invisible; no file is applied twice or skipped, and rows are never
+rewritten or deleted.
 """
 
 from __future__ import annotations
@@ -34,11 +38,14 @@ from tillscope.sources.tables import canonical_line, read_table
 from tillscope.storage import filesystem, table_path
 
 TYPED_SOURCE = "till_v2"
+#: Version of the state layout below; a new layout starts a new state folder.
+LAYOUT = "v2"
 #: Pending files written per distributed job; also bounds the broadcast id list.
 PAGE = 1000
 
 _LOG_SCHEMA = pa.schema([
-    ("upload_id", pa.int64()), ("replaces_upload_id", pa.int64()), ("uploaded_at", pa.timestamp("us")),
+    ("load_seq", pa.int32()), ("load_page", pa.int32()), ("upload_id", pa.int64()),
+    ("replaces_upload_id", pa.int64()), ("uploaded_at", pa.timestamp("us")),
 ])
 
 
@@ -64,7 +71,7 @@ def loaded_lines(spark: SparkSession, state_dir: str, as_of: int | None = None)
         raise RuntimeError(f"nothing has been loaded into {state_dir}")
     if as_of is not None:
         log = log.where(F.col("load_seq") <= as_of)
-    committed = lines.join(log.select("load_seq"), "load_seq", "left_semi")
+    committed = lines.join(log.select("load_seq", "load_page"), ["load_seq", "load_page"], "left_semi")
     withdrawals = log.where(F.col("replaces_upload_id").isNotNull()).select(
         F.col("replaces_upload_id").alias("_withdrawn"), F.col("load_seq").alias("_at"))
     live = committed.join(
@@ -72,7 +79,7 @@ def loaded_lines(spark: SparkSession, state_dir: str, as_of: int | None = None)
         (committed["upload_id"] == withdrawals["_withdrawn"]) & (withdrawals["_at"] > committed["load_seq"]),
         "left_anti",
     )
-    return live.drop("load_seq")
+    return live.drop("load_seq", "load_page")
 
 
 def _pending(uploads: DataFrame, log: DataFrame | None) -> DataFrame:
@@ -82,25 +89,28 @@ def _pending(uploads: DataFrame, log: DataFrame | None) -> DataFrame:
     return typed.select("upload_id", "replaces_upload_id", "uploaded_at")
 
 
-def write_upload_rows(pos_lines: DataFrame, sequence: DataFrame, state_dir: str) -> None:
-    """Write the clean rows of the uploads in ``sequence`` (upload_id, load_seq), not yet committed.
+def write_upload_rows(pos_lines: DataFrame, sequence: DataFrame, page: int, state_dir: str) -> None:
+    """Write the clean rows of the uploads in ``sequence`` (upload_id, load_seq) as page ``page``.
 
-    ``sequence`` holds at most one page of uploads, so it is broadcast.
+    Nothing is committed yet. ``sequence`` holds at most one page of uploads,
+    so it is broadcast.
     """
     rows = canonical_line(
         pos_lines.where(F.col("sales_date").isNotNull()).join(F.broadcast(sequence), "upload_id"),
         keep=("load_seq",),
-    )
+    ).withColumn("load_page", F.lit(page))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_seq").parquet(f"{state_dir}/lines"))
+     .partitionBy("load_page").parquet(f"{state_dir}/lines"))
 
 
-def commit_upload(upload: dict, seq: int, state_dir: str) -> None:
-    """Record one upload as applied at ``seq``: write its log entry, then move it into place."""
+def commit_upload(upload: dict, seq: int, page: int, state_dir: str) -> None:
+    """Record one upload as applied at ``seq`` (rows in ``page``): write its log entry, then move it in."""
     fs, root = filesystem(state_dir)
-    folder = f"{root}/log/load_seq={seq}"
+    folder = f"{root}/log"
     fs.create_dir(folder, recursive=True)
     entry = pa.Table.from_pylist([{
+        "load_seq": seq,
+        "load_page": page,
         "upload_id": upload["upload_id"],
         "replaces_upload_id": upload["replaces_upload_id"],
         "uploaded_at": upload["uploaded_at"],
@@ -108,7 +118,7 @@ def commit_upload(upload: dict, seq: int, state_dir: str) -> None:
     staging = f"{folder}/_{uuid.uuid4().hex}.tmp"
     with fs.open_output_stream(staging) as out:
         pq.write_table(entry, out)
-    fs.move(staging, f"{folder}/part-00000.parquet")
+    fs.move(staging, f"{folder}/seq-{seq:012d}.parquet")
 
 
 def load_uploads(
@@ -128,11 +138,12 @@ def load_uploads(
         batch = _pending(uploads, log).orderBy("uploaded_at", "upload_id").limit(size).collect()
         if not batch:
             break
+        page_id = last + 1
         sequence = spark.createDataFrame(
             [(r.upload_id, last + i + 1) for i, r in enumerate(batch)], "upload_id bigint, load_seq int")
-        write_upload_rows(pos_lines, sequence, state_dir)
+        write_upload_rows(pos_lines, sequence, page_id, state_dir)
         for i, row in enumerate(batch):
-            commit_upload(row.asDict(), last + i + 1, state_dir)
+            commit_upload(row.asDict(), last + i + 1, page_id, state_dir)
             applied += 1
     return applied
 
@@ -140,6 +151,6 @@ def load_uploads(
 def incremental_load_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every pending till upload of ``data_dir`` and return the resulting table."""
     source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    state_dir = table_path(spark, "incremental_lines", source)
+    state_dir = table_path(spark, "incremental_lines", LAYOUT, source)
     load_uploads(spark, read_table(spark, data_dir, "pos_lines"), read_table(spark, data_dir, "uploads"), state_dir)
     return loaded_lines(spark, state_dir)
