@@ -36,7 +36,7 @@ def prep_lines(
         & F.col("sales_date_out").isNotNull()
         & F.col("order_time").isNotNull()
     )
-    base = ["line_id", "upload_id", "branch", "bill_number"]
+    base = [c for c in ("line_id", "upload_id", "branch", "bill_number") if c in lines.columns]
     extra = [c for c in keep if c not in base]
     out = timed.select(
         *extra, *base,

@@ -475,6 +475,11 @@ def all_sources_branch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.health_breakdown(op.monthly_sales(_all_lines(spark, data_dir), BRANCH), BRANCH)
 
 
+def all_sources_executive_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive summary of every branch of either till generation, from both sources' lines."""
+    return op.executive_summary(_all_lines(spark, data_dir), BRANCH)
+
+
 def all_sources_city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """City sales, bills and order value over both till generations."""
     return op.city_performance(_all_lines(spark, data_dir))
