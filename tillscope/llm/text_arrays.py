@@ -28,13 +28,14 @@ POWERS, INVERSES = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
 
 
 def pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield ``(first_row, offsets, data)``: UTF-8 bytes of consecutive texts, nulls as empty.
+    """Yield ``(first_row, offsets, data)``: UTF-8 bytes of consecutive texts, nulls as empty, each with a space after it.
 
     ``offsets`` delimits the texts within ``data``. A text longer than
     ``PIECE_BYTES`` comes as several pieces of one row each, cut at white space
     where there is any, so whatever is counted per row must be added up.
     """
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    nothing, space = (pa.scalar(s, pa.large_string()) for s in ("", " "))
+    texts = pc.binary_join_element_wise(pc.fill_null(texts, "").cast(pa.large_string()), nothing, space)
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, dtype=np.uint8) if buffer is not None else np.zeros(0, np.uint8)
