@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import decontamination, exact_dedup, packing, quality, simhash, toxicity
+from tillscope.llm import decontamination, exact_dedup, packing, quality, simhash, toxicity, training_order
+from tillscope.llm import personal_data as personal_data_finder
 from tillscope.llm.labelled import fold
 from tillscope.sources.tables import read_table
+from tillscope.storage import table_path
 
 GOOD = 0.7
 
@@ -47,3 +51,18 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 2,048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), capacity=2048)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document; the counts and the digest cover the known formats, ``spans`` also what contexts revealed."""
+    found = personal_data_finder.find_personal_data(read_table(spark, data_dir, "documents"))
+    kind = lambda s: F.element_at(F.lit(list(personal_data_finder.KINDS)), s["kind"] + 1)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kind(s), s["start"], s["end"])), ",")
+    kinds = F.transform("known", lambda s: s["kind"])
+    counts = [F.size(F.filter(kinds, (lambda k: lambda x: x == k)(k))).cast("long").alias(f"n_{name}") for k, name in enumerate(personal_data_finder.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(listed("known"), 256).alias("base_sha256"), listed(F.array_sort(F.concat("known", "learned"))).alias("spans"))
+
+
+def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled binary sequences under the session's shared folder; returns where each one lies."""
+    return training_order.write_shards(read_table(spark, data_dir, "documents"), table_path(spark, "training", uuid.uuid4().hex))

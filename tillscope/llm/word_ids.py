@@ -82,11 +82,19 @@ class WordIds:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, none for null."""
+        for part in self._slices(texts):
+            yield from self._slice(part)
+
+    def count(self, texts: pa.Array) -> int:
+        """The number of ids of all texts together."""
+        return sum(len(ids) for part in self._slices(texts) for ids in self._slice(part))
+
+    def _slices(self, texts: pa.Array) -> Iterator[pa.Array]:
         sizes = np.concatenate(([0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))))
         at = 0
         while at < len(texts):
             end = max(at + 1, int(np.searchsorted(sizes, sizes[at] + SLICE_BYTES, side="right")) - 1)
-            yield from self._slice(texts.slice(at, end - at))
+            yield texts.slice(at, end - at)
             at = end
 
     def _slice(self, texts: pa.Array) -> list[np.ndarray]:
