@@ -7,11 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import decontamination, exact_dedup, packing, quality, simhash, toxicity, training_order
+from tillscope.llm import decontamination, exact_dedup, packing, quality, secrets, simhash, toxicity, training_order
 from tillscope.llm import personal_data as personal_data_finder
 from tillscope.llm.labelled import fold
 from tillscope.sources.tables import read_table
-from tillscope.storage import table_path
+from tillscope.storage import materialize, table_path
 
 GOOD = 0.7
 
@@ -66,3 +66,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shuffled binary sequences under the session's shared folder; returns where each one lies."""
     return training_order.write_shards(read_table(spark, data_dir, "documents"), table_path(spark, "training", uuid.uuid4().hex))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in all documents; values are given as digests only."""
+    found = materialize(secrets.findings(read_table(spark, data_dir, "documents"), "source"))
+    judged = secrets.judge(found, secrets.settled(found))
+    return judged.select("doc_id", "position", F.sha2("value", 256).alias("value_sha256"), "score", (F.col("score") >= 0.5).alias("secret"))
