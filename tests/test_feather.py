@@ -61,3 +61,33 @@ def test_legacy_feather_files_are_read_whole(spark):
     old = read_feather(spark, os.path.join(folder, "old.feather"))
     assert sorted(r.line_id for r in old.collect()) == list(range(20))
     assert {r.menu for r in old.collect()} == {"item 0", "item 1", "item 2", "item 3"}
+
+
+def write_table(folder: str, name: str, columns: dict) -> None:
+    table = pa.table(columns)
+    with ipc.new_file(os.path.join(folder, name), table.schema) as writer:
+        writer.write_table(table)
+
+
+def test_files_are_matched_by_column_name(spark):
+    # Made-up exports that differ in column order, number type and columns.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_table(folder, "a.feather", {"id": [1, 2], "qty": [10, 20], "note": pa.nulls(2)})
+    write_table(folder, "b.feather", {"qty": [1.5, None], "id": [3, 4]})
+    write_table(folder, "c.feather", {"note": ["late"], "id": [5], "qty": pa.array([7], pa.uint16())})
+    df = read_feather(spark, folder)
+    assert dict(df.dtypes) == {"id": "bigint", "qty": "double", "note": "string"}
+    assert sorted(map(tuple, df.collect())) == [
+        (1, 10.0, None), (2, 20.0, None), (3, 1.5, None), (4, None, None), (5, 7.0, "late")]
+    chosen = read_feather(spark, folder, columns=["note", "id"])
+    assert chosen.columns == ["note", "id"] and chosen.where("note is not null").first().id == 5
+
+
+def test_values_that_do_not_fit_name_the_file(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write_table(folder, "large.feather", {"id": pa.array([2**63 + 5], pa.uint64())})
+    with pytest.raises(Exception, match="large.feather"):
+        read_feather(spark, folder).collect()
+    write_table(folder, "text.feather", {"id": ["x"]})
+    with pytest.raises(Exception, match="column id of .*text.feather"):
+        read_feather(spark, folder).collect()

@@ -13,7 +13,14 @@ the p-value depends on ``r`` and ``nu`` only:
     nu even       p = 1 - a * S
     nu odd, > 1   p = 1 - (2/pi) * (asin(a) + a * sqrt(c) * S)
 
-The sum is one ``aggregate`` over a ``sequence``, evaluated per row in the JVM.
+Close to ``a = 1`` these differences cancel. Continued without end, each series
+makes p exactly 0, so p is also the sum of the terms left out:
+
+    nu even  p = a * (t_m + t_{m+1} + ...)
+    nu odd   p = (2/pi) * a * sqrt(c) * (t_m + t_{m+1} + ...)
+
+Terms shrink at least by the factor c, and this form is used for c under one half.
+The sums are ``aggregate`` calls over a ``sequence``, evaluated per row in the JVM.
 """
 
 from __future__ import annotations
@@ -39,6 +46,23 @@ def _series_sum(c: Column, nu: Column, odd: Column) -> Column:
     return F.when(terms >= 2, summed).otherwise(F.lit(1.0))
 
 
+#: Terms after which a series that halves at least has no more effect.
+TAIL_TERMS = 60
+#: Rounding alone leaves up to this much of 1 - r^2 in a perfect fit.
+ROUNDING = 1e-14
+
+
+def _tail_sum(c: Column, nu: Column, odd: Column) -> Column:
+    first = F.floor(nu / 2).cast("int")
+    start = F.struct(F.lit(1.0).alias("t"), F.when(first == 0, 1.0).otherwise(0.0).alias("s"))
+
+    def step(acc: Column, k: Column) -> Column:
+        t = acc["t"] * c * (2 * k - 1 + odd) / (2 * k + odd)
+        return F.struct(t.alias("t"), (acc["s"] + F.when(k >= first, t).otherwise(0.0)).alias("s"))
+
+    return F.aggregate(F.sequence(F.lit(1), first + TAIL_TERMS), start, step, lambda acc: acc["s"])
+
+
 def correlation_p_value(r: str | Column, dof: str | Column) -> Column:
     """Two-sided p of Student's t test that a correlation ``r`` is zero.
 
@@ -47,7 +71,7 @@ def correlation_p_value(r: str | Column, dof: str | Column) -> Column:
     """
     r, nu = col_of(r).cast("double"), col_of(dof).cast("int")
     a = F.when(F.abs(r) > 1.0, F.lit(1.0)).otherwise(F.abs(r))
-    c = 1.0 - a * a
+    c = (1.0 - a) * (1.0 + a)
     odd = (nu % 2).cast("double")
     s = _series_sum(c, nu.cast("double"), odd)
     two_over_pi = 2.0 / math.pi
@@ -56,7 +80,8 @@ def correlation_p_value(r: str | Column, dof: str | Column) -> Column:
         .when(nu % 2 == 0, 1.0 - a * s)
         .otherwise(1.0 - two_over_pi * (F.asin(a) + a * F.sqrt(c) * s))
     )
-    p = F.when(p < 0.0, F.lit(0.0)).otherwise(p)
+    tail = a * _tail_sum(c, nu.cast("double"), odd) * F.when(nu % 2 == 0, 1.0).otherwise(two_over_pi * F.sqrt(c))
+    p = F.when(c <= ROUNDING, F.lit(0.0)).when(c < 0.5, tail).otherwise(p)
     return F.when(r.isNotNull() & ~F.isnan(r) & (nu >= 1), F.when(a >= 1.0, F.lit(0.0)).otherwise(p))
 
 

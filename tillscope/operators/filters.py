@@ -16,16 +16,19 @@ def _as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def filter_dates(lines: DataFrame, start: str | dt.date, end: str | dt.date) -> DataFrame:
-    """Lines whose calendar sales date lies in [start, end], both ends included.
+def filter_dates(lines: DataFrame, start: str | dt.date | None, end: str | dt.date | None) -> DataFrame:
+    """Lines whose calendar sales date lies in [start, end], both ends included; ``None`` leaves an end open.
 
-    Written as a half-open range on the timestamp itself, so the comparison
-    reaches the Parquet scan as a pushed filter.
+    Written as a range on the timestamp itself, so the comparison reaches the
+    Parquet scan as a pushed filter.
     """
-    lo = F.lit(f"{_as_date(start).isoformat()} 00:00:00").cast("timestamp_ntz")
-    hi = F.lit(f"{(_as_date(end) + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
-    ts = F.col("sales_date")
-    return lines.where((ts >= lo) & (ts < hi))
+    if start is not None:
+        first = F.lit(f"{_as_date(start).isoformat()} 00:00:00").cast("timestamp_ntz")
+        lines = lines.where(F.col("sales_date") >= first)
+    if end is not None:
+        last = F.lit(f"{_as_date(end).isoformat()} 23:59:59.999999").cast("timestamp_ntz")
+        lines = lines.where(F.col("sales_date") <= last)
+    return lines
 
 
 def filter_branches(lines: DataFrame, branches: Sequence[str] | None) -> DataFrame:

@@ -55,15 +55,13 @@ def menu_leaders(quadrants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Ties go to the smaller menu value; a role without an item has no row.
     """
     df, keys = keyed(quadrants, by)
-    item = F.struct("menu", "quantity", "sales")
-
-    def leader(quadrant: str, role: str, measure: str) -> DataFrame:
-        return (
-            df.where(F.col("quadrant") == quadrant)
-            .groupBy(*keys)
-            .agg(first_by(item, -F.col(measure), F.col("menu")).alias("_leader"))
-            .select(*keys, F.lit(role).alias("role"), "_leader.menu", "_leader.quantity", "_leader.sales")
-        )
-
-    out = leader("star", "top_star", "sales").unionByName(leader("workhorse", "top_workhorse", "quantity"))
+    role = (F.when(F.col("quadrant") == "star", "top_star").when(F.col("quadrant") == "workhorse", "top_workhorse"))
+    measure = F.when(F.col("quadrant") == "star", F.col("sales")).otherwise(F.col("quantity"))
+    out = (
+        df.withColumn("role", role)
+        .where(F.col("role").isNotNull())
+        .groupBy(*keys, "role")
+        .agg(first_by(F.struct("menu", "quantity", "sales"), -measure, F.col("menu")).alias("_leader"))
+        .select(*keys, "role", "_leader.menu", "_leader.quantity", "_leader.sales")
+    )
     return finish(out, by)

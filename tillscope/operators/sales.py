@@ -76,11 +76,11 @@ def channel_performance(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def channel_leaders(channels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The channel ranked first by sales ('top_sales') and by order value ('top_aov')."""
     df, keys = keyed(channels, by)
-    top_sales = df.where(F.col("sales_rank") == 1).select(
-        *keys, F.lit("top_sales").alias("role"), "channel", F.col("sales").alias("value"))
-    top_aov = df.where((F.col("aov_rank") == 1) & F.col("aov").isNotNull()).select(
-        *keys, F.lit("top_aov").alias("role"), "channel", F.col("aov").alias("value"))
-    return finish(top_sales.unionByName(top_aov), by)
+    role = lambda name, value: F.struct(F.lit(name).alias("role"), "channel", F.col(value).alias("value"))
+    roles = F.array(
+        F.when(F.col("sales_rank") == 1, role("top_sales", "sales")),
+        F.when((F.col("aov_rank") == 1) & F.col("aov").isNotNull(), role("top_aov", "aov")))
+    return finish(df.select(*keys, F.explode(F.array_compact(roles)).alias("_r")).select(*keys, "_r.*"), by)
 
 
 def menu_performance(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -44,18 +44,16 @@ def waiter_leaders(waiters: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Top waiter by sales, by order value and by discount rate (rates above 0 only)."""
     df, keys = keyed(waiters, by)
 
-    def leader(measure: str, rows: DataFrame) -> DataFrame:
-        pick = F.struct(F.col("waiter"), F.col(measure).cast("double").alias("value"))
-        return (
-            rows.where(F.col(measure).isNotNull())
-            .groupBy(*keys)
-            .agg(first_by(pick, -F.col(measure), F.col("waiter")).alias("_top"))
-            .select(*keys, F.lit(measure).alias("measure"), "_top.waiter", "_top.value")
-        )
-
+    measured = [
+        F.when(condition, F.struct(F.lit(name).alias("measure"), F.col(name).cast("double").alias("value")))
+        for name, condition in (("sales", F.col("sales").isNotNull()), ("aov", F.col("aov").isNotNull()),
+                                ("discount_rate", F.col("discount_rate") > 0))
+    ]
     out = (
-        leader("sales", df)
-        .unionByName(leader("aov", df))
-        .unionByName(leader("discount_rate", df.where(F.col("discount_rate") > 0)))
+        df.select(*keys, "waiter", F.explode(F.array_compact(F.array(*measured))).alias("_m"))
+        .select(*keys, "waiter", "_m.measure", "_m.value")
+        .groupBy(*keys, "measure")
+        .agg(first_by(F.struct("waiter", "value"), -F.col("value"), F.col("waiter")).alias("_top"))
+        .select(*keys, "measure", "_top.waiter", "_top.value")
     )
     return finish(out, by)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import relative_change
 from tillscope.functions.stats import correlation_p_value, pearson_from_moments
-from tillscope.operators.keys import attach, finish, first_by, keyed
+from tillscope.operators.keys import finish, first_by, keyed, within
 
 METRICS = ("sales", "bills", "aov")
 METRIC_LABELS = {"sales": "Sales", "bills": "Bills", "aov": "Average order value"}
@@ -117,20 +117,14 @@ def trend_test(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def latest_month_kpis(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The last month's sales, bills and order value with the change from the row before.
 
-    Two aggregates, no window: the last month per group, then the last month
-    before it.
+    A window over the months of a group, a few dozen rows, finds the row before.
     """
     df, keys = keyed(monthly, by)
     row = F.struct("month", "sales", "bills", "aov")
-    last = df.groupBy(*keys).agg(F.max_by(row, "month").alias("_l"))
-    bound = last.select(*keys, F.col("_l.month").alias("_last_month"))
-    prev = (
-        attach(df, bound, keys)
-        .where(F.col("month") < F.col("_last_month"))
-        .groupBy(*keys)
-        .agg(F.max_by(row, "month").alias("_p"))
-    )
-    out = attach(last, prev, keys, "left").select(
+    before = F.lag(row).over(within(keys).orderBy("month"))
+    last = df.select(*keys, row.alias("_l"), before.alias("_p")).groupBy(*keys).agg(
+        F.max_by(F.struct("_l", "_p"), "_l.month").alias("_m"))
+    out = last.select(*keys, "_m.*").select(
         *keys,
         F.col("_l.month").alias("month"),
         F.col("_p.month").alias("prev_month"),

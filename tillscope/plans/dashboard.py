@@ -83,10 +83,7 @@ def refresh(
 ) -> DataFrame:
     """Compute and store every analysis for the selection; returns (table, rows, path)."""
     spark = lines.sparkSession
-    selected = lines
-    if start is not None or end is not None:
-        selected = op.filter_dates(selected, start or dt.date(1, 1, 1), end or dt.date(9999, 12, 30))
-    selected = op.filter_branches(selected, branches)
+    selected = op.filter_branches(op.filter_dates(lines, start, end), branches)
     selection, keys = keyed(selected, ())
 
     def store(name: str, build: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
@@ -102,6 +99,8 @@ def refresh(
             "hourly_service": lambda: op.hourly_service(selection, keys),
             "waiter_performance": lambda: op.waiter_performance(selection, keys),
             "city_performance": lambda: op.city_performance(selection, keys),
+            "date_bounds": lambda: op.date_bounds(selection, keys),
+            "bill_totals": lambda: op.bill_totals(selection, keys),
         }
         written.update(pool.map(lambda item: store(*item), first.items()))
         written.update([store("series_facts", lambda: op.series_facts(written["monthly_sales"], keys))])
@@ -117,6 +116,12 @@ def refresh(
     return spark.createDataFrame(manifest.collect(), manifest.schema)
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the dashboard over all branches and the whole history of ``data_dir``."""
-    return refresh(current_lines(spark, data_dir), table_path(spark, "dashboard"))
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    start: str | dt.date | None = None,
+    end: str | dt.date | None = None,
+    branches: Sequence[str] | None = None,
+) -> DataFrame:
+    """Refresh the dashboard for the chosen dates and branches, by default all lines of ``data_dir``."""
+    return refresh(current_lines(spark, data_dir), table_path(spark, "dashboard"), start, end, branches)

@@ -5,8 +5,10 @@ their footers, then every Spark task reads a run of record batches of one
 file, so a large file is split by record batch. Inside the task, each batch is
 converted to plain Spark types: dictionary-encoded text becomes plain strings,
 nanosecond timestamps become microseconds (wall-clock time stays wall-clock
-time), and unsigned integers widen. An unreadable or non-Feather file is an
-error that names the file.
+time), and unsigned integers widen. Files are matched by column name: the table has
+the columns of all files, in the widest type any of them uses, and a file without a
+column gives nulls. An unreadable file, or a value that does not fit, is an error that
+names the file.
 
     spark.dataSource.register(FeatherDataSource)
     spark.read.format("feather").load("/landing/tills")
@@ -14,6 +16,7 @@ error that names the file.
 
 from __future__ import annotations
 
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -97,17 +100,44 @@ def _spark_type(t: pa.DataType) -> DataType:
     raise FeatherReadError(f"unsupported Arrow type {t}")
 
 
-def plain_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The batch with every column converted to a type Spark reads directly."""
+def _wider(a: pa.DataType, b: pa.DataType) -> pa.DataType:
+    """The type that holds the values of both; raises when there is none."""
+    if a == b or pa.types.is_null(b):
+        return a
+    if pa.types.is_null(a):
+        return b
+    number = lambda t: pa.types.is_integer(t) or pa.types.is_floating(t)
+    if number(a) and number(b):
+        if pa.types.is_integer(a) != pa.types.is_integer(b):
+            return pa.float64()
+        return max(a, b, key=lambda t: t.bit_width)
+    raise FeatherReadError(f"types {a} and {b} do not agree")
+
+
+def merge_schemas(schemas: dict[str, pa.Schema]) -> pa.Schema:
+    """The columns of all files (path -> schema) by name, in order of first appearance; all-null ones are text."""
+    types: dict[str, pa.DataType] = {}
+    for path, schema in schemas.items():
+        for field in schema:
+            try:
+                types[field.name] = _wider(types.get(field.name, pa.null()), _plain_type(field.type))
+            except FeatherReadError as exc:
+                raise FeatherReadError(f"column {field.name} of {path}: {exc}") from exc
+    return pa.schema([(name, pa.string() if pa.types.is_null(t) else t) for name, t in types.items()])
+
+
+def plain_batch(batch: pa.RecordBatch, target: pa.Schema) -> pa.RecordBatch:
+    """The columns of ``target`` by name, converted to its types; only parts of a microsecond may be lost."""
     arrays = []
-    for arr in batch.columns:
-        target = _plain_type(arr.type)
+    for field in target:
+        at = batch.schema.get_field_index(field.name)
+        arr = pa.nulls(batch.num_rows, field.type) if at < 0 else batch.column(at)
         if pa.types.is_dictionary(arr.type):
             arr = arr.dictionary_decode()
-        if arr.type != target:
-            arr = pc.cast(arr, target, safe=False)
+        if arr.type != field.type:
+            arr = pc.cast(arr, field.type, safe=not pa.types.is_timestamp(arr.type))
         arrays.append(arr)
-    return pa.RecordBatch.from_arrays(arrays, names=batch.schema.names)
+    return pa.RecordBatch.from_arrays(arrays, schema=target)
 
 
 def list_feather_files(path: str) -> list[str]:
@@ -160,17 +190,21 @@ def _footer(path: str) -> tuple[pa.Schema, int, int, bool]:
         raise FeatherReadError(f"cannot read Feather file {path}: {exc}") from exc
 
 
+def _footers(files: list[str]) -> list[tuple[pa.Schema, int, int, bool]]:
+    """All footers; they are small, so many are read at once."""
+    with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
+        return list(pool.map(_footer, files))
+
+
 class FeatherReader(DataSourceReader):
-    def __init__(self, files: list[str], target_bytes: int):
+    def __init__(self, files: list[str], target: pa.Schema, target_bytes: int):
         self.files = files
+        self.target = target
         self.target_bytes = target_bytes
 
     def partitions(self) -> list[FeatherSlice]:
         slices: list[FeatherSlice] = []
-        # Footers are small reads; read many at once when a folder holds many files.
-        with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
-            footers = list(pool.map(_footer, self.files))
-        for path, (_, batches, size, legacy) in zip(self.files, footers):
+        for path, (_, batches, size, legacy) in zip(self.files, _footers(self.files)):
             if legacy or batches <= 1:
                 slices.append(FeatherSlice(path, 0, max(batches, 1), legacy))
                 continue
@@ -184,17 +218,17 @@ class FeatherReader(DataSourceReader):
             with _open(partition.path) as f:
                 if partition.legacy:
                     for batch in feather.read_table(f).to_batches():
-                        yield plain_batch(batch)
+                        yield plain_batch(batch, self.target)
                     return
                 reader = ipc.open_file(f)
                 for i in range(partition.first, partition.last):
-                    yield plain_batch(reader.get_batch(i))
+                    yield plain_batch(reader.get_batch(i), self.target)
         except Exception as exc:
             raise FeatherReadError(f"cannot read Feather file {partition.path}: {exc}") from exc
 
 
 class FeatherDataSource(DataSource):
-    """``spark.read.format("feather").load(path)``; option ``targetBytes`` sizes tasks."""
+    """``spark.read.format("feather").load(path)``; ``targetBytes`` sizes tasks, ``columns`` (a JSON list) selects columns."""
 
     @classmethod
     def name(cls) -> str:
@@ -209,23 +243,36 @@ class FeatherDataSource(DataSource):
             raise FeatherReadError(f"no Feather files under {path}")
         return files
 
+    def _merged(self) -> pa.Schema:
+        files = self._files()
+        merged = merge_schemas({path: footer[0] for path, footer in zip(files, _footers(files))})
+        wanted = self.options.get("columns")
+        if not wanted:
+            return merged
+        if missing := set(json.loads(wanted)) - set(merged.names):
+            raise FeatherReadError(f"no file has the columns {sorted(missing)}")
+        return pa.schema([merged.field(name) for name in json.loads(wanted)])
+
     def schema(self) -> StructType:
-        arrow_schema = _footer(self._files()[0])[0]
-        return StructType([StructField(f.name, _spark_type(f.type), True) for f in arrow_schema])
+        return StructType([StructField(f.name, _spark_type(f.type), True) for f in self._merged()])
 
     def reader(self, schema: StructType) -> FeatherReader:
         target = int(self.options.get("targetBytes", DEFAULT_TARGET_BYTES))
-        return FeatherReader(self._files(), target)
+        return FeatherReader(self._files(), self._merged(), target)
 
 
 ship_by_value(__name__)
 ship_by_value("tillscope.storage")
 
 
-def read_feather(spark: SparkSession, path: str, target_bytes: int | None = None) -> DataFrame:
-    """Read every Feather file under ``path`` into one DataFrame, in parallel."""
+def read_feather(
+    spark: SparkSession, path: str, target_bytes: int | None = None, columns: list[str] | None = None
+) -> DataFrame:
+    """Read every Feather file under ``path`` into one DataFrame, in parallel; ``columns`` selects and orders columns."""
     spark.dataSource.register(FeatherDataSource)
     reader = spark.read.format(FORMAT_NAME)
     if target_bytes is not None:
         reader = reader.option("targetBytes", str(target_bytes))
+    if columns is not None:
+        reader = reader.option("columns", json.dumps(columns))
     return reader.load(path)
