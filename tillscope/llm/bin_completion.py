@@ -29,7 +29,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]
                     del rooms[at]
             else:
                 room, filling, bins = capacity, (), left
-            fits = min(room // length, max(1, left // bins))
+            fits = min(room // length, left)
             used = min(bins, left // fits)
             for f, n, r in ((filling + (length,) * fits, used, room - fits * length), (filling, bins - used, room)):
                 if n and f:
@@ -46,24 +46,24 @@ def completions(counts: dict[int, int], lengths: list[int], room: int, most: int
     Larger items are tried first and nothing more fits into a filling. One whose
     items could be swapped for a single larger item is dominated by it, and comes later.
     """
-    found: list[tuple[int, int, Filling]] = []
-    left = [tries]
+    found: set[tuple[int, int, Filling]] = set()
+    left, perfect = tries, 0
 
     def extend(room: int, top: int, chosen: Filling) -> None:
-        at = bisect_right(lengths, min(room, top))
-        while at and left[0] > 0 and sum(not waste for waste, _, _ in found) < most:
+        nonlocal left, perfect
+        at, full = bisect_right(lengths, min(room, top)), True
+        while at and left > 0 and perfect < most:
             at -= 1
             length = lengths[at]
             if counts[length] > chosen.count(length):
-                left[0] -= 1
+                left, full = left - 1, False
                 extend(room - length, length, (*chosen, length))
-                if not chosen and found and length < room - length and not min(found)[0]:
-                    return
-        if not lengths or room < lengths[0] or not chosen or left[0] <= 0:
-            found.append((room, len(chosen), chosen))
+        if full:
+            perfect += not room
+            found.add((room, len(chosen), chosen))
 
     extend(room, room, ())
-    return [f for _, _, f in sorted(set(found))[:most]]
+    return [f for _, _, f in sorted(found)[:most]]
 
 
 def pack(counts: dict[int, int], capacity: int, steps: int = 20_000, branches: int = 3) -> list[tuple[Filling, int]]:

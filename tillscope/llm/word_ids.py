@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from tillscope.llm.text_arrays import pieces, prefix_hashes, runs, slice_hashes
+from tillscope.llm.text_arrays import PIECE_BYTES, pieces, prefix_hashes, runs, slice_hashes
 
 SLICE_BYTES = 1 << 23
 END = "\0"  # stands for the end of a part
@@ -83,21 +83,27 @@ class WordIds:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, none for null."""
         for part in self._slices(texts):
-            yield from self._slice(part)
+            ids, begins, sizes, rows = self._found(part)
+            stops = np.cumsum(sizes)
+            out = ids[np.repeat(begins - stops + sizes, sizes) + np.arange(sizes.sum())]
+            yield from np.split(out, np.cumsum(np.bincount(rows, weights=sizes, minlength=len(part)).astype(np.int64))[:-1])
 
     def count(self, texts: pa.Array) -> int:
         """The number of ids of all texts together."""
-        return sum(len(ids) for part in self._slices(texts) for ids in self._slice(part))
+        return sum(int(self._found(part)[2].sum()) for part in self._slices(texts))
 
     def _slices(self, texts: pa.Array) -> Iterator[pa.Array]:
         sizes = np.concatenate(([0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))))
+        alone = np.append(np.flatnonzero(np.diff(sizes) >= PIECE_BYTES), len(texts))  # read in several pieces
         at = 0
         while at < len(texts):
-            end = max(at + 1, int(np.searchsorted(sizes, sizes[at] + SLICE_BYTES, side="right")) - 1)
+            end = min(int(np.searchsorted(sizes, sizes[at] + SLICE_BYTES, side="right")) - 1, int(alone[np.searchsorted(alone, at)]))
+            end = max(at + 1, end)
             yield texts.slice(at, end - at)
             at = end
 
-    def _slice(self, texts: pa.Array) -> list[np.ndarray]:
+    def _found(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of the distinct parts, then for every part of every text where its ids begin, how many it has, and its row."""
         units, base, torn = [], 0, None
         datas = [np.zeros(0, np.uint8)]
         for first, offsets, data in pieces(texts):
@@ -109,16 +115,12 @@ class WordIds:
             datas.append(data)
             base += len(data)
         if torn:
-            return [np.array(self._exact.encode(texts[0].as_py(), add_special_tokens=False).ids, dtype=np.uint32)]
-        if not base:
-            return [np.zeros(0, np.uint32)] * len(texts)
+            ids = np.array(self._exact.encode(texts[0].as_py(), add_special_tokens=False).ids, dtype=np.uint32)
+            return ids, np.array([0]), np.array([len(ids)]), np.array([0])
         hashes, rows, starts, ends, unusual = map(np.concatenate, zip(*units, strict=True))
         _, at, unit = np.unique(hashes, return_index=True, return_inverse=True)
         ids, lengths = self._distinct(np.concatenate(datas).tobytes(), starts[at].tolist(), ends[at].tolist(), unusual[at])
-        begins, sizes = (np.cumsum(lengths) - lengths)[unit], lengths[unit]
-        stops = np.cumsum(sizes)
-        out = ids[np.repeat(begins - stops + sizes, sizes) + np.arange(sizes.sum())]
-        return np.split(out, np.cumsum(np.bincount(rows, weights=sizes, minlength=len(texts)).astype(np.int64))[:-1])
+        return ids, (np.cumsum(lengths) - lengths)[unit], lengths[unit], rows
 
     def _distinct(self, data: bytes, starts: list[int], ends: list[int], unusual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of distinct units back to back, and how many each has."""
