@@ -480,6 +480,11 @@ def all_sources_executive_summaries(spark: SparkSession, data_dir: str) -> DataF
     return op.executive_summary(_all_lines(spark, data_dir), BRANCH)
 
 
+def all_sources_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five ordered actions for every branch of either till generation."""
+    return op.recommendations(_all_lines(spark, data_dir), BRANCH)
+
+
 def all_sources_city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """City sales, bills and order value over both till generations."""
     return op.city_performance(_all_lines(spark, data_dir))

@@ -14,8 +14,8 @@ Rows are written first, for a page of pending files in one distributed job;
 then the files are committed one at a time, in order, by writing their log
 entries. The table is always read through the log (a row counts when its
 ``load_seq`` and ``load_page`` are committed), so rows of a file that is not
-committed yet are never seen, and a file that replaces an earlier one
-withdraws the earlier file's rows from that point on. After the k-th commit
+committed yet are never seen, and once a file that replaces another is
+applied, the other's rows stay out, whichever of the two arrived first. After the k-th commit
 the table is exactly the result of applying the first k files.
 
 A stopped load resumes with the first file that has no log entry. Its page is
@@ -34,7 +34,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.sources.tables import canonical_line, read_table
+from tillscope.schema import CURRENT_LINE_COLUMNS, LINE_TYPES
+from tillscope.sources.tables import canonical_line, read_table, replaced_uploads
 from tillscope.storage import filesystem, table_path
 
 TYPED_SOURCE = "till_v2"
@@ -67,18 +68,15 @@ def loaded_lines(spark: SparkSession, state_dir: str, as_of: int | None = None)
     """The clean line table after the last committed file (or after file ``as_of``)."""
     log = load_log(spark, state_dir)
     lines = _read_or_none(spark, f"{state_dir}/lines")
-    if log is None or lines is None:
+    if log is None:
         raise RuntimeError(f"nothing has been loaded into {state_dir}")
+    if lines is None:  # no file applied so far has a dated row
+        columns = ("line_id", "upload_id", *CURRENT_LINE_COLUMNS[2:])
+        return spark.createDataFrame([], ", ".join(f"{c} {LINE_TYPES.get(c, 'bigint')}" for c in columns))
     if as_of is not None:
         log = log.where(F.col("load_seq") <= as_of)
     committed = lines.join(log.select("load_seq", "load_page"), ["load_seq", "load_page"], "left_semi")
-    withdrawals = log.where(F.col("replaces_upload_id").isNotNull()).select(
-        F.col("replaces_upload_id").alias("_withdrawn"), F.col("load_seq").alias("_at"))
-    live = committed.join(
-        withdrawals,
-        (committed["upload_id"] == withdrawals["_withdrawn"]) & (withdrawals["_at"] > committed["load_seq"]),
-        "left_anti",
-    )
+    live = committed.join(replaced_uploads(log), "upload_id", "left_anti").select(lines.columns)
     return live.drop("load_seq", "load_page")
 
 
