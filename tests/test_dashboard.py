@@ -27,19 +27,20 @@ STANDALONE = {
 def test_panels_equal_standalone_analyses(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lines = twelve_lines(spark)
-    manifest = {r.table: r.rows for r in refresh(lines, out).collect()}
+    manifest = {r.table: r for r in refresh(lines, out).collect()}
     assert set(STANDALONE) <= set(manifest)
     for name, build in STANDALONE.items():
-        stored = spark.read.parquet(f"{out}/{name}")
+        stored = spark.read.parquet(manifest[name].path)
         want = build(lines)
         assert stored.columns == want.columns, name
         assert diff_rows([tuple(r) for r in stored.collect()], [tuple(r) for r in want.collect()]) == [], name
-        assert manifest[name] == stored.count()
+        assert manifest[name].rows == stored.count()
 
 
 def test_selection_by_branch_and_dates(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     lines = twelve_lines(spark)
-    refresh(lines, out, start="2024-02-01", end="2024-03-31", branches=["A"])
-    got = {r.month.isoformat(): r.sales for r in spark.read.parquet(f"{out}/monthly_sales").collect()}
+    chosen = refresh(lines, out, start="2024-02-01", end="2024-03-31", branches=["A"])
+    path = chosen.where("table = 'monthly_sales'").first().path
+    got = {r.month.isoformat(): r.sales for r in spark.read.parquet(path).collect()}
     assert got == {"2024-02-01": 180.0, "2024-03-01": 450.0}

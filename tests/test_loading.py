@@ -1,22 +1,32 @@
-"""Incremental loading applies uploads in order, withdraws replaced files and resumes."""
+"""Incremental loading applies files by arrival, keeps replaced files out and resumes after a stop."""
 
 from __future__ import annotations
 
 import tempfile
 
 from compare import diff_rows
-from till_rows import pos_lines, uploads
+from till_rows import UPLOADS, pos_lines, uploads
 
-from tillscope.plans.loading import commit_upload, load_uploads, loaded_lines, write_upload_rows
+from tillscope.plans.loading import finish_load, load_uploads, loaded_lines, write_load
 from tillscope.sources.tables import clean_lines
 
+SECOND = UPLOADS[1][1]
+
 
 def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def ids(df):
+    return sorted(r.line_id for r in df.collect())
+
+
+def fresh():
+    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
 def test_full_load_equals_current_lines(spark):
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = fresh()
     assert load_uploads(spark, pos_lines(spark), uploads(spark), state) == 4
     got = loaded_lines(spark, state)
     want = clean_lines(pos_lines(spark), uploads(spark))
@@ -27,37 +37,37 @@ def test_full_load_equals_current_lines(spark):
 
 
 def test_stopped_load_resumes_without_repeats(spark):
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    assert load_uploads(spark, pos_lines(spark), uploads(spark), state, max_uploads=2) == 2
-    partial = loaded_lines(spark, state)
-    assert sorted(r.line_id for r in partial.collect()) == [1, 2, 3, 3]
-    # A crash after writing the third upload's rows but before its commit:
-    write_upload_rows(pos_lines(spark), spark.createDataFrame([(3, 3), (4, 4)], "upload_id bigint, load_seq int"),
-                      3, state)
-    assert sorted(r.line_id for r in loaded_lines(spark, state).collect()) == [1, 2, 3, 3]
+    state = fresh()
+    assert load_uploads(spark, pos_lines(spark), uploads(spark), state, until=SECOND) == 2
+    assert ids(loaded_lines(spark, state)) == [1, 2, 3, 3]
+    write_load(pos_lines(spark), uploads(spark), state)  # stopped before it was finished
+    assert ids(loaded_lines(spark, state)) == [1, 2, 3, 3]
     assert load_uploads(spark, pos_lines(spark), uploads(spark), state) == 2
     assert load_uploads(spark, pos_lines(spark), uploads(spark), state) == 0
     want = clean_lines(pos_lines(spark), uploads(spark))
     assert diff_rows(rows(loaded_lines(spark, state)), rows(want)) == []
-    after_two = loaded_lines(spark, state, as_of=2)
-    assert sorted(r.line_id for r in after_two.collect()) == [1, 2, 3, 3]
-
-
-def test_a_page_cut_short_is_written_again_under_a_new_page(spark):
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    load_uploads(spark, pos_lines(spark), uploads(spark), state, max_uploads=2)
-    # A crash after the page with uploads 3 and 4 was written and upload 3 committed:
-    page = spark.createDataFrame([(3, 3), (4, 4)], "upload_id bigint, load_seq int")
-    write_upload_rows(pos_lines(spark), page, 3, state)
-    commit_upload({"upload_id": 3, "replaces_upload_id": 1, "uploaded_at": None}, 3, 3, state)
-    assert sorted(r.line_id for r in loaded_lines(spark, state).collect()) == [1, 3, 3]
-    assert load_uploads(spark, pos_lines(spark), uploads(spark), state) == 1
-    want = clean_lines(pos_lines(spark), uploads(spark))
-    assert diff_rows(rows(loaded_lines(spark, state)), rows(want)) == []
 
 
-def test_one_page_at_a_time_gives_the_same_table(spark):
-    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    assert load_uploads(spark, pos_lines(spark), uploads(spark), state, page=1) == 4
-    want = clean_lines(pos_lines(spark), uploads(spark))
-    assert diff_rows(rows(loaded_lines(spark, state)), rows(want)) == []
+def test_table_as_of_each_file(spark):
+    state = fresh()
+    load_uploads(spark, pos_lines(spark), uploads(spark), state)
+    as_of = [ids(loaded_lines(spark, state, at, upload)) for upload, at, *_ in UPLOADS]
+    assert as_of == [[1, 2], [1, 2, 3, 3], [1, 3, 3], [1, 3, 3, 5, 6]]
+
+
+def test_replaced_file_that_arrives_last_stays_out(spark):
+    state = fresh()
+    late = uploads(spark).selectExpr(
+        "upload_id", "if(upload_id = 1, timestamp_ntz'2025-01-01', uploaded_at) uploaded_at", "replaces_upload_id")
+    assert load_uploads(spark, pos_lines(spark), late, state, until=UPLOADS[3][1]) == 3
+    assert load_uploads(spark, pos_lines(spark), late, state) == 1
+    assert ids(loaded_lines(spark, state)) == [1, 3, 3, 5, 6]
+
+
+def test_unlisted_files_count_and_undated_rows_give_an_empty_table(spark):
+    state = fresh()
+    assert load_uploads(spark, pos_lines(spark), uploads(spark).where("upload_id <> 4"), state) == 4
+    assert ids(loaded_lines(spark, state)) == [1, 3, 3, 5, 6]
+    state = fresh()
+    assert load_uploads(spark, pos_lines(spark).where("sales_date is null"), uploads(spark), state) == 0
+    assert loaded_lines(spark, state).count() == 0

@@ -9,6 +9,7 @@ from tillscope.operators.filters import (
     filter_dates,
 )
 from tillscope.operators.menu import menu_leaders, menu_quadrants
+from tillscope.operators.optional import skipped_analyses
 from tillscope.operators.pricing import (
     price_tier_performance,
     price_tiers,
@@ -38,6 +39,7 @@ from tillscope.operators.summary import (
     growth_driver,
     health_breakdown,
     health_components,
+    health_history,
     health_score,
     recommendations,
 )
@@ -59,11 +61,11 @@ __all__ = [
     "channel_leaders", "channel_performance", "city_performance", "city_top_items",
     "date_bounds", "dimension_values", "discount_effectiveness", "executive_summary",
     "filter_branches", "filter_dates", "growth_driver", "health_breakdown",
-    "health_components", "health_score", "hourly_service", "latest_month_kpis",
+    "health_components", "health_history", "health_score", "hourly_service", "latest_month_kpis",
     "load_correlation", "menu_leaders", "menu_performance", "menu_prices",
     "menu_quadrants", "momentum", "monthly_sales", "monthly_series", "moving_average",
     "peak_hours", "prep_lines", "prep_time_kpis", "price_tier_performance", "price_tiers",
-    "priced_items", "recommendations", "series_facts", "top_cities", "trend_line",
+    "priced_items", "recommendations", "series_facts", "skipped_analyses", "top_cities", "trend_line",
     "trend_summary", "trend_test", "waiter_leaders", "waiter_performance",
     "with_price_tier", "year_over_year",
 ]

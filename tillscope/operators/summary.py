@@ -17,11 +17,13 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillscope.operators.keys import attach, finish, keyed
+from tillscope.operators.keys import attach, finish, keyed, within
 from tillscope.operators.menu import menu_leaders, quadrants_of_items
+from tillscope.operators.optional import missing_columns
 from tillscope.operators.sales import (
     channel_leaders,
     channel_performance,
@@ -113,6 +115,20 @@ def health_breakdown(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return finish(breakdown_from_facts(series_facts(df, keys), keys), by)
 
 
+def health_history(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The health breakdown as it stood at the end of every month, from the third month on.
+
+    Each month row is copied to every later month of its group, and the series
+    up to each month is scored like any other. A group has one row per calendar
+    month, so the copies stay few however many lines there are.
+    """
+    df, keys = keyed(monthly, by)
+    months = df.withColumn("_months", F.collect_set("month").over(within(keys)))
+    so_far = months.select(*df.columns, F.explode(F.filter("_months", lambda m: m >= F.col("month"))).alias("_as_of"))
+    out = health_breakdown(so_far, [*keys, "_as_of"]).withColumnRenamed("_as_of", "month")
+    return finish(out, by)
+
+
 def driver_from_facts(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     st = {m: F.max(F.when(F.col("metric") == m, F.col("status"))) for m in METRICS}
     wide = facts.where(F.col("months") >= MIN_TREND_ROWS).groupBy(*keys).agg(
@@ -134,30 +150,36 @@ def growth_driver(monthly: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 @dataclass(frozen=True)
 class Findings:
-    """The per-group aggregates the recommendations read, each written once."""
+    """The per-group aggregates the recommendations read, each written once; None where the lines lack a column."""
 
     items: DataFrame
-    channels: DataFrame
-    hourly: DataFrame
+    channels: DataFrame | None
+    hourly: DataFrame | None
 
 
 def findings(lines: DataFrame, keys: Sequence[str]) -> Findings:
     """Item, channel and hourly aggregates, written at the same time by three Spark jobs."""
-    builds = [menu_performance(lines, keys), channel_performance(lines, keys), hourly_service(lines, keys)]
+    builds = {"items": menu_performance(lines, keys)}
+    if not missing_columns(lines, "channel_performance"):
+        builds["channels"] = channel_performance(lines, keys)
+    if not missing_columns(lines, "hourly_service"):
+        builds["hourly"] = hourly_service(lines, keys)
     with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-        items, channels, hourly = pool.map(materialize, builds)
-    return Findings(items=items, channels=channels, hourly=hourly)
+        written = dict(zip(builds, pool.map(inheritable_thread_target(lines.sparkSession)(materialize), builds.values())))
+    return Findings(items=written["items"], channels=written.get("channels"), hourly=written.get("hourly"))
 
 
-def recommendations_from(found: Findings, keys: Sequence[str]) -> DataFrame:
-    leaders = menu_leaders(quadrants_of_items(found.items, keys), keys)
-    menu_rows = leaders.select(
+def _menu_actions(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return menu_leaders(quadrants_of_items(items, keys), keys).select(
         *keys,
         F.when(F.col("role") == "top_star", 1).otherwise(2).alias("_order"),
         F.when(F.col("role") == "top_star", "promote_star").otherwise("reprice_workhorse").alias("action"),
         F.col("menu").alias("subject"),
     )
-    ch = channel_leaders(found.channels, keys)
+
+
+def _channel_actions(channels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ch = channel_leaders(channels, keys)
     wide = ch.groupBy(*keys).agg(
         F.max(F.when(F.col("role") == "top_sales", F.col("channel"))).alias("_top_sales"),
         F.max(F.when(F.col("role") == "top_aov", F.col("channel"))).alias("_top_aov"),
@@ -171,15 +193,25 @@ def recommendations_from(found: Findings, keys: Sequence[str]) -> DataFrame:
         ),
         lambda x: x["s"].isNotNull(),
     )
-    channel_rows = wide.select(*keys, F.explode(F.when(same, one).otherwise(two)).alias("_r")).select(
+    return wide.select(*keys, F.explode(F.when(same, one).otherwise(two)).alias("_r")).select(
         *keys, F.col("_r.o").alias("_order"), F.col("_r.a").alias("action"), F.col("_r.s").alias("subject"))
-    busiest = peak_hours(found.hourly, keys).where(F.col("role") == "busiest").select(*keys, "hour")
-    slows = load_correlation(found.hourly, keys).where(
+
+
+def _staff_actions(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
+    busiest = peak_hours(hourly, keys).where(F.col("role") == "busiest").select(*keys, "hour")
+    slows = load_correlation(hourly, keys).where(
         (F.col("p_value") < STAFFING_P) & (F.col("rho") > STAFFING_RHO)).select(*keys)
-    staff_rows = attach(busiest, slows, keys, "left_semi").select(
+    return attach(busiest, slows, keys, "left_semi").select(
         *keys, F.lit(5).alias("_order"), F.lit("add_staff").alias("action"),
         F.col("hour").cast("string").alias("subject"))
-    rows = menu_rows.unionByName(channel_rows).unionByName(staff_rows)
+
+
+def recommendations_from(found: Findings, keys: Sequence[str]) -> DataFrame:
+    rows = _menu_actions(found.items, keys)
+    if found.channels is not None:
+        rows = rows.unionByName(_channel_actions(found.channels, keys))
+    if found.hourly is not None:
+        rows = rows.unionByName(_staff_actions(found.hourly, keys))
     return rows.select(
         *keys,
         F.row_number().over(Window.partitionBy(*keys).orderBy("_order")).cast("int").alias("position"),
@@ -193,6 +225,7 @@ def recommendations(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     In order: promote the top star, reprice the top workhorse, one channel
     action when the top-sales and top-AOV channels coincide (else one for each),
     and add staff at the busiest hour when service slows significantly under load.
+    Lines without channel or kitchen time columns give no such actions.
     """
     df, keys = keyed(lines, by)
     return finish(recommendations_from(findings(df, keys), keys), by)
@@ -226,6 +259,6 @@ def executive_summary(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sales trend sentence, growth driver, component points and the ordered actions."""
     df, keys = keyed(lines, by)
     with ThreadPoolExecutor(max_workers=1) as pool:
-        found = pool.submit(findings, df, keys)
+        found = pool.submit(inheritable_thread_target(df.sparkSession)(findings), df, keys)
         facts = materialize(series_facts(materialize(monthly_sales(df, keys)), keys))
         return finish(summary_from(facts, found.result(), keys), by)

@@ -5,23 +5,31 @@ the Parquet scan. The small aggregates every panel reads (months, series
 facts, items, channels, order hours, waiters, cities) are written first, each
 from one scan that reads only the columns it needs, and every panel is derived
 from them; the few panels that need lines (price tiers, prep times, discounts,
-city items) scan the selection the same way. No copy of the lines is written. Panels are independent, so their tables are written by
-concurrent Spark jobs from a small pool of driver threads; Spark's scheduler
-interleaves their tasks on the cluster.
+city items) scan the selection the same way. No copy of the lines is written.
+Panels are independent, so their tables are written by concurrent Spark jobs
+from a small pool of driver threads; Spark's scheduler interleaves their tasks
+on the cluster. Analyses whose columns the lines lack are left out and listed in
+``skipped_analyses``.
+
+Every refresh writes a folder of its own, so readers of an earlier one are not
+disturbed and all its tables belong together.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillscope import operators as op
 from tillscope.operators.keys import finish, keyed
 from tillscope.operators.menu import quadrants_of_items
+from tillscope.operators.optional import missing_columns
 from tillscope.operators.summary import (
     Findings,
     breakdown_from_facts,
@@ -32,17 +40,31 @@ from tillscope.operators.summary import (
 )
 from tillscope.operators.trends import summary_from_facts
 from tillscope.sources.tables import current_lines
-from tillscope.storage import table_path, write_table
+from tillscope.storage import table_path
 
 #: Result tables written at the same time.
 CONCURRENT_WRITES = 4
 
 
+def _base(lines: DataFrame, keys: list[str]) -> dict[str, Callable[[], DataFrame]]:
+    builds = {
+        "monthly_sales": lambda: op.monthly_sales(lines, keys),
+        "menu_performance": lambda: op.menu_performance(lines, keys),
+        "channel_performance": lambda: op.channel_performance(lines, keys),
+        "hourly_service": lambda: op.hourly_service(lines, keys),
+        "waiter_performance": lambda: op.waiter_performance(lines, keys),
+        "city_performance": lambda: op.city_performance(lines, keys),
+        "date_bounds": lambda: op.date_bounds(lines, keys),
+        "bill_totals": lambda: op.bill_totals(lines, keys),
+    }
+    return {name: build for name, build in builds.items() if not missing_columns(lines, name)}
+
+
 def _panels(selection: DataFrame, base: dict[str, DataFrame], keys: list[str]) -> dict[str, Callable[[], DataFrame]]:
     monthly, facts = base["monthly_sales"], base["series_facts"]
-    found = Findings(items=base["menu_performance"], channels=base["channel_performance"],
-                     hourly=base["hourly_service"])
-    return {
+    found = Findings(items=base["menu_performance"], channels=base.get("channel_performance"),
+                     hourly=base.get("hourly_service"))
+    panels = {
         "trend_test": lambda: facts.select(*keys, "metric", "months", "slope", "intercept", "p_value", "status"),
         "latest_month_kpis": lambda: op.latest_month_kpis(monthly, keys),
         "year_over_year": lambda: facts.select(
@@ -56,21 +78,53 @@ def _panels(selection: DataFrame, base: dict[str, DataFrame], keys: list[str]) -
         "health_components": lambda: components_from_facts(facts, keys),
         "health_score": lambda: breakdown_from_facts(facts, keys).select(*keys, "score", "status"),
         "growth_driver": lambda: driver_from_facts(facts, keys),
-        "channel_leaders": lambda: op.channel_leaders(found.channels, keys),
         "menu_quadrants": lambda: quadrants_of_items(found.items, keys),
         "menu_leaders": lambda: op.menu_leaders(quadrants_of_items(found.items, keys), keys),
         "price_tiers": lambda: op.price_tiers(selection, keys),
         "price_tier_performance": lambda: op.price_tier_performance(selection, keys),
-        "prep_time_kpis": lambda: op.prep_time_kpis(selection, keys),
-        "peak_hours": lambda: op.peak_hours(found.hourly, keys),
-        "load_correlation": lambda: op.load_correlation(found.hourly, keys),
-        "waiter_leaders": lambda: op.waiter_leaders(base["waiter_performance"], keys),
-        "discount_effectiveness": lambda: op.discount_effectiveness(selection, keys),
-        "top_cities": lambda: op.top_cities(base["city_performance"], keys),
-        "city_top_items": lambda: op.city_top_items(selection, keys),
         "recommendations": lambda: recommendations_from(found, keys),
         "executive_summary": lambda: summary_from(facts, found, keys),
     }
+    if found.channels is not None:
+        panels["channel_leaders"] = lambda: op.channel_leaders(found.channels, keys)
+    if found.hourly is not None:
+        panels |= {
+            "prep_time_kpis": lambda: op.prep_time_kpis(selection, keys),
+            "peak_hours": lambda: op.peak_hours(found.hourly, keys),
+            "load_correlation": lambda: op.load_correlation(found.hourly, keys),
+        }
+    if "waiter_performance" in base:
+        panels["waiter_leaders"] = lambda: op.waiter_leaders(base["waiter_performance"], keys)
+    if "bill_totals" in base:
+        panels["discount_effectiveness"] = lambda: op.discount_effectiveness(selection, keys)
+    if "city_performance" in base:
+        panels |= {
+            "top_cities": lambda: op.top_cities(base["city_performance"], keys),
+            "city_top_items": lambda: op.city_top_items(selection, keys),
+        }
+    return panels
+
+
+def store_panels(
+    lines: DataFrame, folder: str, by: Sequence[str] = (), concurrency: int = CONCURRENT_WRITES
+) -> dict[str, DataFrame]:
+    """Compute every analysis of ``lines``, per group of ``by``, and store each as ``<folder>/<name>``."""
+    spark = lines.sparkSession
+    selection, keys = keyed(lines, by)
+
+    def store(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, DataFrame]:
+        # Tables are stored without the scope column; it comes back on reading.
+        name, build = item
+        finish(build(), by).write.parquet(f"{folder}/{name}")
+        return name, keyed(spark.read.parquet(f"{folder}/{name}"), by)[0]
+
+    written: dict[str, DataFrame] = {}
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        written.update(pool.map(inheritable_thread_target(spark)(store), _base(selection, keys).items()))
+        written.update([store(("series_facts", lambda: op.series_facts(written["monthly_sales"], keys)))])
+        written.update(pool.map(inheritable_thread_target(spark)(store), _panels(selection, written, keys).items()))
+    written.update([store(("skipped_analyses", lambda: op.skipped_analyses(lines)))])
+    return {name: finish(df, by) for name, df in written.items()}
 
 
 def refresh(
@@ -81,39 +135,31 @@ def refresh(
     branches: Sequence[str] | None = None,
     concurrency: int = CONCURRENT_WRITES,
 ) -> DataFrame:
-    """Compute and store every analysis for the selection; returns (table, rows, path)."""
-    spark = lines.sparkSession
-    selected = op.filter_branches(op.filter_dates(lines, start, end), branches)
-    selection, keys = keyed(selected, ())
+    """Compute and store every analysis for the selection in a new folder under ``out_dir``.
 
-    def store(name: str, build: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
-        # Tables are stored without the scope column; it comes back on reading.
-        return name, keyed(write_table(finish(build(), ()), f"{out_dir}/{name}"), ())[0]
-
-    written: dict[str, DataFrame] = {}
-    with ThreadPoolExecutor(max_workers=concurrency) as pool:
-        first = {
-            "monthly_sales": lambda: op.monthly_sales(selection, keys),
-            "menu_performance": lambda: op.menu_performance(selection, keys),
-            "channel_performance": lambda: op.channel_performance(selection, keys),
-            "hourly_service": lambda: op.hourly_service(selection, keys),
-            "waiter_performance": lambda: op.waiter_performance(selection, keys),
-            "city_performance": lambda: op.city_performance(selection, keys),
-            "date_bounds": lambda: op.date_bounds(selection, keys),
-            "bill_totals": lambda: op.bill_totals(selection, keys),
-        }
-        written.update(pool.map(lambda item: store(*item), first.items()))
-        written.update([store("series_facts", lambda: op.series_facts(written["monthly_sales"], keys))])
-        written.update(pool.map(lambda item: store(*item), _panels(selection, written, keys).items()))
+    Returns one row per stored table: its name, rows and path.
+    """
+    folder = f"{out_dir}/{uuid.uuid4().hex}"
+    selection = op.filter_branches(op.filter_dates(lines, start, end), branches)
     counts = [
-        finish(df, ()).groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"),
-                                    F.lit(f"{out_dir}/{name}").alias("path"))
-        for name, df in written.items()
+        df.groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"),
+                                    F.lit(f"{folder}/{name}").alias("path"))
+        for name, df in store_panels(selection, folder, concurrency=concurrency).items()
     ]
     manifest = counts[0]
     for c in counts[1:]:
         manifest = manifest.unionByName(c)
-    return spark.createDataFrame(manifest.collect(), manifest.schema)
+    return lines.sparkSession.createDataFrame(manifest.collect(), manifest.schema)
+
+
+def branch_summaries(lines: DataFrame, out_dir: str) -> DataFrame:
+    """The executive summary of every branch from lines that may lack optional columns.
+
+    Analyses that need a missing column are left out of the advice and written
+    to ``<out_dir>/skipped_analyses`` with that column's name.
+    """
+    op.skipped_analyses(lines).write.parquet(f"{out_dir}/skipped_analyses")
+    return op.executive_summary(lines, ["branch"])
 
 
 def dashboard_refresh(

@@ -19,6 +19,7 @@ from tillscope.sources.combined import combine_sources
 from tillscope.sources.tables import current_lines as clean_current_lines
 from tillscope.sources.tables import read_table
 from tillscope.sources.uploads import upload_audit as audit_uploads
+from tillscope.sources.uploads import upload_corrections as compare_resent_files
 from tillscope.storage import table_path, write_table
 
 TYPED_LINES = "pos_lines"
@@ -284,16 +285,6 @@ def top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.top_cities(op.city_performance(_lines(spark, data_dir)))
 
 
-def branch_top_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three best-selling cities of every branch that spans at least two cities."""
-    return op.top_cities(op.city_performance(_lines(spark, data_dir), BRANCH), BRANCH)
-
-
-def branch_city_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every branch spanning two or more cities: the five favourite items of its top cities."""
-    return op.city_top_items(_lines(spark, data_dir), BRANCH)
-
-
 def city_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five items with the highest quantity in each of the three top cities."""
     return op.city_top_items(_lines(spark, data_dir))
@@ -383,6 +374,11 @@ def branch_health_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.health_breakdown(_monthly(spark, data_dir, BRANCH), BRANCH)
 
 
+def branch_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The health score of every branch as it stood at the end of each month, from its third month on."""
+    return op.health_history(_monthly(spark, data_dir, BRANCH), BRANCH)
+
+
 def growth_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """What drives the sales trend: order value, bill volume or eroding order value."""
     return op.growth_driver(_monthly(spark, data_dir))
@@ -453,6 +449,11 @@ def upload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, UPLOADS))
 
 
+def upload_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that a re-sent till file added, removed or changed against the file it replaces."""
+    return compare_resent_files(read_table(spark, data_dir, TYPED_LINES), read_table(spark, data_dir, UPLOADS))
+
+
 # -- both till generations ---------------------------------------------------------
 
 def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:

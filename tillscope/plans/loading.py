@@ -1,149 +1,116 @@
 """Incremental loading of till export files into the clean line table.
 
-Files are applied one by one in arrival order (``uploaded_at``, then
-``upload_id``); file k of the load gets sequence number k. The table has two
-parts under a state folder:
-
-* ``lines/``: the cleaned rows of every file with its ``load_seq``,
-  partitioned by ``load_page``, the sequence number that began the page of
-  files they were written with;
-* ``log/``: one small commit file per applied file (its sequence number and
-  page, its id, the upload it replaces, its arrival time).
-
-Rows are written first, for a page of pending files in one distributed job;
-then the files are committed one at a time, in order, by writing their log
-entries. The table is always read through the log (a row counts when its
-``load_seq`` and ``load_page`` are committed), so rows of a file that is not
-committed yet are never seen, and once a file that replaces another is
-applied, the other's rows stay out, whichever of the two arrived first. After the k-th commit
-the table is exactly the result of applying the first k files.
-
-A stopped load resumes with the first file that has no log entry. Its page is
-written again under a new page number, so rows left from the interrupted page
-stay invisible; no file is applied twice or skipped, and rows are never
-rewritten or deleted.
+Files count in order of arrival: ``uploaded_at``, then ``upload_id``; files that
+the uploads table does not list come first. Each load writes the rows of every
+file that is not in the table yet in one Spark job, however many files there are.
+The state folder holds, partitioned by load:
+
+* ``lines/``: cleaned rows with their file's arrival time;
+* ``files/``: the files whose rows were written;
+* ``uploads/``: the uploads seen, each with the file it replaces;
+* ``loads/``: one row per finished load.
+
+A load counts once its ``loads/`` row exists. What a stopped load left behind is
+never read, and the next load starts again with the first file not in the table,
+so no file is applied twice or skipped. Rows are never rewritten or deleted: a
+replaced file's rows are filtered out on reading, whichever of the two files
+arrived first, and the table as it was after any one file is a filter as well.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.schema import CURRENT_LINE_COLUMNS, LINE_TYPES
+from tillscope.schema import CURRENT_LINE_COLUMNS, LINE_FIELDS, LINE_TYPES
 from tillscope.sources.tables import canonical_line, read_table, replaced_uploads
-from tillscope.storage import filesystem, table_path
+from tillscope.storage import table_path
 
-TYPED_SOURCE = "till_v2"
-#: Version of the state layout below; a new layout starts a new state folder.
-LAYOUT = "v2"
-#: Pending files written per distributed job; also bounds the broadcast id list.
-PAGE = 1000
+LOAD = "load_id"
+#: Version of the state layout; a new layout starts a new state folder.
+LAYOUT = "v3"
+_SCHEMAS = {
+    "lines": ("line_id bigint, upload_id bigint, " + ", ".join(f"{c} {LINE_TYPES[c]}" for c in LINE_FIELDS)
+              + f", uploaded_at timestamp_ntz, {LOAD} string"),
+    "files": f"upload_id bigint, {LOAD} string",
+    "uploads": f"upload_id bigint, replaces_upload_id bigint, uploaded_at timestamp_ntz, {LOAD} string",
+    "loads": f"{LOAD} string",
+}
 
-_LOG_SCHEMA = pa.schema([
-    ("load_seq", pa.int32()), ("load_page", pa.int32()), ("upload_id", pa.int64()),
-    ("replaces_upload_id", pa.int64()), ("uploaded_at", pa.timestamp("us")),
-])
 
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
     try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a table that has not been written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
+        return spark.read.schema(_SCHEMAS[table]).parquet(f"{state_dir}/{table}")
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":  # nothing has been written yet
+            return spark.createDataFrame([], _SCHEMAS[table])
         raise
 
 
-def load_log(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """Committed files: one row per applied upload, or None before the first."""
-    return _read_or_none(spark, f"{state_dir}/log")
-
-
-def loaded_lines(spark: SparkSession, state_dir: str, as_of: int | None = None) -> DataFrame:
-    """The clean line table after the last committed file (or after file ``as_of``)."""
-    log = load_log(spark, state_dir)
-    lines = _read_or_none(spark, f"{state_dir}/lines")
-    if log is None:
-        raise RuntimeError(f"nothing has been loaded into {state_dir}")
-    if lines is None:  # no file applied so far has a dated row
-        columns = ("line_id", "upload_id", *CURRENT_LINE_COLUMNS[2:])
-        return spark.createDataFrame([], ", ".join(f"{c} {LINE_TYPES.get(c, 'bigint')}" for c in columns))
-    if as_of is not None:
-        log = log.where(F.col("load_seq") <= as_of)
-    committed = lines.join(log.select("load_seq", "load_page"), ["load_seq", "load_page"], "left_semi")
-    live = committed.join(replaced_uploads(log), "upload_id", "left_anti").select(lines.columns)
-    return live.drop("load_seq", "load_page")
-
-
-def _pending(uploads: DataFrame, log: DataFrame | None) -> DataFrame:
-    typed = uploads.where(F.col("source_system") == TYPED_SOURCE)
-    if log is not None:
-        typed = typed.join(log.select("upload_id"), "upload_id", "left_anti")
-    return typed.select("upload_id", "replaces_upload_id", "uploaded_at")
-
-
-def write_upload_rows(pos_lines: DataFrame, sequence: DataFrame, page: int, state_dir: str) -> None:
-    """Write the clean rows of the uploads in ``sequence`` (upload_id, load_seq) as page ``page``.
-
-    Nothing is committed yet. ``sequence`` holds at most one page of uploads,
-    so it is broadcast.
-    """
-    rows = canonical_line(
-        pos_lines.where(F.col("sales_date").isNotNull()).join(F.broadcast(sequence), "upload_id"),
-        keep=("load_seq",),
-    ).withColumn("load_page", F.lit(page))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_page").parquet(f"{state_dir}/lines"))
-
-
-def commit_upload(upload: dict, seq: int, page: int, state_dir: str) -> None:
-    """Record one upload as applied at ``seq`` (rows in ``page``): write its log entry, then move it in."""
-    fs, root = filesystem(state_dir)
-    folder = f"{root}/log"
-    fs.create_dir(folder, recursive=True)
-    entry = pa.Table.from_pylist([{
-        "load_seq": seq,
-        "load_page": page,
-        "upload_id": upload["upload_id"],
-        "replaces_upload_id": upload["replaces_upload_id"],
-        "uploaded_at": upload["uploaded_at"],
-    }], schema=_LOG_SCHEMA)
-    staging = f"{folder}/_{uuid.uuid4().hex}.tmp"
-    with fs.open_output_stream(staging) as out:
-        pq.write_table(entry, out)
-    fs.move(staging, f"{folder}/seq-{seq:012d}.parquet")
+def _finished(spark: SparkSession, state_dir: str, table: str) -> DataFrame:
+    """Rows of a state table that belong to finished loads."""
+    return _read(spark, state_dir, table).join(_read(spark, state_dir, "loads"), LOAD, "left_semi")
+
+
+def _arrived_by(uploaded_at: dt.datetime | None, upload_id: int | None = None) -> Column:
+    """Whether a file arrived up to that time; of the files of that very moment, those up to ``upload_id``."""
+    if uploaded_at is None:
+        return F.lit(True)
+    moment = F.lit(uploaded_at.isoformat(" ")).cast("timestamp_ntz")
+    same = (F.col("uploaded_at") == moment) & (F.lit(True) if upload_id is None else F.col("upload_id") <= upload_id)
+    return F.col("uploaded_at").isNull() | (F.col("uploaded_at") < moment) | same
+
+
+def loaded_lines(
+    spark: SparkSession, state_dir: str, uploaded_at: dt.datetime | None = None, upload_id: int | None = None
+) -> DataFrame:
+    """The clean line table after the last load, or as it was once the file of that arrival time and id was applied."""
+    known = _arrived_by(uploaded_at, upload_id)
+    lines = _finished(spark, state_dir, "lines").where(known)
+    uploads = _finished(spark, state_dir, "uploads").where(known)
+    return lines.join(replaced_uploads(uploads), "upload_id", "left_anti").select(*CURRENT_LINE_COLUMNS)
+
+
+def write_load(
+    pos_lines: DataFrame, uploads: DataFrame, state_dir: str, until: dt.datetime | None = None
+) -> str:
+    """Write the rows of all files not in the table yet; they count after :func:`finish_load`. Returns the load's id."""
+    spark, load = pos_lines.sparkSession, uuid.uuid4().hex
+    listed = uploads.select("upload_id", "replaces_upload_id", "uploaded_at").where(_arrived_by(until))
+    late = uploads.where(~_arrived_by(until)).select("upload_id")
+    seen = _finished(spark, state_dir, "uploads").select("upload_id")
+    listed.join(seen, "upload_id", "left_anti").write.parquet(f"{state_dir}/uploads/{LOAD}={load}")
+
+    loaded = _finished(spark, state_dir, "files").select("upload_id")
+    arrival = listed.groupBy("upload_id").agg(F.min("uploaded_at").alias("uploaded_at"))
+    new = (
+        pos_lines.where(F.col("sales_date").isNotNull())
+        .join(loaded.unionByName(late), "upload_id", "left_anti")
+        .join(arrival, "upload_id", "left")
+    )
+    lines = f"{state_dir}/lines/{LOAD}={load}"
+    canonical_line(new, keep=("uploaded_at",)).write.parquet(lines)
+    spark.read.parquet(lines).select("upload_id").distinct().write.parquet(f"{state_dir}/files/{LOAD}={load}")
+    return load
+
+
+def finish_load(spark: SparkSession, state_dir: str, load: str) -> None:
+    """Make the rows of a written load part of the table."""
+    spark.createDataFrame([(load,)], _SCHEMAS["loads"]).coalesce(1).write.mode("append").parquet(f"{state_dir}/loads")
 
 
 def load_uploads(
-    spark: SparkSession,
-    pos_lines: DataFrame,
-    uploads: DataFrame,
-    state_dir: str,
-    max_uploads: int | None = None,
-    page: int = PAGE,
+    spark: SparkSession, pos_lines: DataFrame, uploads: DataFrame, state_dir: str, until: dt.datetime | None = None
 ) -> int:
-    """Apply pending uploads in arrival order; returns how many were committed."""
-    applied = 0
-    while max_uploads is None or applied < max_uploads:
-        log = load_log(spark, state_dir)
-        last = 0 if log is None else (log.agg(F.max("load_seq")).first()[0] or 0)
-        size = page if max_uploads is None else min(page, max_uploads - applied)
-        batch = _pending(uploads, log).orderBy("uploaded_at", "upload_id").limit(size).collect()
-        if not batch:
-            break
-        page_id = last + 1
-        sequence = spark.createDataFrame(
-            [(r.upload_id, last + i + 1) for i, r in enumerate(batch)], "upload_id bigint, load_seq int")
-        write_upload_rows(pos_lines, sequence, page_id, state_dir)
-        for i, row in enumerate(batch):
-            commit_upload(row.asDict(), last + i + 1, page_id, state_dir)
-            applied += 1
-    return applied
+    """Apply every file not in the table yet, or those that arrived up to ``until``; returns how many had rows."""
+    load = write_load(pos_lines, uploads, state_dir, until)
+    finish_load(spark, state_dir, load)
+    return spark.read.parquet(f"{state_dir}/files/{LOAD}={load}").count()
 
 
 def incremental_load_uploads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -308,31 +308,6 @@ SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY sales DESC, city) AS INTEGER) AS city_rank, city, sales, bills, aov
   FROM city_performance) WHERE city_rank <= 3"""
 
-BRANCH_TOP_CITIES = WITH_LINES + """
-, cities AS (
-  SELECT branch, city, sum(nett_sales) AS sales, count(DISTINCT bill_number) AS bills
-  FROM current_lines GROUP BY branch, city
-), enough AS (
-  SELECT branch FROM cities GROUP BY branch HAVING count(*) >= 2
-), ranked AS (
-  SELECT c.branch, CAST(row_number() OVER (PARTITION BY c.branch ORDER BY sales DESC, city) AS INTEGER) AS city_rank,
-         c.city, c.sales, c.bills, c.sales / c.bills AS aov
-  FROM cities c JOIN enough e ON c.branch = e.branch WHERE c.bills > 0
-)
-SELECT * FROM ranked WHERE city_rank <= 3"""
-
-BRANCH_CITY_TOP_ITEMS = BRANCH_TOP_CITIES.replace("SELECT * FROM ranked WHERE city_rank <= 3", """
-, top AS (SELECT branch, city, city_rank FROM ranked WHERE city_rank <= 3),
-items AS (
-  SELECT l.branch, l.city, t.city_rank, l.menu, sum(l.qty) AS quantity
-  FROM current_lines l JOIN top t ON l.branch = t.branch AND l.city = t.city
-  GROUP BY l.branch, l.city, t.city_rank, l.menu
-)
-SELECT branch, city, city_rank, item_rank, menu, quantity FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY branch, city ORDER BY quantity DESC, menu) AS INTEGER)
-         AS item_rank
-  FROM items) WHERE item_rank <= 5""")
-
 CITY_TOP_ITEMS = WITH_LINES + _CITIES.format(source="current_lines") + """
 , top AS (
   SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY sales DESC, city) AS INTEGER) AS city_rank, city
@@ -483,6 +458,16 @@ SELECT branch, score, """ + _BAND + """ AS status, sales_points, bills_points, a
 
 BRANCH_HEALTH_SCORES = _series("branch, ") + _BRANCH_HEALTH
 
+# Each line counts in every month of its branch from its own month on.
+BRANCH_HEALTH_HISTORY = WITH_LINES + """, lines_so_far AS (
+  SELECT l.*, m.as_of
+  FROM current_lines l JOIN (
+    SELECT DISTINCT branch, CAST(date_trunc('month', sales_date) AS DATE) AS as_of FROM current_lines
+  ) m ON l.branch = m.branch AND date_trunc('month', l.sales_date) <= m.as_of
+)""" + _SERIES.format(keys="branch, as_of, ").replace("current_lines", "lines_so_far") + _BRANCH_HEALTH.replace(
+    "GROUP BY branch", "GROUP BY branch, as_of").replace("SELECT branch, CAST", "SELECT branch, as_of, CAST").replace(
+    "SELECT branch, score", "SELECT branch, as_of AS month, score")
+
 _DRIVER = """
 , st AS (
   SELECT {keys}max(status) FILTER (WHERE metric = 'sales') AS sales_status,
@@ -581,6 +566,22 @@ SELECT u.upload_id, u.source_system, u.uploaded_at, coalesce(d.rows, 0) AS rows,
        r.replaced_by IS NULL AS current
 FROM uploads u LEFT JOIN delivered d ON u.upload_id = d.upload_id LEFT JOIN replaced r ON u.upload_id = r.upload_id"""
 
+_FILE_LINES = """SELECT DISTINCT u.upload_id, u.replaces_upload_id, {columns}
+  FROM uploads u JOIN pos_lines p ON p.upload_id = u.{file} WHERE u.replaces_upload_id IS NOT NULL"""
+_LINE_COLUMNS = "p.* EXCLUDE (upload_id, exported_at)"
+
+# Lines as rows: what only one file has, or both with other values.
+UPLOAD_CORRECTIONS = f"""
+WITH new_file AS ({_FILE_LINES.format(columns=_LINE_COLUMNS, file="upload_id")}),
+old_file AS ({_FILE_LINES.format(columns=_LINE_COLUMNS, file="replaces_upload_id")}),
+n AS (SELECT * FROM new_file EXCEPT SELECT * FROM old_file),
+o AS (SELECT * FROM old_file EXCEPT SELECT * FROM new_file)
+SELECT upload_id, replaces_upload_id, line_id,
+       CASE WHEN o.found IS NULL THEN 'added' WHEN n.found IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.qty AS old_qty, n.qty AS new_qty, o.nett_sales AS old_nett_sales, n.nett_sales AS new_nett_sales
+FROM (SELECT *, TRUE AS found FROM n) n FULL JOIN (SELECT *, TRUE AS found FROM o) o
+  USING (upload_id, replaces_upload_id, line_id)"""
+
 ALL_LINES = CURRENT_LINES + ", " + EXPORT_LINES + """,
 all_lines AS (
   SELECT 'till_v2' AS source, line_id AS id, upload_id, sales_date, branch, bill_number, nett_sales, menu, qty,
@@ -639,8 +640,6 @@ BY_JOB = {
     "waiter_leaders": WAITER_LEADERS,
     "branch_waiter_leaders": BRANCH_WAITER_LEADERS,
     "branch_peak_hours": BRANCH_PEAK_HOURS,
-    "branch_top_cities": BRANCH_TOP_CITIES,
-    "branch_city_top_items": BRANCH_CITY_TOP_ITEMS,
     "discount_effectiveness": DISCOUNT_EFFECTIVENESS,
     "branch_discount_effectiveness": BRANCH_DISCOUNT_EFFECTIVENESS,
     "city_performance": CITY_PERFORMANCE,
@@ -667,6 +666,8 @@ BY_JOB = {
     "fill_dimensions": FILL_DIMENSIONS,
     "ingest_raw_export": INGEST_RAW_EXPORT,
     "upload_audit": UPLOAD_AUDIT,
+    "upload_corrections": UPLOAD_CORRECTIONS,
+    "branch_health_history": BRANCH_HEALTH_HISTORY,
     "all_sources_lines": ALL_SOURCES_LINES,
     "all_sources_monthly_sales": ALL_SOURCES_MONTHLY_SALES,
     "all_sources_city_performance": ALL_SOURCES_CITY_PERFORMANCE,

@@ -276,3 +276,13 @@ def read_feather(
     if columns is not None:
         reader = reader.option("columns", json.dumps(columns))
     return reader.load(path)
+
+
+def merge_exports(spark: SparkSession, path: str, out_path: str, columns: list[str]) -> DataFrame:
+    """Store ``columns`` of all Feather files under ``path`` as one table at ``out_path``, a new folder.
+
+    Columns are matched by name, whatever their order and number type in each
+    file. A column that no file has, or whose types do not agree, is an error.
+    """
+    read_feather(spark, path, columns=columns).write.parquet(out_path)
+    return spark.read.parquet(out_path)

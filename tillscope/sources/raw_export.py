@@ -13,7 +13,7 @@ quarantine unchanged.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +51,8 @@ def resolve_roles(headers: list[str], overrides: Mapping[str, str | None] | None
     for role in ROLES:
         if role.column in overrides:
             mapping[role.column] = overrides[role.column]
+            if mapping[role.column] not in (None, *headers):
+                raise RoleMappingError(f"role '{role.column}' is mapped to '{mapping[role.column]}', which is no column")
             continue
         words = {normalise_header(role.header), normalise_header(role.alias)}
         exact = next((h for h, n in normalised if n in words), None)
@@ -87,9 +89,9 @@ def _source(raw: DataFrame, mapping: Mapping[str, str | None], role: str) -> tup
     return F.col(f"`{header}`"), raw.schema[header].dataType
 
 
-def _timestamp(raw: DataFrame, mapping: Mapping[str, str | None], role: str) -> Column:
+def _timestamp(raw: DataFrame, mapping: Mapping[str, str | None], role: str, formats: Sequence[str] = ()) -> Column:
     src = _source(raw, mapping, role)
-    return F.lit(None).cast("timestamp_ntz") if src is None else to_timestamp_value(*src)
+    return F.lit(None).cast("timestamp_ntz") if src is None else to_timestamp_value(*src, formats)
 
 
 def _number(raw: DataFrame, mapping: Mapping[str, str | None], role: str) -> Column:
@@ -107,8 +109,8 @@ def _ids(raw: DataFrame) -> list[Column]:
     return [F.col(c) for c in EXPORT_ID_COLUMNS if c in raw.columns]
 
 
-def sales_date_of(raw: DataFrame, mapping: Mapping[str, str | None]) -> Column:
-    return _timestamp(raw, mapping, "sales_date")
+def sales_date_of(raw: DataFrame, mapping: Mapping[str, str | None], formats: Sequence[str] = ()) -> Column:
+    return _timestamp(raw, mapping, "sales_date", formats)
 
 
 def coerce_timestamps(raw: DataFrame, mapping: Mapping[str, str | None]) -> DataFrame:
@@ -141,9 +143,9 @@ def fill_dimensions(raw: DataFrame, mapping: Mapping[str, str | None]) -> DataFr
     )
 
 
-def parse_export(raw: DataFrame, mapping: Mapping[str, str | None]) -> DataFrame:
+def parse_export(raw: DataFrame, mapping: Mapping[str, str | None], formats: Sequence[str] = ()) -> DataFrame:
     """Every export row in canonical form (the sales date may be null)."""
-    sales_date = _timestamp(raw, mapping, "sales_date")
+    sales_date = _timestamp(raw, mapping, "sales_date", formats)
     exprs: list[Column] = []
     for name in LINE_FIELDS:
         kind = ROLE_BY_COLUMN[name].kind
@@ -153,7 +155,7 @@ def parse_export(raw: DataFrame, mapping: Mapping[str, str | None]) -> DataFrame
             src = _source(raw, mapping, name)
             value = F.lit(None).cast("timestamp_ntz") if src is None else to_order_time_value(*src, sales_date)
         elif kind == "timestamp":
-            value = _timestamp(raw, mapping, name)
+            value = _timestamp(raw, mapping, name, formats)
         elif kind == "number":
             value = _number(raw, mapping, name)
         else:
@@ -162,13 +164,17 @@ def parse_export(raw: DataFrame, mapping: Mapping[str, str | None]) -> DataFrame
     return raw.select(*_ids(raw), *exprs)
 
 
-def clean_export(raw: DataFrame, mapping: Mapping[str, str | None] | None = None) -> DataFrame:
-    """Canonical lines of the export rows whose sales date parses."""
+def clean_export(
+    raw: DataFrame, mapping: Mapping[str, str | None] | None = None, formats: Sequence[str] = ()
+) -> DataFrame:
+    """Canonical lines of the export rows whose sales date parses; ``formats`` adds date patterns."""
     mapping = mapping or resolve_roles(raw.columns)
-    return parse_export(raw, mapping).where(F.col("sales_date").isNotNull())
+    return parse_export(raw, mapping, formats).where(F.col("sales_date").isNotNull())
 
 
-def quarantined_rows(raw: DataFrame, mapping: Mapping[str, str | None] | None = None) -> DataFrame:
+def quarantined_rows(
+    raw: DataFrame, mapping: Mapping[str, str | None] | None = None, formats: Sequence[str] = ()
+) -> DataFrame:
     """Export rows, unchanged, whose sales date does not parse."""
     mapping = mapping or resolve_roles(raw.columns)
-    return raw.where(sales_date_of(raw, mapping).isNull())
+    return raw.where(sales_date_of(raw, mapping, formats).isNull())

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.schema import LINE_FIELDS
 from tillscope.sources.raw_export import resolve_roles, sales_date_of
 
 
@@ -60,3 +61,29 @@ def upload_audit(
             F.col("replaced_by").isNull().alias("current"),
         )
     )
+
+
+def upload_corrections(pos_lines: DataFrame, uploads: DataFrame) -> DataFrame:
+    """What each re-sent file changed: its lines added, removed or changed against the file it replaces.
+
+    Lines are matched by ``line_id``, and copies of a line within a file count
+    once. Only rows of files that replace or are replaced take part, each once
+    per comparison, so both files meet in one shuffle on upload and line.
+    """
+    pair = uploads.where(F.col("replaces_upload_id").isNotNull()).select("upload_id", "replaces_upload_id").distinct()
+    sides = pair.select("*", F.explode(F.array(
+        F.struct(F.col("upload_id").alias("file"), F.lit(True).alias("new")),
+        F.struct(F.col("replaces_upload_id").alias("file"), F.lit(False).alias("new")),
+    )).alias("_side")).select("upload_id", "replaces_upload_id", "_side.*")
+    content = F.struct(*LINE_FIELDS)
+    both = (
+        pos_lines.withColumnRenamed("upload_id", "file").join(sides, "file")
+        .groupBy("upload_id", "replaces_upload_id", "line_id")
+        .agg(F.max(F.when(F.col("new"), content)).alias("_new"), F.max(F.when(~F.col("new"), content)).alias("_old"))
+    )
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("_new").eqNullSafe(F.col("_old"))).select(
+        "upload_id", "replaces_upload_id", "line_id", change.alias("change"),
+        F.col("_old.qty").alias("old_qty"), F.col("_new.qty").alias("new_qty"),
+        F.col("_old.nett_sales").alias("old_nett_sales"), F.col("_new.nett_sales").alias("new_nett_sales"),
+    )
