@@ -37,12 +37,13 @@ def test_monthly_stream_survives_restart_and_replacement(spark):
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     schema = pos_lines(spark).schema
     land(spark, landing, [1, 2])
-    first = till_files.keep_current(spark, till_files.BRANCH_MONTHLY_SALES, landing, uploads(spark), state,
+    received = lambda: uploads(spark).where("upload_id <= 2")  # the replacing file has not been received yet
+    first = till_files.keep_current(spark, till_files.BRANCH_MONTHLY_SALES, landing, received, state,
                                     schema=schema, files_per_trigger=1)
     assert {(r.branch, str(r.month)): r.sales for r in first.collect()} == {
         ("A", "2024-01-01"): 150.0, ("B", "2024-02-01"): 140.0}
     land(spark, landing, [3, 4])
-    final = till_files.keep_current(spark, till_files.BRANCH_MONTHLY_SALES, landing, uploads(spark), state,
+    final = till_files.keep_current(spark, till_files.BRANCH_MONTHLY_SALES, landing, lambda: uploads(spark), state,
                                     schema=schema, files_per_trigger=1)
     want = op.monthly_sales(clean_lines(pos_lines(spark), uploads(spark)), ["branch"])
     assert diff_rows(rows(final), rows(want.select(*final.columns))) == []
@@ -53,7 +54,7 @@ def test_hourly_stream_equals_batch(spark):
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     land(spark, landing, [1, 2, 3, 4])
-    got = till_files.keep_current(spark, till_files.HOURLY_SERVICE, landing, uploads(spark), state,
+    got = till_files.keep_current(spark, till_files.HOURLY_SERVICE, landing, lambda: uploads(spark), state,
                                   schema=pos_lines(spark).schema, files_per_trigger=2)
     want = op.hourly_service(clean_lines(pos_lines(spark), uploads(spark)))
     assert got.columns == want.columns
@@ -66,8 +67,19 @@ def test_replayed_batches_count_once(spark):
     lines, ups = pos_lines(spark), uploads(spark)
     batches = [lines.where(f"upload_id in {ids}") for ids in ("(1, 2)", "(3)", "(4)")]
     for batch_id, batch in enumerate(batches):
-        till_files._apply_batch(spec, ups, state, 4, batch, batch_id)
-        till_files._apply_batch(spec, ups, state, 4, batch, batch_id)  # replay after a failure
+        till_files._apply_batch(spec, lambda: ups, state, 4, batch, batch_id)
+        till_files._apply_batch(spec, lambda: ups, state, 4, batch, batch_id)  # replay after a failure
     got = till_files.current_result(spark, spec, state)
     want = op.monthly_sales(clean_lines(lines, ups), ["branch"])
     assert diff_rows(rows(got), rows(want.select(*got.columns))) == []
+
+
+def test_replacement_registered_later_withdraws_the_file(spark):
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spec, lines = till_files.BRANCH_MONTHLY_SALES, pos_lines(spark)
+    registered = [uploads(spark).where("upload_id < 3"), uploads(spark)]
+    for batch_id, ids in enumerate(("(1, 2)", "(4)")):  # the replacing file itself has not landed yet
+        till_files._apply_batch(spec, lambda: registered[batch_id], state, 4, lines.where(f"upload_id in {ids}"), batch_id)
+    got = till_files.current_result(spark, spec, state)
+    assert {(r.branch, str(r.month)) for r in got.collect()} == {
+        ("A", "2023-11-01"), ("B", "2024-02-01"), ("C", "2024-03-01")}

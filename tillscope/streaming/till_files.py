@@ -12,14 +12,15 @@ number.
 1. The batch's clean rows are reduced to a bill-grain ledger (group keys, bill
    number, upload, measures) and appended under ``ledger/``, partitioned by
    cell.
-2. Its uploads are appended under ``applied/`` with the upload each replaces
-   and the cells each upload touched.
-3. Every cell the batch touches, plus every cell of an upload it withdraws, is
-   recomputed from that cell's ledger rows without withdrawn uploads, and
-   overwritten in place under ``result/`` (dynamic partition overwrite).
-
-The work per batch grows with the batch and the cells it touches, not with the
-history. Spark's file commit protocol writes a batch's files whole or not at
+2. Its uploads are appended under ``applied/`` with the cells each touched.
+3. The uploads table is read afresh. Every cell the batch touches, plus every
+   cell of an upload whose replacement was registered since the last batch, is
+   recomputed from that cell's ledger rows without replaced uploads, and
+   overwritten in place under ``result/`` (dynamic partition overwrite). The
+   replaced uploads are then noted under ``withdrawn/``.
+
+A batch reads the whole ledger of the cells it touches, so choose enough buckets
+for cells to stay small. Spark's file commit protocol writes a batch's files whole or not at
 all, and the checkpoint resumes after the last committed batch; if a batch is
 replayed after its files were committed, its ledger and log rows appear twice
 with the same batch id and are de-duplicated on reading, so nothing is counted
@@ -38,7 +39,7 @@ from pyspark.sql.types import StructType
 
 from tillscope.functions.columns import month_start
 from tillscope.operators.service import prep_lines
-from tillscope.sources.tables import canonical_line
+from tillscope.sources.tables import canonical_line, replaced_uploads
 
 MARKER = "_empty"
 BUCKET = "_bucket"
@@ -90,7 +91,7 @@ def _applied(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
     return log.dropDuplicates([BATCH, "upload_id"])
 
 
-def _apply_batch(spec: LedgerSpec, uploads: DataFrame, state_dir: str, buckets: int,
+def _apply_batch(spec: LedgerSpec, uploads: Callable[[], DataFrame], state_dir: str, buckets: int,
                  batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
     cell = [spec.part_key, BUCKET]
@@ -106,20 +107,15 @@ def _apply_batch(spec: LedgerSpec, uploads: DataFrame, state_dir: str, buckets:
     entries.repartition(*cell).write.mode("append").partitionBy(*cell).parquet(f"{state_dir}/ledger")
     cells_of = entries.select("upload_id", F.struct(*cell).alias("_cell")).distinct().groupBy(
         "upload_id").agg(F.collect_list("_cell").alias("cells"))
-    arrived = (
-        batch.select("upload_id").distinct()
-        .join(uploads.select("upload_id", "replaces_upload_id"), "upload_id", "left")
-        .join(cells_of, "upload_id", "left")
-        .withColumn(BATCH, F.lit(batch_id))
-    )
+    arrived = batch.select("upload_id").distinct().join(cells_of, "upload_id", "left").withColumn(BATCH, F.lit(batch_id))
     arrived.write.mode("append").parquet(f"{state_dir}/applied")
     own_cells = entries.select(*cell).distinct()
 
     applied = _applied(spark, state_dir, batch_id)
-    withdrawn = applied.where(F.col("replaces_upload_id").isNotNull()).select(
-        F.col("replaces_upload_id").alias("upload_id")).distinct()
-    replaced_now = applied.where((F.col(BATCH) == batch_id) & F.col("replaces_upload_id").isNotNull()).select(
-        F.col("replaces_upload_id").alias("upload_id"))
+    withdrawn = replaced_uploads(uploads()).distinct()
+    noted = _read(spark, f"{state_dir}/withdrawn")
+    replaced_now = withdrawn if noted is None else withdrawn.join(
+        noted.where(F.col(BATCH) < batch_id), "upload_id", "left_anti")
     their_cells = (
         applied.join(replaced_now, "upload_id", "left_semi")
         .select(F.explode("cells").alias("_c"))
@@ -127,12 +123,18 @@ def _apply_batch(spec: LedgerSpec, uploads: DataFrame, state_dir: str, buckets:
     )
     touched = [tuple(r) for r in own_cells.unionByName(their_cells).distinct().collect()]
     entries.unpersist()
-    if not touched:
-        return
+    if touched:
+        _recompute(spec, touched, own_cells.schema, withdrawn, state_dir, batch_id)
+    replaced_now.withColumn(BATCH, F.lit(batch_id)).write.mode("append").parquet(f"{state_dir}/withdrawn")
+
 
+def _recompute(spec: LedgerSpec, touched: list[tuple], schema: StructType, withdrawn: DataFrame,
+               state_dir: str, batch_id: int) -> None:
+    """Overwrite the result of the ``touched`` cells from their ledger rows."""
+    spark, cell = withdrawn.sparkSession, [spec.part_key, BUCKET]
     parts = sorted({t[0] for t in touched})
     bucket_ids = sorted({t[1] for t in touched})
-    touched_df = spark.createDataFrame(touched, own_cells.schema)
+    touched_df = spark.createDataFrame(touched, schema)
     ledger = (
         spark.read.parquet(f"{state_dir}/ledger")
         .where(F.col(spec.part_key).isin(parts) & F.col(BUCKET).isin(bucket_ids) & (F.col(BATCH) <= batch_id))
@@ -155,19 +157,23 @@ def start_stream(
     spark: SparkSession,
     spec: LedgerSpec,
     landing_dir: str,
-    uploads: DataFrame,
+    uploads: Callable[[], DataFrame],
     state_dir: str,
     schema: StructType | None = None,
     files_per_trigger: int = FILES_PER_TRIGGER,
     available_now: bool = True,
     buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Start keeping ``spec``'s result current from the till files in ``landing_dir``."""
+    """Start keeping ``spec``'s result current from the till files in ``landing_dir``.
+
+    ``uploads`` reads the uploads table; it is called in every batch, so
+    replacements registered while the stream runs take effect with the next file.
+    """
     schema = schema or spark.read.parquet(landing_dir).schema
     stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", "36500d")  # a century: files are never too old to count
         .parquet(landing_dir)
     )
     writer = (
@@ -230,7 +236,7 @@ def keep_current(
     spark: SparkSession,
     spec: LedgerSpec,
     landing_dir: str,
-    uploads: DataFrame,
+    uploads: Callable[[], DataFrame],
     state_dir: str,
     schema: StructType | None = None,
     files_per_trigger: int = FILES_PER_TRIGGER,
