@@ -10,6 +10,8 @@ on a cluster a missing setting is an error.
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +42,26 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), ROOT_NAME, *parts])
 
 
-def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the written table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return it.
+
+    Earlier versions stay as they are, so a failed write leaves the last one
+    current and nobody's reading is disturbed. Remove old versions when no job
+    uses them any more.
+    """
+    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def newest_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest completely written version of the table at ``path``."""
+    fs, root = filesystem(path)
+    versions = sorted(f.base_name for f in fs.get_file_info(pafs.FileSelector(root)))
+    done = [v for v in versions if fs.get_file_info(f"{root}/{v}/_SUCCESS").type == pafs.FileType.File]
+    if not done:
+        raise FileNotFoundError(f"no complete version of {path}")
+    return spark.read.parquet(f"{path}/{done[-1]}")
 
 
 def materialize(df: DataFrame) -> DataFrame:
