@@ -15,6 +15,9 @@ STANDALONE = {
     "trend_test": lambda lines: op.trend_test(op.monthly_sales(lines)),
     "health_score": lambda lines: op.health_score(op.monthly_sales(lines)),
     "menu_quadrants": lambda lines: op.menu_quadrants(lines),
+    "menu_prices": lambda lines: op.menu_prices(lines),
+    "dimension_values": lambda lines: op.dimension_values(lines, "branch"),
+    "hourly_service_all_day": lambda lines: op.hourly_service(lines, hours=None),
     "price_tiers": lambda lines: op.price_tiers(lines),
     "load_correlation": lambda lines: op.load_correlation(op.hourly_service(lines)),
     "waiter_leaders": lambda lines: op.waiter_leaders(op.waiter_performance(lines)),

@@ -80,6 +80,8 @@ def _panels(selection: DataFrame, base: dict[str, DataFrame], keys: list[str]) -
         "growth_driver": lambda: driver_from_facts(facts, keys),
         "menu_quadrants": lambda: quadrants_of_items(found.items, keys),
         "menu_leaders": lambda: op.menu_leaders(quadrants_of_items(found.items, keys), keys),
+        "menu_prices": lambda: op.menu_prices(selection, keys),
+        "dimension_values": lambda: op.dimension_values(selection, "branch"),
         "price_tiers": lambda: op.price_tiers(selection, keys),
         "price_tier_performance": lambda: op.price_tier_performance(selection, keys),
         "recommendations": lambda: recommendations_from(found, keys),
@@ -89,6 +91,7 @@ def _panels(selection: DataFrame, base: dict[str, DataFrame], keys: list[str]) -
         panels["channel_leaders"] = lambda: op.channel_leaders(found.channels, keys)
     if found.hourly is not None:
         panels |= {
+            "hourly_service_all_day": lambda: op.hourly_service(selection, keys, hours=None),
             "prep_time_kpis": lambda: op.prep_time_kpis(selection, keys),
             "peak_hours": lambda: op.peak_hours(found.hourly, keys),
             "load_correlation": lambda: op.load_correlation(found.hourly, keys),
