@@ -72,4 +72,4 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in all documents; values are given as digests only."""
     found = materialize(secrets.findings(read_table(spark, data_dir, "documents"), "source"))
     judged = secrets.judge(found, secrets.settled(found))
-    return judged.select("doc_id", "position", F.sha2("value", 256).alias("value_sha256"), "score", (F.col("score") >= 0.5).alias("secret"))
+    return judged.select("doc_id", "position", "offset", F.sha2("value", 256).alias("value_sha256"), "score", (F.col("score") >= 0.5).alias("secret"))

@@ -1,6 +1,7 @@
 """Credentials in texts: a broad search, then a random forest that removes false positives.
 
-Any long word with digits could be a credential. The forest judges each by its length,
+Any long run of letters and digits could be a credential, and so could whatever is
+assigned to a name such as "password". The forest judges each by its length,
 its changes between letters, capitals and digits, how much of it is ordinary words, the
 path it was found under and the words beside it. Only DataFrame functions and Spark's
 own trees are used.
@@ -16,27 +17,46 @@ from pyspark.sql import functions as F
 
 from tillscope.storage import materialize
 
-VALUE = r"([A-Za-z0-9+/_-]{12,}={0,2})[^A-Za-z0-9]*$"
-HINT = r"(?i)pass|pwd|secret|token|api|auth|cred|key"
+RUN = "[A-Za-z0-9+/_-]"
+LONG = RUN + "{12,}"
+NAMES = "(?i)pass|pwd|secret|token|api|auth|cred|key"
+NAMED = f"(?:{NAMES})[^=:,;&?@]{{0,60}}[=:]+[^A-Za-z0-9=:,;&]*"  # a telling name and its "=" or ":"
+# What lies before a value, and the value: a long run, or any run that starts the word or follows "=" or ":".
+PIECE = rf"(?s)\G(.*?)((?:{LONG}|(?<=(?:^|[=:])[^A-Za-z0-9]{{0,3}}){RUN}+)(?:={{1,2}}(?![\"']?[A-Za-z0-9=]))?)"
 TRIAL = r"(?i)test|example|sample|mock|fixture|docs?/"
 FEATURES = ("length", "changes", "digits", "capitals", "variety", "coverage", "hint", "assigned", "trial")
 BROADCAST_WORDS, COMMON = 200_000, 5
 
 
-def findings(docs: DataFrame, path: str) -> DataFrame:
-    """All words that could be credentials, with ``doc_id``, ``position`` (word number from 0), ``value`` and ``FEATURES``.
-
-    ``path`` names the column that says where a document comes from. Null texts have no findings.
-    """
+def _values(texts: DataFrame) -> DataFrame:
+    """Every value of ``words`` that is long and has digits, or follows a telling name, with its place and the text ``nearby`` before it."""
     word = lambda i: F.coalesce(F.get("words", i), F.lit(""))
-    able = lambda i: word(i).rlike("[0-9]") & word(i).rlike(VALUE)
-    texts = docs.where(F.col("text").rlike("[0-9]")).select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.split("text", r"\s+").alias("words"))
+    before = lambda i: F.concat_ws(" ", word(i - 2), word(i - 1), F.lit(""))
+    able = lambda i: word(i).rlike("[0-9]") & word(i).rlike(LONG) | F.concat(before(i), word(i)).rlike("[=:]") & F.concat(before(i), word(i)).rlike(NAMED)
     at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), able)
-    around = F.transform(at, lambda i: F.struct(i.alias("position"), word(i).alias("word"), F.concat_ws(" ", word(i - 2), word(i - 1)).alias("before")))
+    around = F.transform(at, lambda i: F.struct(i.alias("position"), word(i).alias("word"), before(i).alias("before")))
     found = texts.select("doc_id", "path", F.explode(around).alias("f")).select("doc_id", "path", "f.*")
-    found = materialize(found.withColumn("value", F.regexp_extract("word", VALUE, 1)))
+    part = lambda group: F.regexp_extract_all("word", F.lit(PIECE), F.lit(group))
+    found = found.select("doc_id", "path", "position", "before", part(0).alias("pieces"), part(1).alias("gaps"), part(2).alias("values"))
+    ends = F.aggregate("pieces", F.array(F.lit(0)), lambda done, p: F.array_append(done, F.element_at(done, -1) + F.length(p)))
+    pieces = F.transform("values", lambda v, k: F.struct(
+        v.alias("value"), (F.get("ends", k) + F.length(F.get("gaps", k))).alias("offset"),
+        F.concat(F.when(k == 0, F.col("before")).otherwise(F.get("pieces", k - 1)), F.get("gaps", k)).alias("nearby")))
+    found = found.withColumn("ends", ends).select("doc_id", "path", "position", F.explode(pieces).alias("v")).select("doc_id", "path", "position", "v.*")
+    found = found.withColumn("named", F.col("nearby").rlike(NAMED + "$"))
+    return found.where(F.col("named") | F.col("value").rlike("[0-9]") & F.col("value").rlike(LONG))
+
+
+def findings(docs: DataFrame, path: str) -> DataFrame:
+    """All values that could be credentials, with ``doc_id``, ``position`` (word number from 0), ``offset`` in the word, ``value``, ``named`` and ``FEATURES``.
+
+    ``path`` names the column that says where a document comes from. ``named`` values directly
+    follow a name such as "password" and "=" or ":". Null texts have no findings.
+    """
+    texts = docs.where(F.col("text").rlike("[0-9=:]")).select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.split("text", r"\s+").alias("words"))
+    found = materialize(_values(texts))
 
-    runs = F.regexp_extract_all(F.lower("value"), F.lit("([a-z]{4,})"))
+    runs = F.regexp_extract_all(F.lower("value"), F.lit("([a-z]{4,}|^[a-z]+$)"))
     needed = found.select(F.explode(runs).alias("run")).distinct()
     if needed.count() <= BROADCAST_WORDS:
         needed = F.broadcast(needed)
@@ -46,22 +66,22 @@ def findings(docs: DataFrame, path: str) -> DataFrame:
 
     size = F.length("value")
     share = lambda kind: F.length(F.regexp_replace("value", f"[^{kind}]", "")) / size
-    nearby = F.concat_ws(" ", "before", F.expr("left(word, length(word) - length(value))"))
+    nearby = F.col("nearby")
     return found.join(covered, "value", "left").select(
-        "doc_id", "position", "value", size.cast("double").alias("length"),
+        "doc_id", "position", "offset", "value", "named", size.cast("double").alias("length"),
         (F.regexp_count("value", F.lit("(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]")) / size).alias("changes"),
         share("0-9").alias("digits"), share("A-Z").alias("capitals"),
         (F.size(F.array_distinct(F.split("value", ""))) / size).alias("variety"),
         F.coalesce(F.col("covered") / size, F.lit(0.0)).alias("coverage"),
-        nearby.rlike(HINT).cast("double").alias("hint"), nearby.rlike("[=:]").cast("double").alias("assigned"),
+        nearby.rlike(NAMES).cast("double").alias("hint"), nearby.rlike("[=:]").cast("double").alias("assigned"),
         F.col("path").rlike(TRIAL).cast("double").alias("trial"))
 
 
 def settled(found: DataFrame) -> DataFrame:
-    """The findings whose form alone decides them, with ``label``: 1 for known key formats and assigned hexadecimal keys, 0 for plain numbers and words."""
+    """The findings whose form alone decides them, with ``label``: 1 for known key formats and assigned hexadecimal keys, 0 for plain numbers and words that no telling name precedes."""
     value = F.col("value")
     secret = value.rlike("^AKIA[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-") | (F.col("hint") * F.col("assigned") > 0) & value.rlike("^[0-9a-f]{16,}$")
-    harmless = value.rlike("^[0-9_/+-]+$") | (F.col("coverage") > 0.6)
+    harmless = ~F.col("named") & (value.rlike("^[0-9_/+-]+$") | (F.col("coverage") > 0.6))
     return found.withColumn("label", F.when(secret, 1.0).when(harmless, 0.0)).where("label is not null")
 
 
