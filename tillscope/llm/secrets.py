@@ -47,6 +47,17 @@ def _values(texts: DataFrame) -> DataFrame:
     return found.where(F.col("named") | F.col("value").rlike("[0-9]") & F.col("value").rlike(LONG))
 
 
+def _common(docs: DataFrame, needed: DataFrame) -> DataFrame:
+    """Each ``run`` of ``needed`` that is a whole word in several different texts.
+
+    Letters within a longer value are no word, nor is a value after a telling name. Every
+    text marks one of 64 bits by its hash, so copies of a text count once.
+    """
+    text = F.regexp_replace("text", NAMED + RUN + "+", " ")
+    spoken = docs.select(F.expr("shiftleft(1L, cast(pmod(xxhash64(text), 64) as int))").alias("bit"), F.explode(F.split(F.lower(text), r"[^\p{L}0-9+/_=-]+")).alias("run"))
+    return spoken.join(needed, "run").groupBy("run").agg(F.bit_count(F.bit_or("bit")).alias("texts")).where(F.col("texts") >= COMMON).select("run")
+
+
 def findings(docs: DataFrame, path: str) -> DataFrame:
     """All values that could be credentials, with ``doc_id``, ``position`` (word number from 0), ``offset`` in the word, ``value``, ``named`` and ``FEATURES``.
 
@@ -60,9 +71,7 @@ def findings(docs: DataFrame, path: str) -> DataFrame:
     needed = found.select(F.explode(runs).alias("run")).distinct()
     if needed.count() <= BROADCAST_WORDS:
         needed = F.broadcast(needed)
-    spoken = docs.select(F.explode(F.split(F.lower("text"), "[^a-z]+")).alias("run")).join(needed, "run")
-    common = spoken.groupBy("run").count().where(F.col("count") >= COMMON).select("run")
-    covered = found.select("value", F.explode(runs).alias("run")).distinct().join(common, "run").groupBy("value").agg(F.sum(F.length("run")).alias("covered"))
+    covered = found.select("value", F.explode(runs).alias("run")).distinct().join(_common(docs, needed), "run").groupBy("value").agg(F.sum(F.length("run")).alias("covered"))
 
     size = F.length("value")
     share = lambda kind: F.length(F.regexp_replace("value", f"[^{kind}]", "")) / size
