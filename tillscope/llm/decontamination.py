@@ -1,7 +1,7 @@
 """Finding passages of benchmark items in documents.
 
 Every window of a document that is as long as some item gets a SimHash fingerprint
-of its word shingles. Items whose fingerprint lies within ``RADIUS`` bits are looked
+of its word shingles; a document a little shorter than an item is one window. Items whose fingerprint lies within ``RADIUS`` bits are looked
 up in a multi-index: the 64 bits form four blocks, and at that distance some block
 differs in three bits at most, so each item is filed under all such values of each
 block and none within the radius is missed. Each candidate is then decided by the exact
@@ -56,9 +56,9 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
-def _fingerprints(bits: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of every ``size`` consecutive shingles, given running counts of their hashes' bits."""
-    return np.packbits(2 * (bits[size:] - bits[:-size]) > size, axis=1).view(">u8").ravel().astype(np.uint64)
+def _fingerprints(bits: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """SimHash of the shingles from each start to its end, given running counts of their hashes' bits."""
+    return np.packbits(2 * (bits[ends] - bits[starts]) > (ends - starts)[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
 
 
 def _bit_counts(hashes: np.ndarray) -> np.ndarray:
@@ -77,7 +77,7 @@ class Benchmark:
             if e > s:
                 size = min(SHINGLE, int(e - s))
                 own = shingles(hashes[s:e], size)
-                self.items.setdefault(size, {}).setdefault(len(own), []).append((item, own, _fingerprints(_bit_counts(own), len(own))[0]))
+                self.items.setdefault(size, {}).setdefault(len(own), []).append((item, own, _fingerprints(_bit_counts(own), np.array([0]), np.array([len(own)]))[0]))
 
     def find(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """(row, item, similarity, first word, words) of the best window for each item found in a text."""
@@ -96,18 +96,18 @@ class Benchmark:
             kept = np.flatnonzero((np.cumsum(near)[:-1] > 0) & inside)
             best: dict[tuple[int, int], tuple[float, int, int]] = {}
             bits, hits = _bit_counts(found[kept]), np.concatenate(([0], np.cumsum(hit[kept])))
+            _, begin, count = np.unique(rows[kept], return_index=True, return_counts=True)  # a count below ``reach`` is a whole text
             for length, items in by_length.items():
-                if len(kept) < length:
-                    continue
                 last = kept[length - 1 :]
                 whole = (last - kept[: len(last)] == length - 1) & (rows[last] == rows[kept[: len(last)]]) & (hits[length:] > hits[:-length])
-                windows = np.flatnonzero(whole)
-                prints = _fingerprints(bits, length)[windows]
-                for window, (item, own, _) in _within_radius(prints, items):
-                    start = kept[windows[window]]
-                    key, alike = (int(rows[start]), item), similarity(own, found[start : start + length])
+                windows, short = np.flatnonzero(whole), (count < length) & (count / length >= SIMILARITY)
+                starts = np.concatenate((windows, begin[short]))
+                ends = np.concatenate((windows + length, (begin + count)[short]))
+                for window, (item, own, _) in _within_radius(_fingerprints(bits, starts, ends), items):
+                    start, taken = kept[starts[window]], int(ends[window] - starts[window])
+                    key, alike = (int(rows[start]), item), similarity(own, found[start : start + taken])
                     if alike >= SIMILARITY and alike > best.get(key, (0,))[0]:
-                        best[key] = alike, int(start - first_word[key[0]]), length + size - 1
+                        best[key] = alike, int(start - first_word[key[0]]), taken + size - 1
             yield from ((*key, *value) for key, value in best.items())
 
 
