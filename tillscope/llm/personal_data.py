@@ -4,13 +4,14 @@ Addresses, cards and phone numbers in the usual formats are found directly. They
 also seeds: the words around them become patterns. A pattern is trusted by how many of
 the values it surrounds are trusted, and a value by the patterns around it; both are
 scored in turn over all documents. Patterns that end up with high confidence then
-point out identifiers in formats that no rule knows.
+point out identifiers in formats that no rule knows, whatever characters they have.
 """
 
 from __future__ import annotations
 
 import re
 import string
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,7 +27,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBERED = re.compile(r"(?<!\S)\S*[0-9]\S*")
+_UNIT = re.compile(r"\S*[0-9]\S*(?:\s+\S*[0-9]\S*)*|\S+")  # neighbouring words with digits are one value
 _EDGE = string.punctuation
 _NEAR = 80  # characters in which the words beside a value are looked for
 
@@ -62,35 +63,47 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
     return [*left, " ".join([before[-1], "_", after[0]])] if before and after else left
 
 
-def _values(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
-    """Seeds and other words with digits, each with its contexts."""
-    spans = [(s, e, k) for s, k, e in known]
-    taken: list[list[int]] = []  # what the seeds cover, without overlaps
-    for s, _, e in known:
-        if taken and s <= taken[-1][1]:
-            taken[-1][1] = max(e, taken[-1][1])
-        else:
-            taken.append([s, e])
+def _units(text: str, known: list[tuple[int, int, int]], anchors: set[str]) -> Iterator[tuple[int, int]]:
+    """Places of the values between the ``known`` ones that may follow one of ``anchors``."""
     at = 0
-    for m in _NUMBERED.finditer(text) if any(d in text for d in string.digits) else ():
-        word = m[0].strip(_EDGE)
-        start = m.start() + m[0].find(word)
-        end = start + len(word)
-        while at < len(taken) and taken[at][1] <= start:
-            at += 1
-        if sum(c.isdigit() for c in word) >= 4 and not (at < len(taken) and taken[at][0] < end):
-            spans.append((start, end, -1))
-    return [{"kind": k, "value": text[s:e], "start": s, "end": e, "patterns": _contexts(text, s, e)} for s, e, k in spans]
-
-
-def _scan(docs: DataFrame) -> DataFrame:
+    for start, _, end in [*known, (len(text), -1, len(text))]:
+        last = None  # the word before; not looked at behind a known value
+        for m in _UNIT.finditer(text, at, max(at, start)):
+            if value := m[0].strip(_EDGE):
+                lead = m[0].find(value)
+                if last is None or (m[0][:lead].lower() or last) in anchors:
+                    yield m.start() + lead, m.start() + lead + len(value)
+            last = m[0].split()[-1].lower()
+        at = max(at, end)
+
+
+def _scan(docs: DataFrame, slots: dict[str, int] | None = None) -> DataFrame:
+    """Known values of every row, and all values ``found`` in the contexts ``slots``; without ``slots``, the known values in any context.
+
+    ``slots`` has the number of known values per context. A task stops listing others
+    for a context once they outnumber these, which already rules the context out.
+    """
+    anchors = {words[-2] if (words := p.split())[-1] == "_" else words[0] for p in slots or ()}
+
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        others = defaultdict(set)
+
+        def open_slots(value: str, patterns: list[str]) -> list[str]:
+            out = [p for p in patterns if p in slots and len(others[p]) <= slots[p]]
+            for p in out:
+                others[p].add(value)
+            return out
+
         for part in parts:
             known, values = [], []
             for text in part.column(1).to_pylist():
-                found = find_formats(text or "")
-                known.append([{"start": s, "kind": k, "end": e} for s, k, e in found])
-                values.append(_values(text or "", found))
+                text = text or ""
+                spans = find_formats(text)
+                known.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
+                found = [(s, e, k, [p for p in _contexts(text, s, e) if slots is None or p in slots]) for s, k, e in spans]
+                if anchors:
+                    found += [(s, e, -1, open_slots(text[s:e], _contexts(text, s, e))) for s, e in _units(text, spans, anchors)]
+                values.append([{"kind": k, "value": text[s:e], "start": s, "end": e, "patterns": p} for s, e, k, p in found if p])
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(known, span), pa.array(values, value)], ["doc_id", "known", "found"])
 
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
@@ -101,32 +114,42 @@ def _scan(docs: DataFrame) -> DataFrame:
         "found array<struct<kind:int,value:string,start:int,end:int,patterns:array<string>>>")
 
 
+def _slots(docs: DataFrame) -> dict[str, int]:
+    """The contexts of at least ``SUPPORT`` different known values, with their number."""
+    seeds = _scan(docs).select(F.explode("found").alias("v")).select(F.explode("v.patterns").alias("pattern"), "v.value").distinct()
+    return {r.pattern: r.n for r in seeds.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT).toLocalIterator()}
+
+
 def trusted_patterns(values: DataFrame) -> DataFrame:
     """``pattern`` and ``kind`` of the contexts in which nearly all values are trusted.
 
     ``values`` has ``pattern``, ``value`` and ``kind`` (-1: unknown). Each distinct
-    value counts once for a pattern, so copies of a document add no support.
+    value counts once for a pattern, so copies of a document add no support. At least half
+    of a pattern's values must be known ones, and an unknown value counts only once some
+    pattern around it has high confidence; else the values of a doubtful pattern would raise it.
     """
     edges = materialize(values.groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
     trust = edges.groupBy("value").agg(F.max((F.col("kind") >= 0).cast("double")).alias("trust"))
     for _ in range(ROUNDS):
         patterns = edges.join(trust, "value").groupBy("pattern").agg(
-            F.avg("trust").alias("confidence"), F.count_if(F.col("kind") >= 0).alias("seeds"), F.mode(F.when(F.col("kind") >= 0, F.col("kind")), True).alias("seed_kind"))
-        patterns = materialize(patterns.where(F.col("seeds") >= SUPPORT))
+            F.avg("trust").alias("confidence"), F.count("*").alias("values"), F.count_if(F.col("kind") >= 0).alias("seeds"),
+            F.mode(F.when(F.col("kind") >= 0, F.col("kind")), True).alias("seed_kind"))
+        patterns = materialize(patterns.where((F.col("seeds") >= SUPPORT) & (2 * F.col("seeds") >= F.col("values"))))
+        sure = F.max(F.when(F.col("confidence") >= CONFIDENCE, F.col("confidence")))
         trust = materialize(edges.join(patterns, "pattern", "left").groupBy("value").agg(
-            F.greatest(F.max((F.col("kind") >= 0).cast("double")), F.coalesce(F.max("confidence"), F.lit(0.0))).alias("trust")))
+            F.greatest(F.max((F.col("kind") >= 0).cast("double")), F.coalesce(sure, F.lit(0.0))).alias("trust")))
     return patterns.where(F.col("confidence") >= CONFIDENCE).select("pattern", F.col("seed_kind").alias("kind"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``known`` and ``learned`` spans (``start``, ``kind`` as a place in ``KINDS``, ``end``) of every row.
 
-    A context of addresses, cards or phone numbers only reveals values without letters. Positions count code points. Null and empty texts have no spans, and rows that repeat an id are searched each.
+    Positions count code points. Null and empty texts have no spans, and rows that repeat an id are searched each.
     """
-    scanned = materialize(_scan(docs).withColumn("row", F.monotonically_increasing_id()))
+    scanned = materialize(_scan(docs, _slots(docs)).withColumn("row", F.monotonically_increasing_id()))
     values = scanned.select("row", F.explode("found").alias("v")).select("row", "v.*").withColumn("pattern", F.explode("patterns")).drop("patterns")
     patterns = trusted_patterns(values.select("pattern", "value", "kind"))
-    learned = values.where("kind < 0").drop("kind").join(patterns, "pattern").where("kind = 0 or value not rlike '[A-Za-z]'").groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
+    learned = values.where("kind < 0").drop("kind").join(patterns, "pattern").groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
     learned = learned.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("learned"))
     return scanned.join(learned, "row", "left").select(
         "doc_id", "known", F.coalesce("learned", F.array().cast("array<struct<start:int,kind:int,end:int>>")).alias("learned"))
