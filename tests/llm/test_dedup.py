@@ -31,10 +31,17 @@ def test_exact_duplicates(spark):
     assert exact_duplicates(table(spark)).count() == len(ROWS)
     kept = keep_distinct(table(spark))
     assert kept.columns == table(spark).columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 2, 4, 5, 6, 6]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 2, 4, 5, 6]
     assert exact_duplicates(table(spark, [])).count() == 0
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    first = table(spark, [(1, "a"), (1, "b"), (2, "a"), (3, "c"), (3, "c")])
+    assert sorted((r.doc_id, r.text) for r in keep_distinct(first).collect()) == [(1, "b"), (2, "a"), (3, "c")]
+    second = table(spark, [(2, "a"), (2, "b"), (1, "a"), (3, "c"), (3, "c")])
+    assert sorted((r.doc_id, r.text) for r in keep_one(second).collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_overfull_buckets_split_and_cover_all_slots():
     buckets = split_buckets({0: 5, 1: 5, 7: 40}, 10, 3)
     assert buckets == [(0, 3, 1), (4, 5, 2), (6, 6, 3), (7, 7, 3)]
@@ -81,5 +88,5 @@ def test_components_of_a_long_chain(spark):
 def test_near_duplicates_of_odd_rows(spark):
     got = near_duplicates(table(spark)).collect()
     assert len(got) == len(ROWS) and {r.component_id for r in got if r.fingerprint == 0} == {3}
-    assert sorted(r.doc_id or 0 for r in keep_one(table(spark)).collect()) == [0, 0, 1, 3, 6, 6]
+    assert sorted(r.doc_id or 0 for r in keep_one(table(spark)).collect()) == [0, 0, 1, 3, 6]
     assert near_duplicates(table(spark, [])).count() == 0

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.storage import materialize, table_path
@@ -90,7 +90,19 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None, bucket_entr
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def without_copies(docs: DataFrame, copies: DataFrame, text_hash: Column) -> DataFrame:
+    """``docs`` without the rows whose id and text are in ``copies`` (``doc_id``, ``_text``), and with one of the rows that repeat both.
+
+    ``text_hash`` gives the ``_text`` of a row. Rows without an id stay.
+    """
+    marked = docs.withColumn("_text", text_hash)
+    key = ["doc_id", "_text"]
+    repeated = materialize(marked.where("doc_id is not null").groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key).join(copies, key, "left_anti"))
+    single = marked.join(copies.select(key).union(repeated), key, "left_anti")
+    return single.select(docs.columns).union(marked.join(repeated, key, "left_semi").dropDuplicates(key).select(docs.columns))
+
+
 def keep_distinct(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row with a larger id has; rows without an id stay."""
-    copies = exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each text, that with the largest id; rows without an id stay."""
+    copies = materialize(exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id", F.col("text_sha256").alias("_text")).distinct())
+    return without_copies(docs, copies, F.sha2(F.coalesce("text", F.lit("")), 256))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillscope.llm.components import connected_components
+from tillscope.llm.exact_dedup import without_copies
 from tillscope.storage import materialize
 
 BITS, SEED = 64, 42
@@ -114,6 +115,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataF
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with only the smallest id of each group of near-duplicates; rows without an id stay."""
-    copies = near_duplicates(docs, shingle, radius).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near-duplicates, that with the smallest id; rows without an id stay."""
+    text = F.xxhash64(F.coalesce("text", F.lit("")))
+    row = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text.alias("_text")))  # texts that share an id are told apart
+    copies = near_duplicates(docs.select(row.alias("doc_id"), "text"), shingle, radius).where("doc_id <> component_id")
+    return without_copies(docs, materialize(copies.select("doc_id.*").distinct()), text)
