@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillscope.llm import decontamination, exact_dedup, packing, quality, secrets, simhash, toxicity, training_order
+from tillscope.llm import alignment, decontamination, exact_dedup, packing, quality, resampling, secrets, simhash, toxicity, training_order, warc
 from tillscope.llm import personal_data as personal_data_finder
 from tillscope.llm.labelled import fold
 from tillscope.sources.tables import read_table
@@ -73,3 +73,26 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     found = materialize(secrets.findings(read_table(spark, data_dir, "documents"), "source"))
     judged = secrets.judge(found, secrets.settled(found))
     return judged.select("doc_id", "position", "offset", F.sha2("value", 256).alias("value_sha256"), "score", (F.col("score") >= 0.5).alias("secret"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the tokens of two vocabularies line up in every document; the groups themselves are given as a digest."""
+    aligned = alignment.align(read_table(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned = aligned.select("doc_id", "n_a", "n_b", F.size(F.split("groups", ";")).alias("n_groups"), digest.alias("groups_sha256"), "links")
+    found = alignment.agreement(aligned.withColumn("n_groups", F.when(F.col("n_a") > 0, F.col("n_groups")).otherwise(0).cast("long")))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives under the session's shared folder and read back what each page's record says."""
+    path = table_path(spark, "warc", uuid.uuid4().hex)
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    page = lambda column: F.regexp_extract(column, "^<urn:page:(.*)>$", 1).cast("long")
+    records = warc.read_archives(spark, path).where(F.col("record_type").isin("response", "revisit"))
+    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, those whose words look most like the benchmark's being the likeliest."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
