@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from tillscope.llm.token_trees import PATTERN
 from tillscope.storage import materialize, table_path, write_table
 
-WINDOWS_KEPT, BROADCAST_PAIRS, BATCH_BYTES = 100_000, 1_000_000, 1 << 23
+WINDOWS_KEPT, BROADCAST_PAIRS, BATCH_BYTES = 200_000, 1_000_000, 1 << 23
 _LONG_BLANK = re.compile(r"\s{4096}")  # tiktoken's pattern matching runs out of stack on much longer ones
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
@@ -63,7 +63,8 @@ class Aligner:
         self._tokens = a, b
         self._sizes = tuple(np.array([len(t) for t in tokens]) for tokens in (a, b))
         self._marked = tuple(np.array([t.startswith(b" ") for t in tokens]) for tokens in (a, b))
-        self._windows: dict[tuple[bytes, bytes], tuple[str, list[int]]] = {}
+        self._names = tuple([str(i) for i in range(len(tokens))] for tokens in (a, b))
+        self._windows: dict[tuple[bytes, bytes], str] = {}
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of the text with a blank before it in both vocabularies; none if either does not give its bytes back."""
@@ -75,44 +76,35 @@ class Aligner:
             return None
         return np.array(a, dtype=np.uint32), np.array(b, dtype=np.uint32)
 
-    def align(self, text: str | None) -> tuple[int, int, str, list[int]]:
+    def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
         """Number of a and b ids, the groups as ``a1,a2|b1;a3|b2``, and for each shared end its two ids as ``a << 32 | b``."""
         found = self.encode(text) if text else None
         if found is None:
-            return 0, 0, "", []
+            return 0, 0, "", np.zeros(0, dtype=np.int64)
         a, b = found
         ends_a, ends_b = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
         ends = np.zeros((2, ends_a[-1] + 1), dtype=bool)
         ends[0, ends_a] = ends[1, ends_b] = True
         after_a, after_b = np.flatnonzero(ends[1, ends_a]) + 1, np.flatnonzero(ends[0, ends_b]) + 1
-        anchor = np.append(self._marked[0][a[after_a[:-1]]] & self._marked[1][b[after_b[:-1]]], True)
-        cuts_a, cuts_b = (4 * after_a[anchor]).tolist(), (4 * after_b[anchor]).tolist()
-        bytes_a, bytes_b, groups, links, i, j = a.tobytes(), b.tobytes(), [], [], 0, 0
-        for p, q in zip(cuts_a, cuts_b):
-            key = bytes_a[i:p], bytes_b[j:q]
-            window = self._windows.get(key) or self._window(key)
-            groups.append(window[0])
-            links += window[1]
-            i, j = p, q
-        return len(a), len(b), ";".join(groups), links
-
-    def _window(self, key: tuple[bytes, bytes]) -> tuple[str, list[int]]:
-        """Groups and links of one window of ids."""
-        a, b = (np.frombuffer(ids, np.uint32).tolist() for ids in key)
-        groups, links, i, j, p, q, ahead = [], [], 0, 0, 0, 0, 0
-        while p < len(a) or q < len(b):
-            if ahead <= 0:
-                ahead, p = ahead + len(self._tokens[0][a[p]]), p + 1
-            else:
-                ahead, q = ahead - len(self._tokens[1][b[q]]), q + 1
-            if ahead == 0:
-                groups.append(",".join(map(str, a[i:p])) + "|" + ",".join(map(str, b[j:q])))
-                links.append(a[p - 1] << 32 | b[q - 1])
-                i, j = p, q
-        if len(self._windows) >= WINDOWS_KEPT:
-            self._windows.clear()
-        self._windows[key] = ";".join(groups), links
-        return self._windows[key]
+        anchors = np.flatnonzero(np.append(self._marked[0][a[after_a[:-1]]] & self._marked[1][b[after_b[:-1]]], True)) + 1
+        cuts_a, cuts_b = ([0, *(4 * after[anchors - 1]).tolist()] for after in (after_a, after_b))
+        bytes_a, bytes_b = a.tobytes(), b.tobytes()
+        windows = [(bytes_a[i:p], bytes_b[j:q]) for i, p, j, q in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        groups = list(map(self._windows.get, windows))
+        fresh = [k for k, known in enumerate(groups) if known is None]
+        if fresh:
+            names = [list(map(table.__getitem__, ids.tolist())) for table, ids in zip(self._names, (a, b))]
+            stops, firsts = (after_a.tolist(), after_b.tolist()), [0, *anchors.tolist()]
+            if len(self._windows) + len(fresh) > WINDOWS_KEPT:
+                self._windows.clear()
+            for k in fresh:
+                i, j = cuts_a[k] // 4, cuts_b[k] // 4
+                parts = []
+                for p, q in zip(stops[0][firsts[k] : firsts[k + 1]], stops[1][firsts[k] : firsts[k + 1]]):
+                    parts.append(",".join(names[0][i:p]) + "|" + ",".join(names[1][j:q]))
+                    i, j = p, q
+                self._windows[windows[k]] = groups[k] = ";".join(parts)
+        return len(a), len(b), ";".join(groups), a[after_a - 1].astype(np.int64) << 32 | b[after_b - 1]
 
 
 @functools.cache
@@ -146,7 +138,7 @@ def align(docs: DataFrame, byte_path: str | None = None, piece_path: str | None
             rows, size, start = [], 0, 0
             for k, text in enumerate(part.column(1)):
                 n_a, n_b, groups, links = tool.align(text.as_py())
-                rows.append((n_a, n_b, groups, *np.unique(np.array(links, dtype=np.int64), return_counts=True)))
+                rows.append((n_a, n_b, groups, *np.unique(links, return_counts=True)))
                 size += len(groups)
                 if size >= BATCH_BYTES or k + 1 == part.num_rows:
                     yield batch([part.column(0).slice(start, k + 1 - start)], rows)
