@@ -6,6 +6,8 @@ stays inside whole-stage code generation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +30,42 @@ def dimension(c: str | Column) -> Column:
     return F.coalesce(col_of(c).cast("string"), F.lit(MISSING_TEXT))
 
 
+#: Amounts are added up in millionths, so sums do not depend on the order of the rows.
+UNITS = 1_000_000
+#: Amounts from here on are no real sales; they are added as they are.
+HUGE = 1e12
+
+
+def total(c: str | Column) -> Column:
+    """The sum of an amount, rounded once at the end: equal amounts in any order give equal sums.
+
+    Whole numbers and millionths are added up as integers.
+    """
+    x = col_of(c).cast("double")
+    usual, huge = F.when(F.abs(x) < HUGE, x), F.sum(F.when(F.abs(x) >= HUGE, x))
+    whole, parts = F.sum(F.floor(usual)), F.sum(F.rint((usual - F.floor(usual)) * UNITS).cast("bigint"))
+    exact = (whole.cast("decimal(20,0)") + parts.cast("decimal(20,0)") * F.lit(Decimal("0.000001"))).cast("double")
+    return F.coalesce(exact + huge, exact, huge)
+
+
+def _in_units(x: Column) -> Column:
+    units = F.rint(x * UNITS)
+    return F.when((F.abs(units) < 2**53) & (units / UNITS == x), units)
+
+
 def ratio(num: str | Column, den: str | Column) -> Column:
-    """num / den as double, null when den is 0 or null."""
-    return F.try_divide(col_of(num).cast("double"), col_of(den).cast("double"))
+    """num / den as double, null when den is 0 or null.
+
+    Amounts with up to six decimals are divided as integers, so that equal
+    ratios are equal numbers: 0.3 / 3 is 0.1.
+    """
+    num, den = col_of(num).cast("double"), col_of(den).cast("double")
+    return F.coalesce(F.try_divide(_in_units(num), _in_units(den)), F.try_divide(num, den))
+
+
+def exactly(c: str | Column) -> Column:
+    """An amount as a decimal, for comparing products; null if it is no real amount."""
+    return col_of(c).try_cast("decimal(28,6)")
 
 
 def ratio_or_zero(num: str | Column, den: str | Column) -> Column:

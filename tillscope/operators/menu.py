@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillscope.functions.columns import exactly, ratio, total
 from tillscope.operators.keys import attach, finish, first_by, keyed
 from tillscope.operators.sales import menu_performance
 
@@ -16,20 +17,21 @@ MIN_ITEMS = 4
 
 def quadrants_of_items(items: DataFrame, keys: Sequence[str], min_items: int = MIN_ITEMS) -> DataFrame:
     """Quadrants from per-item totals (keys, menu, quantity, sales); keys kept as given."""
-    means = (
+    totals = (
         items.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_items"),
-            F.avg("quantity").alias("mean_quantity"),
-            F.avg("sales").alias("mean_sales"),
-        )
+        .agg(F.count(F.lit(1)).alias("_items"), total("quantity").alias("_quantity"), total("sales").alias("_sales"))
         .where(F.col("_items") >= min_items)
-        .drop("_items")
     )
-    high_qty = F.col("quantity") > F.col("mean_quantity")
-    high_sales = F.col("sales") > F.col("mean_sales")
-    return attach(items, means, keys).select(
-        *keys, "menu", "quantity", "sales", "mean_quantity", "mean_sales",
+
+    def above_mean(value: str, of_all: str) -> Column:
+        """Compared without dividing: ten items of 0.1 are at their mean, not above it."""
+        exact = exactly(value) * F.col("_items") > exactly(of_all)
+        return F.coalesce(exact, F.col(value) > F.col(of_all) / F.col("_items"))
+
+    high_qty, high_sales = above_mean("quantity", "_quantity"), above_mean("sales", "_sales")
+    means = ratio("_quantity", "_items").alias("mean_quantity"), ratio("_sales", "_items").alias("mean_sales")
+    return attach(items, totals, keys).select(
+        *keys, "menu", "quantity", "sales", *means,
         F.when(high_qty & high_sales, "star")
         .when(high_qty, "workhorse")
         .when(high_sales, "puzzle")

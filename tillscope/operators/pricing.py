@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from tillscope.functions.columns import total
 from tillscope.functions.shipping import ship_by_value
 from tillscope.operators.keys import attach, finish, keyed
 from tillscope.operators.sales import menu_prices
@@ -163,8 +164,8 @@ def price_tier_performance(lines: DataFrame, by: Sequence[str] = ()) -> DataFram
         .groupBy(*keys, "tier")
         .agg(
             F.count(F.lit(1)).alias("items"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("sales").alias("sales"),
+            total("quantity").alias("quantity"),
+            total("sales").alias("sales"),
         )
         .select(*keys, "tier", tier_label(F.col("tier")).alias("tier_label"), "items", "quantity", "sales")
         .orderBy(*keys, "tier")

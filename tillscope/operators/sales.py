@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import month_start, ratio, ratio_or_zero
+from tillscope.functions.columns import month_start, ratio, ratio_or_zero, total
 from tillscope.operators.keys import finish, keyed, tie_rank, within
 
 #: Relative standard deviation of the approximate distinct bill counts. At
@@ -31,7 +31,7 @@ def monthly_sales(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     df, keys = keyed(lines, by)
     out = (
         df.groupBy(*keys, month_start("sales_date").alias("month"))
-        .agg(F.sum("nett_sales").alias("sales"), _bills().alias("bills"))
+        .agg(total("nett_sales").alias("sales"), _bills().alias("bills"))
         .select(*keys, "month", "sales", "bills", ratio_or_zero("sales", "bills").alias("aov"))
     )
     return finish(out, by)
@@ -43,7 +43,7 @@ def approx_monthly_sales(lines: DataFrame, by: Sequence[str] = (), rsd: float =
     out = (
         df.groupBy(*keys, month_start("sales_date").alias("month"))
         .agg(
-            F.sum("nett_sales").alias("sales"),
+            total("nett_sales").alias("sales"),
             F.approx_count_distinct("bill_number", rsd).alias("approx_bills"),
         )
         .select(*keys, "month", "sales", "approx_bills",
@@ -61,7 +61,7 @@ def channel_performance(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     df, keys = keyed(lines, by)
     channels = (
         df.groupBy(*keys, F.col("visit_purpose").alias("channel"))
-        .agg(F.sum("nett_sales").alias("sales"), _bills().alias("bills"))
+        .agg(total("nett_sales").alias("sales"), _bills().alias("bills"))
         .withColumn("aov", ratio("sales", "bills"))
     )
     out = channels.select(
@@ -87,7 +87,7 @@ def menu_performance(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per menu item: total quantity and sales, refunds and repeated rows included."""
     df, keys = keyed(lines, by)
     out = df.groupBy(*keys, "menu").agg(
-        F.sum("qty").alias("quantity"), F.sum("nett_sales").alias("sales"))
+        total("qty").alias("quantity"), total("nett_sales").alias("sales"))
     return finish(out, by)
 
 
@@ -97,7 +97,7 @@ def menu_prices(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     out = (
         menu_performance(df, keys)
         .where(F.col("quantity") > 0)
-        .withColumn("avg_price", F.col("sales") / F.col("quantity"))
+        .withColumn("avg_price", ratio("sales", "quantity"))
     )
     return finish(out, by)
 
@@ -110,7 +110,7 @@ def bill_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .groupBy(*keys, "bill_number")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.sum("nett_sales").alias("sales"),
+            total("nett_sales").alias("sales"),
             F.bool_or((F.col("discount") + F.col("bill_discount")) > 0).alias("discounted"),
         )
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillscope.functions.columns import ratio
+from tillscope.functions.columns import ratio, total
 from tillscope.operators.keys import finish, first_by, keyed
 
 
@@ -26,9 +26,9 @@ def waiter_performance(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     out = (
         df.groupBy(*keys, "waiter")
         .agg(
-            F.sum("nett_sales").alias("sales"),
+            total("nett_sales").alias("sales"),
             F.count_distinct("bill_number").alias("bills"),
-            F.sum("discount").alias("discount"),
+            total("discount").alias("discount"),
         )
         .where(F.col("bills") > 0)
         .select(
