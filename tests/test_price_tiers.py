@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tillscope import operators as op
-from tillscope.operators.pricing import optimal_segments, tier_cuts
+from tillscope.operators import pricing
+from tillscope.operators.pricing import optimal_segments, possible_cuts, tier_cuts
 
 
 def sse(prices: np.ndarray, weights: np.ndarray, starts) -> float:
@@ -66,3 +67,29 @@ def test_per_branch_tiers_use_each_branch_alone(spark):
     tiers = {(r.branch, r.menu): r.tier for r in op.price_tiers(lines, ["branch"]).collect()}
     for branch in ("A", "B"):
         assert [tiers[(branch, f"item{i}")] for i in range(8)] == [1, 1, 2, 2, 3, 3, 4, 4]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_no_range_with_a_cut_is_ruled_out(seed):
+    rng = np.random.default_rng(seed)
+    prices = np.unique(rng.gamma(4, 9000, 600))
+    weights = rng.integers(1, 4, len(prices)).astype(float)
+    edges = np.append(np.arange(0, len(prices), 6), len(prices))
+    groups = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
+    mean = np.array([np.average(prices[g], weights=weights[g]) for g in groups])
+    spread = np.array([np.dot(weights[g], (prices[g] - m) ** 2) for g, m in zip(groups, mean)])
+    inside, before = possible_cuts(mean, np.array([weights[g].sum() for g in groups]), spread, np.zeros(len(groups), bool))
+    for cut in optimal_segments(prices, weights)[1:]:
+        assert before[cut // 6] if cut % 6 == 0 else inside[cut // 6]
+    assert not (inside.all() and before.all())
+
+
+def test_search_by_ranges_finds_the_same_tiers(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(branch, f"item{k}", 1.0, round(float(p), 2)) for branch, n in (("A", 3000), ("B", 5), ("C", 2), ("D", 300))
+            for k, p in enumerate([*rng.lognormal(10, 1, n), *[7.0] * (n // 10)])]
+    lines = spark.createDataFrame(rows, "branch string, menu string, qty double, nett_sales double")
+    want = sorted(op.price_tiers(lines, ["branch"]).collect())
+    monkeypatch.setattr(pricing, "DIRECT_PRICES", 10)
+    assert sorted(op.price_tiers(lines, ["branch"]).collect()) == want
+    assert sorted(op.price_tiers(lines.where("branch = 'A'")).collect()) == [r[1:] for r in want if r.branch == "A"]
