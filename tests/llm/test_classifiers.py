@@ -34,3 +34,12 @@ def test_filter_keeps_all_columns(spark):
     docs = spark.createDataFrame([("x", 1, "fine text"), (None, 2, None)], "score string, doc_id long, text string")
     model = quality.fit(quality.pa.array([], quality.pa.string()), [])
     assert quality.keep_good(docs, model, 0.5).collect() == docs.collect() and quality.keep_good(docs, model, 0.6).count() == 0
+
+
+@pytest.mark.parametrize("method", [quality, toxicity])
+def test_long_texts_are_learnt_from(spark, method):
+    # Made-up texts: one class has only texts of 60,000 characters.
+    rows = [(k, ("vile grubs " * 5000 if k % 2 else "kind words ") + str(k), k % 2) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, score int")
+    found = method.score(docs, method.train(docs, docs.selectExpr("doc_id", "score as quality", "score as toxic"))).collect()
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in found)

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 
 from tillscope.llm.components import connected_components
-from tillscope.llm.exact_dedup import exact_duplicates, keep_distinct, split_buckets
+from tillscope.llm.exact_dedup import directory_bits, exact_duplicates, keep_distinct, split_buckets
 from tillscope.llm.simhash import covering_masks, fingerprint, keep_one, links, near_duplicates
 
 ROWS = [(1, "a b"), (2, "a b"), (3, None), (4, ""), (5, "a b "), (6, "x" * 300_000), (6, "x" * 300_000), (None, "a b"), (None, "alone")]
@@ -48,6 +48,16 @@ def test_overfull_buckets_split_and_cover_all_slots():
     assert split_buckets({}, 10, 3) == [(0, 7, 0)]
 
 
+def test_directory_grows_with_the_entries():
+    assert [directory_bits(n, 1_000_000) for n in (0, 10**6, 10**10, 10**12)] == [4, 5, 18, 24]
+
+
+def test_columns_named_like_the_hash_survive(spark):
+    docs = spark.createDataFrame([(1, "a b c", "mine"), (2, "a b c", "yours"), (3, "a b c d e", None), (3, "a b c d e", None)], "doc_id long, text string, _text string")
+    assert sorted((r.doc_id, r._text) for r in keep_distinct(docs).collect()) == [(2, "yours"), (3, None)]
+    assert sorted((r.doc_id, r._text) for r in keep_one(docs).collect()) == [(1, "mine"), (3, None)]
+
+
 def test_masks_leave_out_any_two_bits():
     masks = covering_masks(2)
     assert len(masks) == 7 and all(any(not m >> i & 1 and not m >> j & 1 for m in masks) for i, j in combinations(range(64), 2))

@@ -88,6 +88,16 @@ def test_shards_hold_every_document_and_resume(spark):
     assert {r.slot: r.ids for r in read_shards(spark, f"{stored}/shards", 25, 16).collect()} == {k: v for k, v in found.items() if k >= 25}
 
 
+def test_large_ids_and_sequences_stay_whole(spark):
+    stored = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, "one two three four five"), (2, None), (3, "six")], "doc_id long, text string").coalesce(1).write.parquet(f"{stored}/docs")
+    write_shards(spark.read.parquet(f"{stored}/docs"), f"{stored}/shards", length=5, end_id=70_000)
+    found = [r.ids for r in read_shards(spark, f"{stored}/shards", length=5).collect()]
+    joined = [*expected("one two three four five"), 70_000, 70_000, *expected("six"), 70_000]
+    joined += [0] * (-len(joined) % 5)
+    assert sorted(found) == sorted(joined[k : k + 5] for k in range(0, len(joined), 5))
+
+
 def test_edits_count_as_a_full_count(monkeypatch):
     monkeypatch.setattr(token_trees, "LEAF", 20)
     path = token_trees.default_path()

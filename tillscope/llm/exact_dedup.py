@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillscope.storage import materialize, table_path
 
-BUCKET_ENTRIES, MOST_BITS, BROADCAST_KEYS = 1_000_000, 12, 500_000
+BUCKET_ENTRIES, BROADCAST_KEYS = 1_000_000, 500_000
 
 
 def split_buckets(entries: dict[int, int], most: int, bits: int) -> list[tuple[int, int, int]]:
@@ -43,17 +43,20 @@ def split_buckets(entries: dict[int, int], most: int, bits: int) -> list[tuple[i
     return done
 
 
-def _slot():
-    return F.shiftrightunsigned("hash", 64 - MOST_BITS).cast("int")
+def directory_bits(entries: int, most: int) -> int:
+    """Leading hash bits that the directory may use: enough for 16 slots to each bucket of ``most`` entries."""
+    return (entries // most).bit_length() + 4
 
 
 def build_index(signed: DataFrame, path: str, bucket_entries: int = BUCKET_ENTRIES) -> DataFrame:
     """Write the index of ``signed`` rows (``doc_id``, ``hash``, ``digest``) to ``path`` and return it."""
     entries = materialize(signed.groupBy("hash", "digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
-    slots = {r.slot: r.n for r in entries.groupBy(_slot().alias("slot")).agg(F.count("*").alias("n")).collect()}  # 4,096 at most
-    buckets = split_buckets(slots, bucket_entries, MOST_BITS)
+    bits = directory_bits(entries.count(), bucket_entries)
+    slot = F.shiftrightunsigned("hash", 64 - bits)
+    slots = {r.slot: r.n for r in entries.groupBy(slot.alias("slot")).agg(F.count("*").alias("n")).collect()}  # up to 32 for each full bucket
+    buckets = split_buckets(slots, bucket_entries, bits)
     starts = F.lit([first for first, _, _ in buckets])
-    bucket = F.size(F.filter(starts, lambda s: s <= _slot())) - 1 if len(buckets) > 1 else F.lit(0)
+    bucket = F.size(F.filter(starts, lambda s: s <= slot)) - 1 if len(buckets) > 1 else F.lit(0)
     owned = entries.withColumn("bucket", bucket).repartitionByRange(len(buckets), "bucket")
     owned.write.partitionBy("bucket").parquet(path)
     return signed.sparkSession.read.schema(owned.schema).parquet(path)
@@ -91,18 +94,25 @@ def exact_duplicates(docs: DataFrame, index_path: str | None = None, bucket_entr
 
 
 def without_copies(docs: DataFrame, copies: DataFrame, text_hash: Column) -> DataFrame:
-    """``docs`` without the rows whose id and text are in ``copies`` (``doc_id``, ``_text``), and with one of the rows that repeat both.
+    """``docs`` without the rows whose id and text are in ``copies`` (id and hash), and with one of the rows that repeat both.
 
-    ``text_hash`` gives the ``_text`` of a row. Rows without an id stay.
+    ``text_hash`` gives the hash of a row's text. Rows without an id stay. The
+    texts are shuffled at most once, unless rows repeat both.
     """
-    marked = docs.withColumn("_text", text_hash)
-    key = ["doc_id", "_text"]
-    repeated = materialize(marked.where("doc_id is not null").groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key).join(copies, key, "left_anti"))
-    single = marked.join(copies.select(key).union(repeated), key, "left_anti")
+    name = "_text"
+    while name in docs.columns:
+        name += "_"
+    marked, key = docs.withColumn(name, text_hash), ["doc_id", name]
+    copies = copies.toDF(*key)
+    counted = docs.select("doc_id", text_hash.alias(name)).where("doc_id is not null").groupBy(key).agg(F.count("*").alias("rows"))
+    repeated = materialize(counted.where("rows > 1").select(key).join(copies, key, "left_anti"))
+    if repeated.isEmpty():
+        return marked.join(copies, key, "left_anti").select(docs.columns)
+    single = marked.join(copies.union(repeated), key, "left_anti")
     return single.select(docs.columns).union(marked.join(repeated, key, "left_semi").dropDuplicates(key).select(docs.columns))
 
 
 def keep_distinct(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each text, that with the largest id; rows without an id stay."""
-    copies = materialize(exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id", F.col("text_sha256").alias("_text")).distinct())
+    copies = materialize(exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id", "text_sha256").distinct())
     return without_copies(docs, copies, F.sha2(F.coalesce("text", F.lit("")), 256))

@@ -20,7 +20,7 @@ from tillscope.llm.text_arrays import pieces, prefix_hashes, runs, slice_hashes
 
 WORD_BUCKETS, FACTORS, BINS = 1024, 8, 10
 COUNTS = ("bytes", "letters", "upper", "digits", "marks", "symbols", "lines", "words", "bare", "repeated", "marked")
-TRAINING_ROWS, TRAINING_CHARS = 8_000, 20_000
+TRAINING_ROWS = 8_000
 
 _BYTE = np.arange(256)
 _UPPER = (_BYTE >= 65) & (_BYTE <= 90)
@@ -92,14 +92,19 @@ class QualityModel:
         return out
 
 
-def fit(texts: pa.Array, labels: list[int], share: float | None = None, epochs: int = 12, rate: float = 0.01,
-        shrink: float = 1e-4) -> QualityModel:
-    """Fit by logistic loss with Adam. Without labelled texts every score is one half.
+def fit(texts: pa.Array, labels: list[int], share: float | None = None) -> QualityModel:
+    """Fit on whole texts with 0/1 labels; see ``fit_counts``."""
+    return fit_counts(count_features(texts), labels, share)
+
+
+def fit_counts(counts: np.ndarray, labels: list[int], share: float | None = None, epochs: int = 12, rate: float = 0.01,
+               shrink: float = 1e-4) -> QualityModel:
+    """Fit on the ``count_features`` of texts by logistic loss with Adam. Without labelled texts every score is one half.
 
     ``share`` is the share of ones among all documents. A sample balanced by
     class has another, and the bias is moved by the difference.
     """
-    counts, y = count_features(texts), np.asarray(labels, dtype=np.float32)
+    y = np.asarray(labels, dtype=np.float32)
     ratios = _ratios(counts)
     steps = np.linspace(0, 1, BINS + 1)[1:-1]
     edges = np.quantile(ratios, steps, axis=0).T if len(y) else np.zeros((ratios.shape[1], BINS - 1))
@@ -132,8 +137,10 @@ def fit(texts: pa.Array, labels: list[int], share: float | None = None, epochs:
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = TRAINING_ROWS) -> QualityModel:
-    """Fit on a sample of at most ``rows`` labelled documents of up to ``TRAINING_CHARS`` characters."""
-    return fit(*labelled_sample(docs, labels, label, rows, TRAINING_CHARS))
+    """Fit on the whole texts of a sample of at most ``rows`` labelled documents."""
+    summary = lambda texts: pa.array(list(count_features(texts)), pa.list_(pa.float32()))
+    counts, marks, share = labelled_sample(docs, labels, label, rows, summary, "array<float>")
+    return fit_counts(counts.flatten().to_numpy().reshape(len(marks), WORD_BUCKETS + len(COUNTS)), marks, share)
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:

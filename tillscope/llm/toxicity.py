@@ -25,7 +25,7 @@ from tillscope.llm.labelled import labelled_sample
 from tillscope.llm.text_arrays import pieces, prefix_hashes, runs, slice_hashes
 
 GRAMS, BUCKET_BITS, WIDTH = (3, 4, 5), 18, 8
-TRAINING_ROWS, TRAINING_CHARS = 6_000, 8_000
+TRAINING_ROWS = 6_000
 
 _FOLDED = np.full(256, 32, dtype=np.uint8)  # letters in lower case, all else a space
 _FOLDED[97:123] = _FOLDED[65:91] = np.arange(97, 123)
@@ -90,7 +90,7 @@ def fit(texts: pa.Array, labels: list[int], epochs: int = 12, rate: float = 0.3,
     """Fit on whole texts with 0/1 labels; with one class missing, every text scores one half or less."""
     y = np.asarray(labels)
     ids: dict[str, int] = {}
-    found = [sorted({ids.setdefault(w, len(ids)) for w in re.findall(r"[a-z\x80-\U0010ffff]+", _lower(t))}) for t in texts.to_pylist()]
+    found = [sorted({ids.setdefault(w, len(ids)) for w in _words(t)}) for t in texts.to_pylist()]
     kept = [k for k, words in enumerate(found) if words]
     y, docs = y[kept], [np.array(found[k]) for k in kept]
     if not len(y) or y.min() == y.max():
@@ -133,8 +133,8 @@ def fit(texts: pa.Array, labels: list[int], epochs: int = 12, rate: float = 0.3,
     return ToxicityModel(np.where(known, lift, 0).astype(np.float32), float(bias[1] - bias[0]))
 
 
-def _lower(text: str | None) -> str:
-    return re.sub("[A-Z]+", lambda m: m[0].lower(), text or "")
+def _words(text: str | None) -> list[str]:
+    return re.findall(r"[a-z\x80-\U0010ffff]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
 
 
 def _grams_by_word(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +161,9 @@ def _surprise(words: np.ndarray, toxic: np.ndarray, grams: np.ndarray, starts: n
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit on a sample of at most ``rows`` labelled documents of up to ``TRAINING_CHARS`` characters."""
-    texts, marks, _ = labelled_sample(docs, labels, label, rows, TRAINING_CHARS)
+    """Fit on the distinct words of a sample of at most ``rows`` labelled documents."""
+    summary = lambda texts: pa.array([" ".join(dict.fromkeys(_words(t))) for t in texts.to_pylist()], pa.string())
+    texts, marks, _ = labelled_sample(docs, labels, label, rows, summary, "string")
     return fit(texts, marks)
 
 

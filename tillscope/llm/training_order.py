@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillscope.llm.word_ids import default_path, word_ids
 from tillscope.storage import filesystem
 
-ROUNDS, PAD = 4, 0
+ROUNDS, PAD, READ_BYTES = 4, 0, 1 << 24
 
 
 def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
@@ -42,12 +42,12 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def _sequences(parts: Iterator[pa.RecordBatch], length: int, tokenizer: str, end_id: int) -> Iterator[tuple[np.ndarray, list]]:
+def _sequences(parts: Iterator[pa.RecordBatch], length: int, tokenizer: str, end_id: int, form: str) -> Iterator[tuple[np.ndarray, list]]:
     """The sequences of one partition with the ids of the documents in each; the last is padded."""
     ids, owners, size = [], [], 0
     for part in parts:
         for doc, found in zip(part.column(0).to_pylist(), word_ids(tokenizer).encode(part.column(1)), strict=True):
-            found = np.append(found, np.uint32(end_id)).astype("<u2")
+            found = np.append(found, np.uint32(end_id)).astype(form)
             while size + len(found) >= length:
                 cut = length - size
                 yield np.concatenate([*ids, found[:cut]]), [*owners, doc]
@@ -55,18 +55,21 @@ def _sequences(parts: Iterator[pa.RecordBatch], length: int, tokenizer: str, end
             if len(found):
                 ids, owners, size = [*ids, found], [*owners, doc], size + len(found)
     if size:
-        yield np.concatenate([*ids, np.full(length - size, PAD, "<u2")]), owners
+        yield np.concatenate([*ids, np.full(length - size, PAD, form)]), owners
 
 
 def write_shards(docs: DataFrame, path: str, length: int = 2048, per_shard: int = 16_384, key: int = 1, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:
-    """Write ``docs`` as unsigned 16-bit ids to new files under ``path`` and return the manifest.
+    """Write ``docs`` as unsigned ids to new files under ``path`` and return the manifest.
 
-    The manifest has ``slot``, ``shard``, ``offset`` in bytes, ``crc32`` and ``doc_ids``.
+    Ids take 16 bits, or 32 if the vocabulary or ``end_id`` needs them. The manifest has
+    ``slot``, ``shard``, ``offset`` and ``size`` in bytes, ``crc32`` and ``doc_ids``.
     Every document is followed by ``end_id``, and a null text is that alone. The
     partitions of ``docs`` are read twice, first to count, so ``docs`` should be a stored table; a task
     fails if its partition has changed. A task that runs again writes the same bytes.
     """
     tokenizer = tokenizer or default_path()
+    form = "<u2" if max(word_ids(tokenizer).largest, end_id) < 1 << 16 else "<u4"
+    size = length * np.dtype(form).itemsize
     kind = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
 
@@ -88,7 +91,7 @@ def write_shards(docs: DataFrame, path: str, length: int = 2048, per_shard: int
             return pa.RecordBatch.from_arrays([
                 pa.array(slots), pa.array([b for b, _ in held], pa.binary()), pa.array([d for _, d in held])], ["slot", "ids", "doc_ids"])
 
-        for ids, owners in _sequences(parts, length, tokenizer, end_id):
+        for ids, owners in _sequences(parts, length, tokenizer, end_id, form):
             held.append((ids.tobytes(), owners))
             if len(held) == 512:
                 yield batch()
@@ -109,30 +112,38 @@ def write_shards(docs: DataFrame, path: str, length: int = 2048, per_shard: int
             slots, ids = part.column(0).to_numpy(), part.column(1).to_pylist()
             stream.write(b"".join(ids))
             yield pa.RecordBatch.from_arrays([
-                part.column(0), pa.array(slots // per_shard), pa.array(slots % per_shard * length * 2),
-                pa.array([zlib.crc32(b) for b in ids], pa.int64()), part.column(2)], ["slot", "shard", "offset", "crc32", "doc_ids"])
+                part.column(0), pa.array(slots // per_shard), pa.array(slots % per_shard * size), pa.array(np.full(len(slots), size)),
+                pa.array([zlib.crc32(b) for b in ids], pa.int64()), part.column(2)], ["slot", "shard", "offset", "size", "crc32", "doc_ids"])
         if stream is not None:
             stream.close()
             files.move(temporary, name)
 
     dealt = docs.mapInArrow(number, f"slot long, ids binary, doc_ids array<{kind}>")
     dealt = dealt.repartitionById(max(1, -(-total // per_shard)), F.floor(F.col("slot") / per_shard).cast("int")).sortWithinPartitions("slot")
-    written = dealt.mapInArrow(write, f"slot long, shard long, offset long, crc32 long, doc_ids array<{kind}>")
+    written = dealt.mapInArrow(write, f"slot long, shard long, offset long, size long, crc32 long, doc_ids array<{kind}>")
     written.write.parquet(f"{path}/manifest")
     return docs.sparkSession.read.parquet(f"{path}/manifest")
 
 
 def read_shards(spark: SparkSession, path: str, first_slot: int = 0, length: int = 2048) -> DataFrame:
-    """``slot`` and ``ids`` of all sequences from ``first_slot`` on; only those bytes of a file are read."""
-    manifest = spark.read.parquet(f"{path}/manifest").where(F.col("slot") >= first_slot).select("slot", "shard", "offset")
+    """``slot`` and ``ids`` of all sequences from ``first_slot`` on; only those bytes of a file are read, in order.
+
+    Neighbouring sequences are read together, up to ``READ_BYTES`` at a time.
+    """
+    manifest = spark.read.parquet(f"{path}/manifest").where(F.col("slot") >= first_slot).select("slot", "shard", "offset", "size")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = filesystem(path)
         for part in parts:
-            found = []
-            for shard, offset in zip(part.column(1).to_pylist(), part.column(2).to_pylist(), strict=True):
-                with files.open_input_file(f"{root}/ids-{shard:06d}.bin") as f:
-                    found.append(np.frombuffer(f.read_at(length * 2, offset), "<u2").astype(np.int32))
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int32()))], ["slot", "ids"])
+            slots, shards, offsets, sizes = (c.to_numpy() for c in part.columns)
+            begins = np.flatnonzero(np.concatenate(([True], (np.diff(shards) != 0) | (np.diff(offsets) != sizes[:-1]))))
+            for first, end in zip(begins.tolist(), [*begins[1:].tolist(), len(slots)], strict=True):
+                size = int(sizes[first])
+                with files.open_input_file(f"{root}/ids-{shards[first]:06d}.bin") as f:
+                    for at in range(first, end, max(1, READ_BYTES // size)):
+                        stop = min(end, at + max(1, READ_BYTES // size))
+                        data = np.frombuffer(f.read_at((stop - at) * size, int(offsets[at])), f"<u{size // length}")
+                        ids = pa.FixedSizeListArray.from_arrays(pa.array(data.astype(np.int32)), length).cast(pa.list_(pa.int32()))
+                        yield pa.RecordBatch.from_arrays([pa.array(slots[at:stop]), ids], ["slot", "ids"])
 
     return manifest.mapInArrow(batches, "slot long, ids array<int>")

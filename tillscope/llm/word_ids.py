@@ -77,7 +77,8 @@ class WordIds:
     def __init__(self, path: str):
         self._exact, self._merger = Tokenizer.from_file(path), _merger(path)
         vocabulary = self._exact.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.largest = max(vocabulary.values())
+        self._ends = np.zeros(self.largest + 1, dtype=bool)
         self._ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
