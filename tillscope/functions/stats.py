@@ -27,7 +27,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillscope.functions.columns import col_of
@@ -90,3 +92,16 @@ def pearson_from_moments(sxy: str | Column, sxx: str | Column, syy: str | Column
     sxy, sxx, syy = col_of(sxy), col_of(sxx), col_of(syy)
     r = F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
     return F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+
+
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """The median of ``value`` per group, nulls left out; of two middle values their mean.
+
+    Rows are counted by distinct value first, so a group with very many rows is as
+    small as its list of values; running counts over that list find its middle.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    placed = counts.select(*keys, value, F.sum("_n").over(group.orderBy(value)).alias("_upto"), F.sum("_n").over(group).alias("_all"))
+    middle = lambda at: F.min(F.when(F.col("_upto") >= at, F.col(value)))
+    return placed.groupBy(*keys).agg(((middle(F.ceil(F.col("_all") / 2)) + middle(F.floor(F.col("_all") / 2) + 1)) / 2).alias(value))

@@ -1,5 +1,6 @@
 """Analyses over clean sales lines. Each takes ``by``: extra grouping keys."""
 
+from tillscope.operators.bundles import menu_bundles
 from tillscope.operators.discounts import discount_effectiveness
 from tillscope.operators.filters import (
     branch_date_bounds,
@@ -9,7 +10,10 @@ from tillscope.operators.filters import (
     filter_dates,
 )
 from tillscope.operators.menu import menu_leaders, menu_quadrants
+from tillscope.operators.names import unify_names, with_names
 from tillscope.operators.optional import skipped_analyses
+from tillscope.operators.outliers import implausible_sales, judge_prices, sales_with_and_without
+from tillscope.operators.price_changes import price_change_effects
 from tillscope.operators.pricing import (
     price_tier_performance,
     price_tiers,
@@ -57,6 +61,7 @@ from tillscope.operators.trends import (
 )
 
 __all__ = [
+    "implausible_sales", "judge_prices", "menu_bundles", "price_change_effects", "sales_with_and_without", "unify_names", "with_names",
     "approx_monthly_sales", "best_worst_month", "bill_totals", "branch_date_bounds",
     "channel_leaders", "channel_performance", "city_performance", "city_top_items",
     "date_bounds", "dimension_values", "discount_effectiveness", "executive_summary",

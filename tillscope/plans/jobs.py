@@ -20,7 +20,7 @@ from tillscope.sources.tables import current_lines as clean_current_lines
 from tillscope.sources.tables import read_table
 from tillscope.sources.uploads import upload_audit as audit_uploads
 from tillscope.sources.uploads import upload_corrections as compare_resent_files
-from tillscope.storage import table_path, write_table
+from tillscope.storage import materialize, table_path, write_table
 
 TYPED_LINES = "pos_lines"
 TEXT_EXPORT = "pos_export_raw"
@@ -491,5 +491,40 @@ def all_sources_city_performance(spark: SparkSession, data_dir: str) -> DataFram
     return op.city_performance(_all_lines(spark, data_dir))
 
 
+# -- names, keying errors, prices and bundles ----------------------------------
+
+def unify_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one name of every spelling in the lines; also stores the lines with their names as ``unified_lines``."""
+    lines = _lines(spark, data_dir)
+    names = materialize(op.unify_names(lines))
+    write_table(op.with_names(lines, names), table_path(spark, "unified_lines"))
+    return names
+
+
+def implausible_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines keyed in far above their item's price.
+
+    Also stores the other lines as ``plausible_lines`` and each branch's monthly
+    sales with and without the reported ones as ``plausible_monthly_sales``.
+    """
+    lines = _lines(spark, data_dir)
+    judged = materialize(op.judge_prices(op.with_names(lines, op.unify_names(lines, ["menu"]), ["menu"])))
+    write_table(judged.where("not implausible").select(lines.columns), table_path(spark, "plausible_lines"))
+    write_table(op.sales_with_and_without(judged), table_path(spark, "plausible_monthly_sales"))
+    return op.implausible_sales(judged)
+
+
+def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities before and after every price change of an item in a branch, keying errors left out."""
+    lines, roles = _lines(spark, data_dir), ["branch", "menu"]
+    named = op.with_names(lines, op.unify_names(lines, roles), roles)
+    return op.price_change_effects(op.judge_prices(named).where("not implausible"))
+
+
+def menu_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items bought together with each branch's workhorses."""
+    return op.menu_bundles(_lines(spark, data_dir))
+
+
 __all__ = [name for name, value in dict(globals()).items()
            if callable(value) and not name.startswith("_") and getattr(value, "__module__", "") == __name__]

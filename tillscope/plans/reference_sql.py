@@ -606,6 +606,60 @@ ALL_SOURCES_BRANCH_HEALTH = ("WITH " + ALL_LINES + _SERIES.format(keys="branch,
     "FROM current_lines", "FROM all_lines") + _BRANCH_HEALTH)
 
 # Every job with a reference formulation, by job name.
+_NAMES = """,
+spelt AS (
+  SELECT role, value, lines, CASE WHEN role = 'menu' AND plain LIKE '%)' AND contains(plain, '(') THEN trim(split_part(plain, '(', 1)) ELSE plain END AS spelling
+  FROM (SELECT role, value, count(*) AS lines, trim(regexp_replace(value, '\\s+', ' ', 'g')) AS plain
+        FROM (UNPIVOT current_lines ON branch, menu, visit_purpose, payment_method, waiter, city INTO NAME role VALUE value) GROUP BY role, value)
+),
+names AS (
+  SELECT role, value, first_value(spelling) OVER (PARTITION BY role, same ORDER BY spelling_lines DESC, spelling) AS name, lines
+  FROM (SELECT *, nfc_normalize(lower(spelling)) AS same, sum(lines) OVER (PARTITION BY role, spelling) AS spelling_lines FROM spelt)
+)"""
+UNIFY_NAMES = WITH_LINES + _NAMES + "\nSELECT role, value, name, lines FROM names"
+
+_JUDGED = _NAMES + """,
+named AS (
+  SELECT l.* REPLACE (m.name AS menu, b.name AS branch), l.branch AS own_branch,
+         CASE WHEN qty <> 0 AND nett_sales <> 0 THEN abs(nett_sales / qty) END AS unit_price
+  FROM current_lines l JOIN names m ON m.role = 'menu' AND m.value = l.menu JOIN names b ON b.role = 'branch' AND b.value = l.branch
+),
+judged AS (SELECT *, median(unit_price) OVER (PARTITION BY menu) AS typical_price FROM named)"""
+IMPLAUSIBLE_SALES = WITH_LINES + _JUDGED + """
+SELECT line_id, upload_id, sales_date, own_branch AS branch, menu, qty, nett_sales, typical_price, typical_price * qty AS expected_sales
+FROM judged WHERE unit_price > 10 * typical_price"""
+
+PRICE_CHANGE_EFFECTS = WITH_LINES + _JUDGED + """,
+plausible AS (
+  SELECT branch, menu, CAST(date_trunc('month', sales_date) AS DATE) AS month, qty, nett_sales, discount
+  FROM judged WHERE coalesce(unit_price <= 10 * typical_price, TRUE)
+),
+changes AS (
+  SELECT *, lag(new_price) OVER (PARTITION BY branch, menu ORDER BY month) AS old_price
+  FROM (SELECT branch, menu, month, median((nett_sales + discount) / qty) AS new_price FROM plausible
+        WHERE nett_sales > 0 AND qty > 0 GROUP BY ALL)
+),
+items AS (SELECT branch, menu, month, sum(qty) AS qty FROM plausible GROUP BY ALL),
+branches AS (SELECT branch, month, sum(qty) AS qty FROM plausible GROUP BY ALL)
+SELECT branch, menu, month, old_price, new_price,
+  coalesce((SELECT sum(qty) FROM items i WHERE i.branch = c.branch AND i.menu = c.menu AND i.month < c.month AND i.month >= c.month - INTERVAL 3 MONTH), 0) AS quantity_before,
+  coalesce((SELECT sum(qty) FROM items i WHERE i.branch = c.branch AND i.menu = c.menu AND i.month >= c.month AND i.month < c.month + INTERVAL 3 MONTH), 0) AS quantity_after,
+  coalesce((SELECT sum(qty) FROM branches i WHERE i.branch = c.branch AND i.month < c.month AND i.month >= c.month - INTERVAL 3 MONTH), 0) AS branch_before,
+  coalesce((SELECT sum(qty) FROM branches i WHERE i.branch = c.branch AND i.month >= c.month AND i.month < c.month + INTERVAL 3 MONTH), 0) AS branch_after
+FROM changes c WHERE abs(new_price - old_price) >= 1"""
+
+MENU_BUNDLES = BRANCH_MENU_QUADRANTS.replace("WITH ", "WITH quadrants AS (WITH ", 1) + """),
+""" + CURRENT_LINES + """,
+on_bill AS (SELECT DISTINCT branch, bill_number, menu FROM current_lines WHERE bill_number IS NOT NULL),
+of_item AS (SELECT branch, menu, count(*) AS bills FROM on_bill GROUP BY ALL),
+of_branch AS (SELECT branch, count(DISTINCT bill_number) AS bills FROM on_bill GROUP BY ALL)
+SELECT w.branch, w.menu AS workhorse, p.menu AS partner, any_value(a.bills) AS workhorse_bills, any_value(b.bills) AS partner_bills, count(*) AS bills_together,
+       count(*) * any_value(n.bills) / (any_value(a.bills) * any_value(b.bills)) AS lift
+FROM on_bill w JOIN quadrants q ON q.branch = w.branch AND q.menu = w.menu AND q.quadrant = 'workhorse'
+JOIN on_bill p ON p.branch = w.branch AND p.bill_number = w.bill_number AND p.menu <> w.menu
+JOIN of_item a ON a.branch = w.branch AND a.menu = w.menu JOIN of_item b ON b.branch = p.branch AND b.menu = p.menu JOIN of_branch n ON n.branch = w.branch
+GROUP BY w.branch, w.menu, p.menu"""
+
 BY_JOB = {
     "current_lines": CURRENT_LINES_TABLE,
     "filter_dates": FILTER_DATES,
@@ -624,6 +678,10 @@ BY_JOB = {
     "menu_prices": MENU_PRICES,
     "menu_quadrants": MENU_QUADRANTS,
     "branch_menu_quadrants": BRANCH_MENU_QUADRANTS,
+    "unify_names": UNIFY_NAMES,
+    "implausible_sales": IMPLAUSIBLE_SALES,
+    "price_change_effects": PRICE_CHANGE_EFFECTS,
+    "menu_bundles": MENU_BUNDLES,
     "menu_leaders": MENU_LEADERS,
     "branch_menu_leaders": BRANCH_MENU_LEADERS,
     "bill_totals": BILL_TOTALS,
