@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.ipc as ipc
 import pytest
 
+from tillscope.sources import feather as source
 from tillscope.sources.feather import read_feather
 
 
@@ -91,3 +92,40 @@ def test_values_that_do_not_fit_name_the_file(spark):
     write_table(folder, "text.feather", {"id": ["x"]})
     with pytest.raises(Exception, match="column id of .*text.feather"):
         read_feather(spark, folder).collect()
+
+
+def test_only_chosen_columns_are_read(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "wide.feather")
+    write_table(folder, "wide.feather", {"id": list(range(5000)), **{f"note{k}": [f"{k} {i} text" for i in range(5000)] for k in range(20)}})
+
+    class Counted:
+        """A file that counts the bytes read from it."""
+
+        def __init__(self, inner):
+            self.inner, self.read_bytes = inner, 0
+
+        def read(self, n=-1):
+            data = self.inner.read(n)
+            self.read_bytes += len(data)
+            return data
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+    counted = Counted(open(path, "rb"))
+    monkeypatch.setattr(source, "_open", lambda _: pa.PythonFile(counted, mode="r"))
+    reader = source.FeatherReader([path], pa.schema([("id", pa.int64())]), 1)
+    [batch] = reader.read(source.FeatherSlice(path, 0, 1))
+    assert batch.column(0).to_pylist() == list(range(5000))
+    assert counted.read_bytes < 80_000 < os.path.getsize(path) / 10
+
+
+def test_chosen_columns_of_old_and_new_files(spark):
+    import pyarrow.feather as feather
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feather.write_feather(pa.table({"menu": ["a", "b"], "id": [1, 2]}), os.path.join(folder, "old.feather"), version=1)
+    write_table(folder, "new.feather", {"id": [3], "branch": ["x"]})
+    assert sorted(map(tuple, read_feather(spark, folder, columns=["id"]).collect())) == [(1,), (2,), (3,)]
+    assert sorted(r.branch or "" for r in read_feather(spark, folder, columns=["branch"]).collect()) == ["", "", "x"]

@@ -9,6 +9,7 @@ from tillscope.operators.filters import (
     filter_branches,
     filter_dates,
 )
+from tillscope.operators.forecast import forecast_error, staffing_forecast
 from tillscope.operators.menu import menu_leaders, menu_quadrants
 from tillscope.operators.names import unify_names, with_names
 from tillscope.operators.optional import skipped_analyses
@@ -61,6 +62,7 @@ from tillscope.operators.trends import (
 )
 
 __all__ = [
+    "forecast_error", "staffing_forecast",
     "implausible_sales", "judge_prices", "menu_bundles", "price_change_effects", "sales_with_and_without", "unify_names", "with_names",
     "approx_monthly_sales", "best_worst_month", "bill_totals", "branch_date_bounds",
     "channel_leaders", "channel_performance", "city_performance", "city_top_items",

@@ -11,6 +11,8 @@ Every job is lazy except those writes; the caller decides when to act.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope import operators as op
@@ -31,6 +33,8 @@ DEFAULT_PERIOD = ("2024-01-01", "2024-06-30")
 #: The default branch selection: the chain's head-office branch.
 DEFAULT_BRANCHES = ("Dapur Senja Karangsari Pusat #00000",)
 BRANCH = ["branch"]
+#: The day after whose sales the staffing forecast is made by default.
+FORECAST_MADE_ON = "2024-11-30"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,6 +525,18 @@ def price_change_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return op.price_change_effects(op.judge_prices(named).where("not implausible"))
 
 
+def staffing_forecast(spark: SparkSession, data_dir: str, made_on: str = FORECAST_MADE_ON, days: int = 31) -> DataFrame:
+    """Bills to expect in every branch, day and opening hour of the month after ``made_on``.
+
+    Also stores its error on those days beside that of repeating the last week, as ``staffing_forecast_error``.
+    """
+    lines, date = _lines(spark, data_dir), dt.date.fromisoformat(made_on)
+    named = op.with_names(lines, materialize(op.unify_names(lines, BRANCH)), BRANCH)
+    forecast = materialize(op.staffing_forecast(named, date, days))
+    write_table(op.forecast_error(named, forecast, date, days), table_path(spark, "staffing_forecast_error"))
+    return forecast
+
+
 def menu_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items bought together with each branch's workhorses."""
     return op.menu_bundles(_lines(spark, data_dir))

@@ -172,6 +172,21 @@ class FeatherSlice(InputPartition):
     legacy: bool = False
 
 
+def _legacy_schema(f: pa.NativeFile) -> pa.Schema:
+    """The schema of a V1 file, which has no footer to read: columns are looked at one after another, so only one is in memory."""
+    feather.read_table(f, columns=[])
+    fields: list[pa.Field] = []
+    while True:
+        f.seek(0)
+        try:
+            fields.append(feather.read_table(f, columns=[len(fields)]).schema.field(0))
+        except pa.ArrowInvalid as exc:
+            if "out of bounds" not in str(exc):
+                raise
+            f.seek(0)
+            return pa.schema(fields)
+
+
 def _footer(path: str) -> tuple[pa.Schema, int, int, bool]:
     """Schema, record batch count and size of a file (V1 files count as one batch)."""
     try:
@@ -182,8 +197,7 @@ def _footer(path: str) -> tuple[pa.Schema, int, int, bool]:
                 return reader.schema, reader.num_record_batches, size, False
             except pa.ArrowInvalid:
                 f.seek(0)
-                table = feather.read_table(f)
-                return table.schema, 1, size, True
+                return _legacy_schema(f), 1, size, True
     except FeatherReadError:
         raise
     except Exception as exc:
@@ -217,10 +231,14 @@ class FeatherReader(DataSourceReader):
         try:
             with _open(partition.path) as f:
                 if partition.legacy:
-                    for batch in feather.read_table(f).to_batches():
+                    names = set(_legacy_schema(f).names)
+                    for batch in feather.read_table(f, columns=[n for n in self.target.names if n in names]).to_batches():
                         yield plain_batch(batch, self.target)
                     return
-                reader = ipc.open_file(f)
+                names = ipc.open_file(f).schema.names
+                wanted = [k for k, name in enumerate(names) if name in self.target.names]
+                # With no column in common, one is read for its number of rows.
+                reader = ipc.open_file(f, options=ipc.IpcReadOptions(included_fields=wanted or [0]))
                 for i in range(partition.first, partition.last):
                     yield plain_batch(reader.get_batch(i), self.target)
         except Exception as exc:
