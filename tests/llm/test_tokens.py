@@ -124,3 +124,19 @@ def test_edited_counts_continue_from_an_earlier_result(spark):
     again = count_edited(count_edited(docs).join(docs.select("doc_id", "edits"), "doc_id")).where("doc_id = 1").first()
     assert again.tokens_before == got[1].tokens_after
     assert again.tokens_after == len(token_trees.encoder(token_trees.default_path()).encode_ordinary(again.text))
+
+
+def test_long_runs_of_blanks_count_as_the_tokenizers():
+    exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ["a" + " " * 9000 + "b", " " * 5000, "x\n" + "\n" * 5000 + "é " + "\t" * 4096 + "1", " " * 4095 + "a"]:
+        assert token_trees.count_tokens(text, token_trees.default_path()) == len(exact.encode(text, add_special_tokens=False).ids)
+    assert token_trees.count_tokens(" " * 1_000_000 + "a", token_trees.default_path()) > 1
+
+
+def test_an_edit_after_a_large_insertion_encodes_little():
+    tree = TokenTree(split_leaves("few words here"), token_trees.default_path())
+    tree.edit(4, 4, "many more words " * 50_000)
+    tree.encoded = 0
+    tree.edit(400_000, 400_001, "x")
+    assert tree.encoded < 10 * token_trees.LEAF and max(map(len, tree.leaves)) < 2 * token_trees.LEAF
+    assert tree.tokens[1] == token_trees.count_tokens("".join(tree.leaves), token_trees.default_path())

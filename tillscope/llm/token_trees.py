@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 LEAF = 1024
 #: The split pattern of the .tiktoken vocabularies.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONGEST_BLANK = 4096
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{%d,}" % LONGEST_BLANK)
 _CUT = re.compile(r"(?<=[!-~])(?= [!-~])")
 
 
@@ -39,6 +41,22 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@functools.cache
+def _one_piece(path: str) -> tiktoken.Encoding:
+    """An encoder that merges a text without splitting it first."""
+    return tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=encoder(path)._mergeable_ranks, special_tokens={})
+
+
+def count_tokens(text: str, path: str) -> int:
+    """Tokens of a text. The pattern can't match very long runs of blanks, which are merged in one piece up to their last character."""
+    count, at = 0, 0
+    for run in _LONG_BLANK.finditer(text) if len(text) >= LONGEST_BLANK else ():
+        end = run.end() if run.end() == len(text) else run.end() - 1
+        count += len(encoder(path).encode_ordinary(text[at : run.start()])) + len(_one_piece(path).encode_ordinary(text[run.start() : end]))
+        at = end
+    return count + len(encoder(path).encode_ordinary(text[at:]))
+
+
 def split_leaves(text: str) -> list[str]:
     """The leaves of a text; one that has no place to cut is a single leaf."""
     out, at = [], 0
@@ -52,18 +70,21 @@ class TokenTree:
     """Leaves of one text under a binary tree; node ``k`` sums nodes ``2k`` and ``2k + 1``."""
 
     def __init__(self, leaves: list[str], path: str, tokens: list[int] | None = None):
-        self._encoder, self.encoded = encoder(path), 0
+        self._path, self.encoded = path, 0
+        self._build(leaves, tokens or list(map(self._count, leaves)))
+
+    def _build(self, leaves: list[str], tokens: list[int]) -> None:
         self.leaves = leaves
         self._first = 1 << (len(leaves) - 1).bit_length()
         self.chars, self.tokens = [0] * (2 * self._first), [0] * (2 * self._first)
         self.chars[self._first : self._first + len(leaves)] = map(len, leaves)
-        self.tokens[self._first : self._first + len(leaves)] = tokens or map(self._count, leaves)
+        self.tokens[self._first : self._first + len(leaves)] = tokens
         for k in range(self._first - 1, 0, -1):
             self._sum(k)
 
     def _count(self, text: str) -> int:
         self.encoded += len(text)
-        return len(self._encoder.encode_ordinary(text))
+        return count_tokens(text, self._path)
 
     def _sum(self, k: int) -> None:
         self.chars[k] = self.chars[2 * k] + self.chars[2 * k + 1]
@@ -90,7 +111,11 @@ class TokenTree:
         new = old[: start - at] + text + old[end - at :]
         parts = split_leaves(new)
         room = last - first + 1
-        parts = [*parts[: room - 1], "".join(parts[room - 1 :])] if len(parts) >= room else parts + [""] * (room - len(parts))
+        if len(parts) > room:  # a long insertion: only the new leaves are encoded, the tree over them is built again
+            known = self.tokens[self._first : self._first + len(self.leaves)]
+            self._build([*self.leaves[:first], *parts, *self.leaves[last + 1 :]], [*known[:first], *map(self._count, parts), *known[last + 1 :]])
+            return
+        parts += [""] * (room - len(parts))
         for leaf, part in enumerate(parts, first):
             k = leaf + self._first
             self.leaves[leaf], self.chars[k], self.tokens[k] = part, len(part), self._count(part)
