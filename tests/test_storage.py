@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tillscope.storage import newest_table, write_table
+from tillscope.storage import newest_table, qualified, table_path, write_table
 
 
 def test_newest_complete_version_is_current(spark):
@@ -15,3 +15,8 @@ def test_newest_complete_version_is_current(spark):
     os.mkdir(f"{path}/{'9' * 20}-stopped")  # a write that never finished
     assert first.count() == 3
     assert newest_table(spark, path).count() == 2
+
+
+def test_paths_name_their_file_system(spark):
+    assert table_path(spark, "x").startswith("file:/")
+    assert qualified(spark, "/a/b/") == "file:/a/b" and qualified(spark, "file:///a") == "file:/a"

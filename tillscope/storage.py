@@ -27,7 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
     if path:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(path)
-        return path.rstrip("/")
+        return qualified(spark, path)
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -37,6 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system: one without a scheme lies on the cluster's default file system, as for Spark itself."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(place).toString().rstrip("/")
+
+
 def table_path(spark: SparkSession, *parts: str) -> str:
     """Path of a table this library writes, under the shared folder."""
     return "/".join([shared_dir(spark), ROOT_NAME, *parts])
