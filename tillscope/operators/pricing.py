@@ -240,9 +240,12 @@ def priced_items(lines: DataFrame, by: Sequence[str] = (), min_items: int = MIN_
 def price_tiers(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per priced item: its average price, tier 1 to 4 and tier label."""
     df, keys = keyed(lines, by)
-    out = priced_items(df, keys).select(
-        *keys, "menu", "avg_price", "tier", tier_label(F.col("tier")).alias("tier_label"))
-    return finish(out, by)
+    return finish(tiers_of_items(priced_items(df, keys), keys), by)
+
+
+def tiers_of_items(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same from items already priced."""
+    return priced.select(*keys, "menu", "avg_price", "tier", tier_label(F.col("tier")).alias("tier_label"))
 
 
 def with_price_tier(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -261,9 +264,13 @@ def price_tier_performance(lines: DataFrame, by: Sequence[str] = ()) -> DataFram
     same numbers, without joining every line to its tier.
     """
     df, keys = keyed(lines, by)
-    out = (
-        priced_items(df, keys)
-        .groupBy(*keys, "tier")
+    return finish(tier_totals(priced_items(df, keys), keys), by)
+
+
+def tier_totals(priced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same from items already priced."""
+    return (
+        priced.groupBy(*keys, "tier")
         .agg(
             F.count(F.lit(1)).alias("items"),
             total("quantity").alias("quantity"),
@@ -272,4 +279,3 @@ def price_tier_performance(lines: DataFrame, by: Sequence[str] = ()) -> DataFram
         .select(*keys, "tier", tier_label(F.col("tier")).alias("tier_label"), "items", "quantity", "sales")
         .orderBy(*keys, "tier")
     )
-    return finish(out, by)
