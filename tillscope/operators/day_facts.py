@@ -82,10 +82,11 @@ def _service(lines: DataFrame) -> DataFrame:
     )
 
 
-def store_day_facts(lines: DataFrame, folder: str) -> DayFacts:
+def store_day_facts(lines: DataFrame, folder: str, by_day: bool = True) -> DayFacts:
     """Sum up ``lines`` per day into tables under ``folder``, a new folder, and return them.
 
-    Rows are laid out by day, so a period reads only its own part of each table.
+    ``by_day`` lays rows out by day, so a period reads only its own part of each
+    table. It costs one more shuffle, which tables that are read whole don't need.
     """
     tables = {"bills": _bills(lines), "items": _items(lines)}
     if not missing_columns(lines, "hourly_service"):
@@ -93,7 +94,9 @@ def store_day_facts(lines: DataFrame, folder: str) -> DayFacts:
     spread = {"bills": "bill_number", "items": "menu", "service": "bill_number"}
 
     def store(name: str) -> None:
-        tables[name].repartitionByRange("sales_date", "branch", spread[name]).write.parquet(f"{folder}/{name}")
+        table = tables[name]
+        laid_out = table.repartitionByRange("sales_date", "branch", spread[name]) if by_day else table
+        laid_out.write.parquet(f"{folder}/{name}")
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         list(pool.map(inheritable_thread_target(lines.sparkSession)(store), tables))

@@ -166,7 +166,7 @@ def refresh(
     """
     folder = f"{out_dir}/{uuid.uuid4().hex}"
     selection = op.filter_branches(op.filter_dates(lines, start, end), branches)
-    facts = store_day_facts(selection, f"{folder}/day_facts")
+    facts = store_day_facts(selection, f"{folder}/day_facts", by_day=False)
     counts = [
         df.groupBy().count().select(F.lit(name).alias("table"), F.col("count").alias("rows"),
                                     F.lit(f"{folder}/{name}").alias("path"))
