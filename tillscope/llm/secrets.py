@@ -21,8 +21,15 @@ RUN = "[A-Za-z0-9+/_-]"
 LONG = RUN + "{12,}"
 NAMES = "(?i)pass|pwd|secret|token|api|auth|cred|key"
 NAMED = f"(?:{NAMES})[^=:,;&?@]{{0,60}}[=:]+[^A-Za-z0-9=:,;&]*"  # a telling name and its "=" or ":"
-# What lies before a value, and the value: a long run, or any run that starts the word or follows "=" or ":".
-PIECE = rf"(?s)\G(.*?)((?:{LONG}|(?<=(?:^|[=:])[^A-Za-z0-9]{{0,3}}){RUN}+)(?:={{1,2}}(?![\"']?[A-Za-z0-9=]))?)"
+QUOTES = "\"'`"
+# Marks that belong to a value only if more of it follows; "&", "," and ";" may also lead to the next name.
+ENDS = rf"[.:)}}\]>](?![.,;:&)}}\]>{QUOTES}]{{0,8}}(?:\s|$))|[,;&](?![^=:\s]{{0,60}}[=:]|[.,;:&)}}\]>{QUOTES}]{{0,8}}(?:\s|$))"
+# A value given to a telling name, symbols included: all between two quotes, or else up to the end of the word or the next name.
+WHOLE = rf"(?:(?<=[{QUOTES}])[^\s{QUOTES}]+(?=[{QUOTES}])|(?:[^\s{QUOTES}.,;:&)}}\]>]|{ENDS})+)"
+GIVEN = rf"(?<=[=:][{QUOTES}(\[{{<]{{0,3}})(?<=(?:{NAMES})[^=:,;&?@]{{0,60}}[=:]{{1,3}}[{QUOTES}(\[{{<]{{0,3}})(?![{QUOTES}(\[{{<=:]|(?:{NAMES})[^=:\s]{{0,60}}[=:])"
+NAME_BEFORE = "    key="  # stands for a telling name in the words before; the blanks keep it from being taken for a value
+# What lies before a value, and the value: one given to a telling name, a long run, or any run that starts the word or follows "=" or ":".
+PIECE = rf"(?s)\G(.*?)((?:{GIVEN}{WHOLE}|{LONG}|(?<=(?:^|[=:])[^A-Za-z0-9]{{0,3}}){RUN}+)(?:={{1,2}}(?![\"']?[A-Za-z0-9=]))?)"
 TRIAL = r"(?i)test|example|sample|mock|fixture|docs?/"
 FEATURES = ("length", "changes", "digits", "capitals", "variety", "coverage", "hint", "assigned", "trial")
 BROADCAST_WORDS, COMMON = 200_000, 5
@@ -36,12 +43,14 @@ def _values(texts: DataFrame) -> DataFrame:
     at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), able)
     around = F.transform(at, lambda i: F.struct(i.alias("position"), word(i).alias("word"), before(i).alias("before")))
     found = texts.select("doc_id", "path", F.explode(around).alias("f")).select("doc_id", "path", "f.*")
-    part = lambda group: F.regexp_extract_all("word", F.lit(PIECE), F.lit(group))
-    found = found.select("doc_id", "path", "position", "before", part(0).alias("pieces"), part(1).alias("gaps"), part(2).alias("values"))
-    ends = F.aggregate("pieces", F.array(F.lit(0)), lambda done, p: F.array_append(done, F.element_at(done, -1) + F.length(p)))
+    found = found.withColumn("lead", F.when(F.col("before").rlike(NAMED + "$"), NAME_BEFORE).otherwise(""))
+    part = lambda group: F.regexp_extract_all(F.concat("lead", "word"), F.lit(PIECE), F.lit(group))
+    found = found.select("doc_id", "path", "position", "before", "lead", part(0).alias("pieces"), part(1).alias("gaps"), part(2).alias("values"))
+    ends = F.aggregate("pieces", F.array(-F.length("lead")), lambda done, p: F.array_append(done, F.element_at(done, -1) + F.length(p)))
     pieces = F.transform("values", lambda v, k: F.struct(
         v.alias("value"), (F.get("ends", k) + F.length(F.get("gaps", k))).alias("offset"),
-        F.concat(F.when(k == 0, F.col("before")).otherwise(F.get("pieces", k - 1)), F.get("gaps", k)).alias("nearby")))
+        F.when(k == 0, F.concat("before", F.substring(F.get("gaps", k), F.length("lead") + 1, F.length(F.get("gaps", k)))))
+        .otherwise(F.concat(F.get("pieces", k - 1), F.get("gaps", k))).alias("nearby")))
     found = found.withColumn("ends", ends).select("doc_id", "path", "position", F.explode(pieces).alias("v")).select("doc_id", "path", "position", "v.*")
     found = found.withColumn("named", F.col("nearby").rlike(NAMED + "$"))
     return found.where(F.col("named") | F.col("value").rlike("[0-9]") & F.col("value").rlike(LONG))
@@ -53,7 +62,7 @@ def _common(docs: DataFrame, needed: DataFrame) -> DataFrame:
     Letters within a longer value are no word, nor is a value after a telling name. Every
     text marks one of 64 bits by its hash, so copies of a text count once.
     """
-    text = F.regexp_replace("text", NAMED + RUN + "+", " ")
+    text = F.regexp_replace("text", NAMED + WHOLE, " ")
     spoken = docs.select(F.expr("shiftleft(1L, cast(pmod(xxhash64(text), 64) as int))").alias("bit"), F.explode(F.split(F.lower(text), r"[^\p{L}0-9+/_=-]+")).alias("run"))
     return spoken.join(needed, "run").groupBy("run").agg(F.bit_count(F.bit_or("bit")).alias("texts")).where(F.col("texts") >= COMMON).select("run")
 
@@ -62,7 +71,8 @@ def findings(docs: DataFrame, path: str) -> DataFrame:
     """All values that could be credentials, with ``doc_id``, ``position`` (word number from 0), ``offset`` in the word, ``value``, ``named`` and ``FEATURES``.
 
     ``path`` names the column that says where a document comes from. ``named`` values directly
-    follow a name such as "password" and "=" or ":". Null texts have no findings.
+    follow a name such as "password" and "=" or ":", and keep their symbols. Null texts have
+    no findings, and repeated documents repeat theirs. Texts of any length are read whole.
     """
     texts = docs.where(F.col("text").rlike("[0-9=:]")).select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.split("text", r"\s+").alias("words"))
     found = materialize(_values(texts))
