@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -14,6 +15,8 @@ from tillscope import operators as op
 from tillscope.sources.tables import clean_lines
 from tillscope.streaming import till_files
 
+SALES = till_files.BRANCH_MONTHLY_SALES
+
 
 def land(spark, folder, upload_ids):
     """Write the made-up rows of each upload as one file, stamped with its arrival time."""
@@ -61,25 +64,48 @@ def test_hourly_stream_equals_batch(spark):
     assert diff_rows(rows(got), rows(want)) == []
 
 
+def apply(spark, state, partitions=None):
+    till_files.start_applying(spark, SALES, state, pos_lines(spark).schema, partitions).awaitTermination()
+    return till_files.current_result(spark, SALES, state, partitions)
+
+
 def test_replayed_batches_count_once(spark):
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spec = till_files.BRANCH_MONTHLY_SALES
     lines, ups = pos_lines(spark), uploads(spark)
     batches = [lines.where(f"upload_id in {ids}") for ids in ("(1, 2)", "(3)", "(4)")]
     for batch_id, batch in enumerate(batches):
-        till_files._apply_batch(spec, lambda: ups, state, 4, batch, batch_id)
-        till_files._apply_batch(spec, lambda: ups, state, 4, batch, batch_id)  # replay after a failure
-    got = till_files.current_result(spark, spec, state)
+        till_files.record_changes(SALES, lambda: ups.where("upload_id < 3" if batch_id == 0 else "true"), state, batch, batch_id)
+        if batch_id == 1:
+            apply(spark, state)  # the first try has been applied when the batch is replayed
+        till_files.record_changes(SALES, lambda: ups, state, batch, batch_id)
     want = op.monthly_sales(clean_lines(lines, ups), ["branch"])
-    assert diff_rows(rows(got), rows(want.select(*got.columns))) == []
+    for partitions in (None, 3):  # the second starts afresh from the recorded changes
+        got = apply(spark, state, partitions)
+        assert diff_rows(rows(got), rows(want.select(*got.columns))) == []
 
 
 def test_replacement_registered_later_withdraws_the_file(spark):
     state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    spec, lines = till_files.BRANCH_MONTHLY_SALES, pos_lines(spark)
+    lines = pos_lines(spark)
     registered = [uploads(spark).where("upload_id < 3"), uploads(spark)]
     for batch_id, ids in enumerate(("(1, 2)", "(4)")):  # the replacing file itself has not landed yet
-        till_files._apply_batch(spec, lambda: registered[batch_id], state, 4, lines.where(f"upload_id in {ids}"), batch_id)
-    got = till_files.current_result(spark, spec, state)
-    assert {(r.branch, str(r.month)) for r in got.collect()} == {
+        till_files.record_changes(SALES, lambda: registered[batch_id], state, lines.where(f"upload_id in {ids}"), batch_id)
+    assert {(r.branch, str(r.month)) for r in apply(spark, state).collect()} == {
         ("A", "2023-11-01"), ("B", "2024-02-01"), ("C", "2024-03-01")}
+
+
+def test_a_batch_reads_no_history(spark):
+    """Changes of batches that brought no withdrawn upload are spoilt, so reading them would fail."""
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, known = pos_lines(spark), lambda: uploads(spark).where("upload_id <= 2")
+    for batch_id, upload in enumerate((1, 2)):
+        till_files.record_changes(SALES, known, state, lines.where(f"upload_id = {upload}"), batch_id)
+    apply(spark, state)
+    for name in glob.glob(f"{state}/changes/batch_id=1/*.parquet"):
+        with open(name, "r+b") as file:
+            file.write(b"spoilt")
+            file.truncate()
+    till_files.record_changes(SALES, lambda: uploads(spark), state, lines.where("upload_id in (3, 4)"), 2)
+    got = apply(spark, state)
+    want = op.monthly_sales(clean_lines(lines, uploads(spark)), ["branch"])
+    assert diff_rows(rows(got), rows(want.select(*got.columns))) == []

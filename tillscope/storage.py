@@ -49,22 +49,24 @@ def table_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), ROOT_NAME, *parts])
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, number: int = 0) -> DataFrame:
     """Write ``df`` as the newest version of the table at ``path`` and return it.
 
     Earlier versions stay as they are, so a failed write leaves the last one
     current and nobody's reading is disturbed. Remove old versions when no job
-    uses them any more.
+    uses them any more. Versions are in order of ``number``, then of time.
     """
-    version = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex}"
+    version = f"{path}/{number:012d}-{time.time_ns():020d}-{uuid.uuid4().hex}"
     df.write.parquet(version)
     return df.sparkSession.read.parquet(version)
 
 
-def newest_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest completely written version of the table at ``path``."""
+def newest_table(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The newest completely written version of the table at ``path``, of those numbered below ``before`` if given."""
     fs, root = filesystem(path)
-    versions = sorted(f.base_name for f in fs.get_file_info(pafs.FileSelector(root)))
+    versions = sorted(f.base_name for f in fs.get_file_info(pafs.FileSelector(root, allow_not_found=True)))
+    if before is not None:
+        versions = [v for v in versions if int(v.split("-")[0]) < before]
     done = [v for v in versions if fs.get_file_info(f"{root}/{v}/_SUCCESS").type == pafs.FileType.File]
     if not done:
         raise FileNotFoundError(f"no complete version of {path}")

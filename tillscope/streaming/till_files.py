@@ -1,251 +1,250 @@
 """Keeping sales results current while till files stream in.
 
-Till export files land in a folder and are read with Structured Streaming in
-arrival order (the file source takes the oldest files first; a file is never
-split across micro-batches). Each micro-batch is applied by ``foreachBatch``.
-
-Exact distinct bill counts add up across buckets of bill numbers (a bill
-number falls in exactly one bucket), so all state is kept per *cell*: the
-result's partition key (month or order hour) and a hash bucket of the bill
-number.
-
-1. The batch's clean rows are reduced to a bill-grain ledger (group keys, bill
-   number, upload, measures) and appended under ``ledger/``, partitioned by
-   cell.
-2. Its uploads are appended under ``applied/`` with the cells each touched.
-3. The uploads table is read afresh. Every cell the batch touches, plus every
-   cell of an upload whose replacement was registered since the last batch, is
-   recomputed from that cell's ledger rows without replaced uploads, and
-   overwritten in place under ``result/`` (dynamic partition overwrite). The
-   replaced uploads are then noted under ``withdrawn/``.
-
-A batch reads the whole ledger of the cells it touches, so choose enough buckets
-for cells to stay small. Spark's file commit protocol writes a batch's files whole or not at
-all, and the checkpoint resumes after the last committed batch; if a batch is
-replayed after its files were committed, its ledger and log rows appear twice
-with the same batch id and are de-duplicated on reading, so nothing is counted
-twice or lost. Late rows have no cut-off: they land in their own cell.
+Two streaming queries share a state folder:
+
+1. ``record_changes`` reads the landing folder in arrival order and reduces
+   each batch of files to its *changes*: one row per group, bill and upload, with
+   the amounts it adds. When a replacement is registered, the rows the replaced
+   upload once added are written again with the opposite sign.
+2. ``count_lines`` keeps one number per group and bill: how many of its lines
+   count. Compared with the changes of the batch, it tells which bills start or stop
+   counting, so distinct bills stay exact. ``add_to_result`` adds both to the
+   last result, which has one row a group.
+
+A batch therefore reads its own files and changes, the last result, and the changes of
+the batches that brought an upload withdrawn just now; never the rest of the history.
+Besides, it reads a log with one row per upload.
+
+After a stop both queries resume with the first batch not committed. The changes of a
+batch appear all at once, under its number, and are never written again, so nothing
+counts twice. Late rows have no cut-off. Amounts are added up as integers, so what
+is withdrawn leaves no remainder; only amounts too large to be sales (``HUGE``) are added
+as floating-point numbers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from decimal import Decimal
 
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tillscope.functions.columns import month_start
+from tillscope.functions.columns import HUGE, UNITS, month_start, ratio_or_zero
 from tillscope.operators.service import prep_lines
 from tillscope.sources.tables import canonical_line, replaced_uploads
+from tillscope.storage import filesystem, newest_table, write_table
 
-MARKER = "_empty"
-BUCKET = "_bucket"
 BATCH = "batch_id"
 #: Till files per micro-batch: files hold a few hundred to a few thousand rows, so
 #: this makes batches of about a hundred thousand rows, which amortises the
 #: fixed cost of a batch (a handful of small Spark jobs).
 FILES_PER_TRIGGER = 64
-#: Buckets of bill numbers per result key. More buckets make each batch read a
-#: smaller share of the ledger, at the cost of more, smaller files: choose it so
-#: one cell of the ledger holds on the order of a hundred megabytes. It is fixed
-#: for the life of a state folder.
-BUCKETS = 4
+LOG_SCHEMA = f"upload_id bigint, withdrawn boolean, {BATCH} bigint"
+#: Keeps the state of bills on the executors' disks instead of in their memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
-class LedgerSpec:
-    """How one result is kept: its partition key, group keys, ledger and result aggregates.
+class KeptResult:
+    """A result kept current: its groups, the integer or double ``amounts`` added up per group, and its final columns.
 
-    ``cell_aggs`` must add up across buckets: sums, and distinct counts of the
-    bill number; ``combine`` adds the cells of a group up again.
+    ``select`` turns clean lines into rows with the group keys, ``bill_number`` and ``upload_id``.
+    ``finish`` gets the group keys, ``lines``, ``bills`` and the amounts.
     """
 
-    name: str
-    part_key: str
     group_keys: tuple[str, ...]
-    to_ledger: Callable[[DataFrame], DataFrame]
-    ledger_aggs: Callable[[], list[Column]]
-    cell_aggs: Callable[[], list[Column]]
-    combine: Callable[[], list[Column]]
+    select: Callable[[DataFrame], DataFrame]
+    amounts: Callable[[], dict[str, Column]]
     finish: Callable[[DataFrame], DataFrame]
 
 
-def bucket_of(bill: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.coalesce(bill, F.lit(""))), F.lit(buckets)).cast("int")
+def _additions(kept: KeptResult, rows: DataFrame) -> DataFrame:
+    """What the till rows add: one row per group, bill and upload."""
+    lines = kept.select(canonical_line(rows.where(F.col("sales_date").isNotNull())))
+    sums = [F.sum(amount).alias(name) for name, amount in kept.amounts().items()]
+    return lines.groupBy(*kept.group_keys, "bill_number", "upload_id").agg(F.count(F.lit(1)).alias("lines"), *sums)
+
+
+def _log(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """Uploads that arrived or were withdrawn up to a batch."""
+    path = f"{state_dir}/uploads"
+    fs, local = filesystem(path)
+    fs.create_dir(local, recursive=True)
+    return spark.read.schema(LOG_SCHEMA).parquet(path).where(F.col(BATCH) <= batch_id)
+
+
+def record_changes(kept: KeptResult, uploads: Callable[[], DataFrame], state_dir: str, rows: DataFrame, batch_id: int) -> None:
+    """Write the changes that a batch of till rows, and replacements registered since the last one, make."""
+    spark, folder = rows.sparkSession, f"{state_dir}/changes/{BATCH}={batch_id}"
+    fs, local = filesystem(folder)
+    if fs.get_file_info(local).type == pafs.FileType.Directory:  # a replay
+        return
+    log = _log(spark, state_dir, batch_id)
+    if log.where(F.col(BATCH) == batch_id).isEmpty():
+        arrived = rows.select("upload_id", F.lit(False).alias("withdrawn")).distinct()
+        replaced = replaced_uploads(uploads()).distinct().join(log.where("withdrawn"), "upload_id", "left_anti")
+        decided = arrived.unionByName(replaced.withColumn("withdrawn", F.lit(True)))
+        # One file, so that the decisions of a batch are there either whole or not at all.
+        decided.withColumn(BATCH, F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("append").parquet(f"{state_dir}/uploads")
+        log = _log(spark, state_dir, batch_id)
+    withdrawn = log.where("withdrawn").select("upload_id", F.col(BATCH).alias("since")).distinct()
+    changes = _additions(kept, rows.join(withdrawn, "upload_id", "left_anti"))
+    now = withdrawn.where(F.col("since") == batch_id).select("upload_id")
+    brought = log.where(~F.col("withdrawn") & (F.col(BATCH) < batch_id)).join(now, "upload_id", "left_semi")
+    folders = [f"{state_dir}/changes/{BATCH}={r[0]}" for r in brought.select(BATCH).distinct().collect()]
+    if folders:
+        negated = [(-F.col(c)).alias(c) for c in ("lines", *kept.amounts())]
+        keys = [*kept.group_keys, "bill_number", "upload_id"]
+        added = spark.read.option("basePath", f"{state_dir}/changes").schema(_with_batch(changes.schema)).parquet(*folders)
+        added = added.where("lines > 0").join(now, "upload_id", "left_semi")
+        changes = changes.unionByName(added.select(*keys, *negated))
+    written = f"{state_dir}/unfinished/{batch_id}-{uuid.uuid4().hex}"
+    changes.write.parquet(written)
+    fs.create_dir(local.rsplit("/", 1)[0], recursive=True)
+    fs.move(filesystem(written)[1], local)  # readers see all changes of a batch or none
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(BATCH, LongType())])
+
+
+def count_lines(kept: KeptResult, changes: DataFrame) -> DataFrame:
+    """Stream of the changed bills of each group: how many lines count now, and the last batch that changed it."""
+    return changes.groupBy(*kept.group_keys, "bill_number").agg(F.sum("lines").alias("now"), F.max(BATCH).alias("upto"))
+
+
+def add_to_result(kept: KeptResult, changes: Callable[[], DataFrame], path: str, counted: DataFrame, batch_id: int) -> None:
+    """Write the result after a batch: the one before it plus what the changes of the ``counted`` bills add.
+
+    A group's ``upto`` is the last recorded batch it holds; later ones are new.
+    """
+    try:
+        last = newest_table(counted.sparkSession, path, before=batch_id)
+        done = last.agg(F.max("upto")).first()[0]
+    except FileNotFoundError:  # the first batch
+        last, done = None, None
+    keys, summed = [*kept.group_keys, "bill_number"], ["lines", *kept.amounts()]
+    new = changes() if done is None else changes().where(F.col(BATCH) > done)
+    same = [new[k].eqNullSafe(counted[k]) for k in keys]
+    # A batch recorded meanwhile is left to the next run.
+    bills = new.join(counted, [*same, new[BATCH] <= counted["upto"]]).groupBy(*(new[k] for k in keys)).agg(
+        *(F.sum(c).alias(c) for c in summed), F.max("now").alias("now"), F.max("upto").alias("upto"))
+    counts = lambda lines: F.when(F.col("bill_number").isNotNull() & (lines > 0), 1).otherwise(0)
+    added = bills.select(*kept.group_keys, *summed, "upto", (counts(F.col("now")) - counts(F.col("now") - F.col("lines"))).cast("bigint").alias("bills"))
+    both = added if last is None else added.unionByName(last)
+    write_table(both.groupBy(*kept.group_keys).agg(*(F.sum(c).alias(c) for c in ("bills", *summed)), F.max("upto").alias("upto")), path, number=batch_id)
+
+
+@contextmanager
+def _settings(spark: SparkSession, **values: str) -> Iterator[None]:
+    """Session settings for a query started inside; a stream keeps those it starts with."""
+    names = {k: k.replace("__", ".") for k in values}
+    old = {name: spark.conf.get(name, None) for name in names.values()}
+    for k, name in names.items():
+        spark.conf.set(name, values[k])
+    try:
+        yield
+    finally:
+        for name, value in old.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def _applied(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
-    log = spark.read.parquet(f"{state_dir}/applied").where(F.col(BATCH) <= batch_id)
-    return log.dropDuplicates([BATCH, "upload_id"])
-
-
-def _apply_batch(spec: LedgerSpec, uploads: Callable[[], DataFrame], state_dir: str, buckets: int,
-                 batch: DataFrame, batch_id: int) -> None:
-    spark = batch.sparkSession
-    cell = [spec.part_key, BUCKET]
-    lines = canonical_line(batch.where(F.col("sales_date").isNotNull()))
-    entries = (
-        spec.to_ledger(lines)
-        .withColumn(BUCKET, bucket_of(F.col("bill_number"), buckets))
-        .groupBy(*spec.group_keys, BUCKET, "bill_number", "upload_id")
-        .agg(*spec.ledger_aggs())
-        .withColumn(BATCH, F.lit(batch_id))
-    ).persist()
-    # One file per cell and batch: rows of a cell are brought together first.
-    entries.repartition(*cell).write.mode("append").partitionBy(*cell).parquet(f"{state_dir}/ledger")
-    cells_of = entries.select("upload_id", F.struct(*cell).alias("_cell")).distinct().groupBy(
-        "upload_id").agg(F.collect_list("_cell").alias("cells"))
-    arrived = batch.select("upload_id").distinct().join(cells_of, "upload_id", "left").withColumn(BATCH, F.lit(batch_id))
-    arrived.write.mode("append").parquet(f"{state_dir}/applied")
-    own_cells = entries.select(*cell).distinct()
-
-    applied = _applied(spark, state_dir, batch_id)
-    withdrawn = replaced_uploads(uploads()).distinct()
-    noted = _read(spark, f"{state_dir}/withdrawn")
-    replaced_now = withdrawn if noted is None else withdrawn.join(
-        noted.where(F.col(BATCH) < batch_id), "upload_id", "left_anti")
-    their_cells = (
-        applied.join(replaced_now, "upload_id", "left_semi")
-        .select(F.explode("cells").alias("_c"))
-        .select(F.col(f"_c.{spec.part_key}").alias(spec.part_key), F.col(f"_c.{BUCKET}").alias(BUCKET))
-    )
-    touched = [tuple(r) for r in own_cells.unionByName(their_cells).distinct().collect()]
-    entries.unpersist()
-    if touched:
-        _recompute(spec, touched, own_cells.schema, withdrawn, state_dir, batch_id)
-    replaced_now.withColumn(BATCH, F.lit(batch_id)).write.mode("append").parquet(f"{state_dir}/withdrawn")
-
-
-def _recompute(spec: LedgerSpec, touched: list[tuple], schema: StructType, withdrawn: DataFrame,
-               state_dir: str, batch_id: int) -> None:
-    """Overwrite the result of the ``touched`` cells from their ledger rows."""
-    spark, cell = withdrawn.sparkSession, [spec.part_key, BUCKET]
-    parts = sorted({t[0] for t in touched})
-    bucket_ids = sorted({t[1] for t in touched})
-    touched_df = spark.createDataFrame(touched, schema)
-    ledger = (
-        spark.read.parquet(f"{state_dir}/ledger")
-        .where(F.col(spec.part_key).isin(parts) & F.col(BUCKET).isin(bucket_ids) & (F.col(BATCH) <= batch_id))
-        .join(F.broadcast(touched_df), cell, "left_semi")
-        .dropDuplicates([*spec.group_keys, BUCKET, "bill_number", "upload_id", BATCH])
-        .join(withdrawn, "upload_id", "left_anti")
-    )
-    result = ledger.groupBy(*spec.group_keys, BUCKET).agg(*spec.cell_aggs()).withColumn(MARKER, F.lit(False))
-    markers = touched_df
-    for field in result.schema.fields:
-        if field.name not in (*cell, MARKER):
-            markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-    markers = markers.withColumn(MARKER, F.lit(True)).select(*result.columns)
-    (result.unionByName(markers).repartition(*cell)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*cell).parquet(f"{state_dir}/result"))
-
-
-def start_stream(
-    spark: SparkSession,
-    spec: LedgerSpec,
-    landing_dir: str,
-    uploads: Callable[[], DataFrame],
-    state_dir: str,
-    schema: StructType | None = None,
-    files_per_trigger: int = FILES_PER_TRIGGER,
-    available_now: bool = True,
-    buckets: int = BUCKETS,
+def _partitions(spark: SparkSession, partitions: int | None) -> int:
+    return partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def start_recording(
+    spark: SparkSession, kept: KeptResult, landing_dir: str, uploads: Callable[[], DataFrame], state_dir: str,
+    schema: StructType | None = None, files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start keeping ``spec``'s result current from the till files in ``landing_dir``.
+    """Start turning the till files in ``landing_dir`` into changes.
 
     ``uploads`` reads the uploads table; it is called in every batch, so
     replacements registered while the stream runs take effect with the next file.
     """
-    schema = schema or spark.read.parquet(landing_dir).schema
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("maxFileAge", "36500d")  # a century: files are never too old to count
-        .parquet(landing_dir)
-    )
-    writer = (
-        stream.writeStream.foreachBatch(
-            lambda df, bid: _apply_batch(spec, uploads, state_dir, buckets, df, bid))
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def current_result(spark: SparkSession, spec: LedgerSpec, state_dir: str) -> DataFrame:
-    """The kept result as it stands after the last committed batch."""
-    result = _read(spark, f"{state_dir}/result")
-    if result is None:
-        raise RuntimeError(f"no batch has been applied in {state_dir}")
-    cells = result.where(~F.col(MARKER))
-    return spec.finish(cells.groupBy(*spec.group_keys).agg(*spec.combine()))
-
-
-def _monthly_ledger(lines: DataFrame) -> DataFrame:
-    return lines.select("branch", month_start("sales_date").alias("month"), "bill_number", "upload_id", "nett_sales")
-
-
-BRANCH_MONTHLY_SALES = LedgerSpec(
-    name="branch_monthly_sales",
-    part_key="month",
-    group_keys=("branch", "month"),
-    to_ledger=_monthly_ledger,
-    ledger_aggs=lambda: [F.sum("nett_sales").alias("sales")],
-    cell_aggs=lambda: [F.sum("sales").alias("sales"), F.count_distinct("bill_number").alias("bills")],
-    combine=lambda: [F.sum("sales").alias("sales"), F.sum("bills").alias("bills")],
-    finish=lambda r: r.select(
-        "branch", "month", "sales", F.col("bills").cast("bigint").alias("bills"),
-        F.when(F.col("bills") > 0, F.col("sales") / F.col("bills")).otherwise(F.lit(0.0)).alias("aov")),
-)
+    files = _files(spark, landing_dir, schema or spark.read.parquet(landing_dir).schema, files_per_trigger)
+    return _start(files, lambda df, bid: record_changes(kept, uploads, state_dir, df, bid), f"{state_dir}/recorded", available_now)
 
 
-HOURLY_SERVICE = LedgerSpec(
-    name="hourly_service",
-    part_key="hour",
-    group_keys=("hour",),
-    to_ledger=lambda lines: prep_lines(lines),
-    ledger_aggs=lambda: [F.count(F.lit(1)).alias("lines"), F.sum("prep_seconds").alias("prep_seconds")],
-    cell_aggs=lambda: [
-        F.sum("lines").alias("lines"),
-        F.sum("prep_seconds").alias("prep_seconds"),
-        F.count_distinct("bill_number").alias("bills"),
-    ],
-    combine=lambda: [F.sum("lines").alias("lines"), F.sum("prep_seconds").alias("prep_seconds"),
-                     F.sum("bills").alias("bills")],
-    finish=lambda r: r.select(
-        F.col("hour").cast("int").alias("hour"), F.col("lines").cast("bigint").alias("lines"),
-        (F.col("prep_seconds") / F.col("lines")).alias("avg_prep_seconds"),
-        F.col("bills").cast("bigint").alias("bills")),
-)
+def start_applying(
+    spark: SparkSession, kept: KeptResult, state_dir: str, schema: StructType, partitions: int | None = None, available_now: bool = True,
+) -> StreamingQuery:
+    """Start applying recorded changes to the result; ``schema`` is that of the till files.
+
+    The bills are spread over ``partitions`` (by default the session's shuffle
+    partitions). Another number than before reads all changes once more and goes on from there.
+    """
+    parts = _partitions(spark, partitions)
+    folder = f"{state_dir}/changes"
+    fs, local = filesystem(folder)
+    fs.create_dir(local, recursive=True)
+    columns = _with_batch(_additions(kept, spark.createDataFrame([], schema)).schema)
+    recorded = lambda: spark.read.schema(columns).parquet(folder)
+    own = f"{state_dir}/applied-{parts}"
+    with _settings(spark, spark__sql__shuffle__partitions=str(parts), spark__sql__streaming__stateStore__providerClass=STATE_STORE):
+        return _start(count_lines(kept, _files(spark, folder, columns)),
+                      lambda df, bid: add_to_result(kept, recorded, f"{own}/result", df, bid), f"{own}/checkpoint", available_now)
+
+
+def _files(spark: SparkSession, folder: str, schema: StructType, at_once: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")  # a century: files are never too old to count
+    return (reader.option("maxFilesPerTrigger", at_once) if at_once else reader).parquet(folder)
+
+
+def _start(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+
+def current_result(spark: SparkSession, kept: KeptResult, state_dir: str, partitions: int | None = None) -> DataFrame:
+    """The kept result as it stands after the last applied batch."""
+    return kept.finish(newest_table(spark, f"{state_dir}/applied-{_partitions(spark, partitions)}/result").where("lines > 0"))
 
 
 def keep_current(
-    spark: SparkSession,
-    spec: LedgerSpec,
-    landing_dir: str,
-    uploads: Callable[[], DataFrame],
-    state_dir: str,
-    schema: StructType | None = None,
-    files_per_trigger: int = FILES_PER_TRIGGER,
-    buckets: int = BUCKETS,
+    spark: SparkSession, kept: KeptResult, landing_dir: str, uploads: Callable[[], DataFrame], state_dir: str,
+    schema: StructType | None = None, files_per_trigger: int = FILES_PER_TRIGGER, partitions: int | None = None,
 ) -> DataFrame:
     """Apply every till file present now, then return the kept result."""
-    query = start_stream(spark, spec, landing_dir, uploads, state_dir, schema, files_per_trigger,
-                         buckets=buckets)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return current_result(spark, spec, state_dir)
+    schema = schema or spark.read.parquet(landing_dir).schema
+    start_recording(spark, kept, landing_dir, uploads, state_dir, schema, files_per_trigger).awaitTermination()
+    start_applying(spark, kept, state_dir, schema, partitions).awaitTermination()
+    return current_result(spark, kept, state_dir, partitions)
+
+
+def _sales_amounts() -> dict[str, Column]:
+    usual = F.when(F.abs("nett_sales") < HUGE, F.col("nett_sales")).otherwise(0.0)
+    return {
+        "whole": F.floor(usual),
+        "parts": F.rint((usual - F.floor(usual)) * UNITS).cast("bigint"),
+        "huge": F.when(F.abs("nett_sales") >= HUGE, F.col("nett_sales")).otherwise(0.0),
+    }
+
+
+def _finish_sales(groups: DataFrame) -> DataFrame:
+    exact = F.col("whole").cast("decimal(20,0)") + F.col("parts").cast("decimal(20,0)") * F.lit(Decimal(1) / UNITS)
+    out = groups.withColumn("sales", exact.cast("double") + F.col("huge"))
+    return out.select("branch", "month", "sales", "bills", ratio_or_zero("sales", "bills").alias("aov"))
+
+
+BRANCH_MONTHLY_SALES = KeptResult(
+    group_keys=("branch", "month"),
+    select=lambda lines: lines.select("branch", month_start("sales_date").alias("month"), "bill_number", "upload_id", "nett_sales"),
+    amounts=_sales_amounts,
+    finish=_finish_sales,
+)
+
+HOURLY_SERVICE = KeptResult(
+    group_keys=("hour",),
+    select=prep_lines,
+    amounts=lambda: {"prep_micros": F.rint(F.col("prep_seconds") * 1_000_000).cast("bigint")},
+    finish=lambda groups: groups.select(
+        "hour", "lines", (F.col("prep_micros") / F.lit(1_000_000.0) / F.col("lines")).alias("avg_prep_seconds"), "bills"),
+)
