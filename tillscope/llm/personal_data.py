@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import re
 import string
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _UNIT = re.compile(r"\S*[0-9]\S*(?:\s+\S*[0-9]\S*)*|\S+")  # neighbouring words with digits are one value
 _EDGE = string.punctuation
+CELLS = 1 << 20
 _NEAR = 80  # characters in which the words beside a value are looked for
 
 
@@ -63,33 +66,53 @@ def _contexts(text: str, start: int, end: int) -> list[str]:
     return [*left, " ".join([before[-1], "_", after[0]])] if before and after else left
 
 
-def _units(text: str, known: list[tuple[int, int, int]], anchors: set[str]) -> Iterator[tuple[int, int]]:
-    """Places of the values between the ``known`` ones that may follow one of ``anchors``."""
+class Contexts:
+    """What tasks know of the contexts of known values, in tables of a fixed size however many contexts there are.
+
+    A context's cell holds its number of known values, or a larger one if another context
+    shares the cell. So no context is missed; those let in by mistake have too few known values to be trusted.
+    """
+
+    def __init__(self, cells: dict[int, int], anchors: list[int]):
+        self.seeds, self.anchors = np.zeros(CELLS, np.int64), bytearray(CELLS)
+        self.seeds[list(cells)] = list(cells.values())
+        for cell in anchors:
+            self.anchors[cell] = 1
+
+    def known_values(self, pattern: str) -> int:
+        return int(self.seeds[zlib.crc32(pattern.encode()) % CELLS])
+
+    def may_precede(self, word: str) -> bool:
+        return self.anchors[zlib.crc32(word.encode()) % CELLS] == 1
+
+
+def _units(text: str, known: list[tuple[int, int, int]], contexts: Contexts) -> Iterator[tuple[int, int]]:
+    """Places of the values between the ``known`` ones may stand in one of ``contexts``."""
     at = 0
     for start, _, end in [*known, (len(text), -1, len(text))]:
         last = None  # the word before; not looked at behind a known value
         for m in _UNIT.finditer(text, at, max(at, start)):
             if value := m[0].strip(_EDGE):
                 lead = m[0].find(value)
-                if last is None or (m[0][:lead].lower() or last) in anchors:
+                if last is None or contexts.may_precede(m[0][:lead].lower() or last):
                     yield m.start() + lead, m.start() + lead + len(value)
             last = m[0].split()[-1].lower()
         at = max(at, end)
 
 
-def _scan(docs: DataFrame, slots: dict[str, int] | None = None) -> DataFrame:
-    """Known values of every row, and all values ``found`` in the contexts ``slots``; without ``slots``, the known values in any context.
+def _scan(docs: DataFrame, contexts: Contexts | None = None) -> DataFrame:
+    """Known values of every row, and all values ``found`` in ``contexts``; without these, the known values in any context.
 
-    ``slots`` has the number of known values per context. A task stops listing others
-    for a context once they outnumber these, which already rules the context out.
+    A task stops listing other values for a context once they outnumber the known ones,
+    which already rules the context out.
     """
-    anchors = {words[-2] if (words := p.split())[-1] == "_" else words[0] for p in slots or ()}
+    listed = docs.sparkSession.sparkContext.broadcast(contexts)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        others = defaultdict(set)
+        others, contexts = defaultdict(set), listed.value
 
         def open_slots(value: str, patterns: list[str]) -> list[str]:
-            out = [p for p in patterns if p in slots and len(others[p]) <= slots[p]]
+            out = [p for p in patterns if (n := contexts.known_values(p)) and len(others[p]) <= n]
             for p in out:
                 others[p].add(value)
             return out
@@ -100,9 +123,9 @@ def _scan(docs: DataFrame, slots: dict[str, int] | None = None) -> DataFrame:
                 text = text or ""
                 spans = find_formats(text)
                 known.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
-                found = [(s, e, k, [p for p in _contexts(text, s, e) if slots is None or p in slots]) for s, k, e in spans]
-                if anchors:
-                    found += [(s, e, -1, open_slots(text[s:e], _contexts(text, s, e))) for s, e in _units(text, spans, anchors)]
+                found = [(s, e, k, [p for p in _contexts(text, s, e) if contexts is None or contexts.known_values(p)]) for s, k, e in spans]
+                if contexts:
+                    found += [(s, e, -1, open_slots(text[s:e], _contexts(text, s, e))) for s, e in _units(text, spans, contexts)]
                 values.append([{"kind": k, "value": text[s:e], "start": s, "end": e, "patterns": p} for s, e, k, p in found if p])
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(known, span), pa.array(values, value)], ["doc_id", "known", "found"])
 
@@ -114,10 +137,16 @@ def _scan(docs: DataFrame, slots: dict[str, int] | None = None) -> DataFrame:
         "found array<struct<kind:int,value:string,start:int,end:int,patterns:array<string>>>")
 
 
-def _slots(docs: DataFrame) -> dict[str, int]:
-    """The contexts of at least ``SUPPORT`` different known values, with their number."""
+def _contexts_of_known_values(docs: DataFrame) -> Contexts:
+    """The contexts of at least ``SUPPORT`` different known values."""
     seeds = _scan(docs).select(F.explode("found").alias("v")).select(F.explode("v.patterns").alias("pattern"), "v.value").distinct()
-    return {r.pattern: r.n for r in seeds.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT).toLocalIterator()}
+    counts = materialize(seeds.groupBy("pattern").agg(F.count("*").alias("n")).where(F.col("n") >= SUPPORT))
+    words = F.split("pattern", " ")
+    anchor = F.when(F.element_at(words, -1) == "_", F.element_at(words, -2)).otherwise(F.element_at(words, 1))
+    cell = lambda c: (F.crc32(F.encode(c, "UTF-8")) % CELLS).alias("cell")
+    # One row a cell at most reaches the driver.
+    cells = counts.groupBy(cell(F.col("pattern"))).agg(F.max("n").alias("n")).collect()
+    return Contexts({r.cell: r.n for r in cells}, [r.cell for r in counts.select(cell(anchor)).distinct().collect()])
 
 
 def trusted_patterns(values: DataFrame) -> DataFrame:
@@ -146,7 +175,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Positions count code points. Null and empty texts have no spans, and rows that repeat an id are searched each.
     """
-    scanned = materialize(_scan(docs, _slots(docs)).withColumn("row", F.monotonically_increasing_id()))
+    scanned = materialize(_scan(docs, _contexts_of_known_values(docs)).withColumn("row", F.monotonically_increasing_id()))
     values = scanned.select("row", F.explode("found").alias("v")).select("row", "v.*").withColumn("pattern", F.explode("patterns")).drop("patterns")
     patterns = trusted_patterns(values.select("pattern", "value", "kind"))
     learned = values.where("kind < 0").drop("kind").join(patterns, "pattern").groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
