@@ -13,8 +13,7 @@ import re
 import string
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -87,15 +86,15 @@ class Contexts:
         return self.anchors[zlib.crc32(word.encode()) % CELLS] == 1
 
 
-def _units(text: str, known: list[tuple[int, int, int]], may_precede: Callable[[str], bool]) -> Iterator[tuple[int, int]]:
-    """Places of the values between the ``known`` ones stand behind a word that ``may_precede`` one."""
+def _units(text: str, known: list[tuple[int, int, int]], contexts: Contexts) -> Iterator[tuple[int, int]]:
+    """Places of the values between the ``known`` ones that may stand in one of ``contexts``."""
     at = 0
     for start, _, end in [*known, (len(text), -1, len(text))]:
         last = None  # the word before; not looked at behind a known value
         for m in _UNIT.finditer(text, at, max(at, start)):
             if value := m[0].strip(_EDGE):
                 lead = m[0].find(value)
-                if last is None or may_precede(m[0][:lead].lower() or last):
+                if last is None or contexts.may_precede(m[0][:lead].lower() or last):
                     yield m.start() + lead, m.start() + lead + len(value)
             last = m[0].split()[-1].lower()
         at = max(at, end)
@@ -111,7 +110,6 @@ def _scan(docs: DataFrame, contexts: Contexts | None = None) -> DataFrame:
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         others, contexts = defaultdict(set), listed.value
-        may_precede = lru_cache(1 << 16)(contexts.may_precede) if contexts else None
 
         def open_slots(value: str, patterns: list[str]) -> list[str]:
             out = [p for p in patterns if (n := contexts.known_values(p)) and len(others[p]) <= n]
@@ -127,7 +125,7 @@ def _scan(docs: DataFrame, contexts: Contexts | None = None) -> DataFrame:
                 known.append([{"start": s, "kind": k, "end": e} for s, k, e in spans])
                 found = [(s, e, k, [p for p in _contexts(text, s, e) if contexts is None or contexts.known_values(p)]) for s, k, e in spans]
                 if contexts:
-                    found += [(s, e, -1, open_slots(text[s:e], _contexts(text, s, e))) for s, e in _units(text, spans, may_precede)]
+                    found += [(s, e, -1, open_slots(text[s:e], _contexts(text, s, e))) for s, e in _units(text, spans, contexts)]
                 values.append([{"kind": k, "value": text[s:e], "start": s, "end": e, "patterns": p} for s, e, k, p in found if p])
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(known, span), pa.array(values, value)], ["doc_id", "known", "found"])
 
