@@ -44,3 +44,12 @@ def test_lines_get_the_names_of_their_values_without_a_shuffle(spark):
     name_of = {r.value: r.name for r in names.where("role = 'menu'").collect()}
     assert got == {(r.line_id, name_of[r.menu]) for r in lines.collect()}
     assert {"Rice", "Soup (hot) bowl"} <= {menu for _, menu in got}
+
+
+def test_prices_are_judged_where_the_lines_are(spark):
+    lines = twelve_lines(spark)
+    with large_tables(spark):
+        judged = op.judge_prices(lines, most_times=1.0)
+        assert "Exchange hashpartitioning" not in plan(judged)
+        got = {r.menu: r.typical_price for r in judged.collect()}
+    assert got["Rice"] == 50.0 and judged.count() == lines.count()

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import month_start, total
 from tillscope.functions.stats import exact_median
+from tillscope.storage import materialize
 
 #: A unit price above this many times the item's typical one is implausible.
 MOST_TIMES = 10.0
+#: Up to this many items' prices are sent whole to every executor (some 100 bytes each).
+BROADCAST_ITEMS = 1_000_000
 
 
 def _unit_price() -> F.Column:
@@ -22,8 +25,14 @@ def typical_prices(lines: DataFrame) -> DataFrame:
 
 
 def judge_prices(lines: DataFrame, most_times: float = MOST_TIMES) -> DataFrame:
-    """``lines`` with their item's ``typical_price`` and whether their own price is ``implausible``."""
-    judged = lines.join(typical_prices(lines), "menu", "left")
+    """``lines`` with their item's ``typical_price`` and whether their own price is ``implausible``.
+
+    The prices go to the lines: brought together by item, the lines of a best-seller would all meet in one task.
+    """
+    typical = materialize(typical_prices(lines))
+    if typical.count() <= BROADCAST_ITEMS:
+        typical = F.broadcast(typical)
+    judged = lines.join(typical, "menu", "left")
     return judged.select(*lines.columns, "typical_price", F.coalesce(_unit_price() > most_times * F.col("typical_price"), F.lit(False)).alias("implausible"))
 
 
