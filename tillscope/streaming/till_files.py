@@ -42,10 +42,9 @@ from tillscope.sources.tables import canonical_line, replaced_uploads
 from tillscope.storage import filesystem, newest_table, write_table
 
 BATCH = "batch_id"
-#: Till files per micro-batch: files hold a few hundred to a few thousand rows, so
-#: this makes batches of about a hundred thousand rows, which amortises the
-#: fixed cost of a batch (a handful of small Spark jobs).
-FILES_PER_TRIGGER = 64
+#: Most bytes of till files in a micro-batch. A batch has a fixed cost of a few seconds, so a long
+#: backlog is taken in few large batches; files that arrive one by one never wait for it.
+BYTES_PER_TRIGGER = 512 << 20
 LOG_SCHEMA = f"upload_id bigint, withdrawn boolean, {BATCH} bigint"
 #: Keeps the state of bills on the executors' disks instead of in their memory.
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -162,14 +161,16 @@ def _partitions(spark: SparkSession, partitions: int | None) -> int:
 
 def start_recording(
     spark: SparkSession, kept: KeptResult, landing_dir: str, uploads: Callable[[], DataFrame], state_dir: str,
-    schema: StructType | None = None, files_per_trigger: int = FILES_PER_TRIGGER, available_now: bool = True,
+    schema: StructType | None = None, files_per_trigger: int | None = None, available_now: bool = True,
 ) -> StreamingQuery:
     """Start turning the till files in ``landing_dir`` into changes.
 
     ``uploads`` reads the uploads table; it is called in every batch, so
     replacements registered while the stream runs take effect with the next file.
+    A batch takes ``files_per_trigger`` files if given, else up to ``BYTES_PER_TRIGGER``.
     """
-    files = _files(spark, landing_dir, schema or spark.read.parquet(landing_dir).schema, files_per_trigger)
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {"maxBytesPerTrigger": BYTES_PER_TRIGGER}
+    files = _files(spark, landing_dir, schema or spark.read.parquet(landing_dir).schema, **limit)
     return _start(files, lambda df, bid: record_changes(kept, uploads, state_dir, df, bid), f"{state_dir}/recorded", available_now)
 
 
@@ -193,9 +194,9 @@ def start_applying(
                       lambda df, bid: add_to_result(kept, recorded, f"{own}/result", df, bid), f"{own}/checkpoint", available_now)
 
 
-def _files(spark: SparkSession, folder: str, schema: StructType, at_once: int | None = None) -> DataFrame:
+def _files(spark: SparkSession, folder: str, schema: StructType, **limit: str | int) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")  # a century: files are never too old to count
-    return (reader.option("maxFilesPerTrigger", at_once) if at_once else reader).parquet(folder)
+    return reader.options(**limit).parquet(folder)
 
 
 def _start(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -210,7 +211,7 @@ def current_result(spark: SparkSession, kept: KeptResult, state_dir: str, partit
 
 def keep_current(
     spark: SparkSession, kept: KeptResult, landing_dir: str, uploads: Callable[[], DataFrame], state_dir: str,
-    schema: StructType | None = None, files_per_trigger: int = FILES_PER_TRIGGER, partitions: int | None = None,
+    schema: StructType | None = None, files_per_trigger: int | None = None, partitions: int | None = None,
 ) -> DataFrame:
     """Apply every till file present now, then return the kept result."""
     schema = schema or spark.read.parquet(landing_dir).schema
