@@ -109,3 +109,16 @@ def test_a_batch_reads_no_history(spark):
     got = apply(spark, state)
     want = op.monthly_sales(clean_lines(lines, uploads(spark)), ["branch"])
     assert diff_rows(rows(got), rows(want.select(*got.columns))) == []
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark):
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(spark, landing, [2])
+    line = pq.read_table(glob.glob(f"{landing}/*.parquet")[0]).slice(0, 1)
+    for upload in range(100, 200):  # made-up uploads of one line each
+        row = line.set_column(line.schema.get_field_index("upload_id"), "upload_id", pa.array([upload], pa.int64()))
+        pq.write_table(row, f"{landing}/upload-{upload}.parquet")
+    till_files.start_recording(spark, SALES, landing, lambda: uploads(spark), state, pos_lines(spark).schema).awaitTermination()
+    assert os.listdir(f"{state}/changes") == ["batch_id=0"]
+    assert [(r.branch, r.sales, r.bills) for r in apply(spark, state).collect()] == [("B", 7140.0, 1)]
