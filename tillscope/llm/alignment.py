@@ -10,6 +10,7 @@ always fall into the same groups, and each distinct window of ids is worked out
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
@@ -28,6 +29,7 @@ from tillscope.storage import materialize, table_path, write_table
 
 WINDOWS_KEPT, BROADCAST_PAIRS, BATCH_BYTES = 200_000, 1_000_000, 1 << 23
 _LONG_BLANK = re.compile(r"\s{4096}")  # tiktoken's pattern matching runs out of stack on much longer ones
+_OF_B = np.uint32(1 << 31)
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -64,17 +66,22 @@ class Aligner:
         self._sizes = tuple(np.array([len(t) for t in tokens]) for tokens in (a, b))
         self._marked = tuple(np.array([t.startswith(b" ") for t in tokens]) for tokens in (a, b))
         self._names = tuple([str(i) for i in range(len(tokens))] for tokens in (a, b))
-        self._windows: dict[tuple[bytes, bytes], str] = {}
+        self._windows: dict[bytes, str] = {}
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
         """Ids of the text with a blank before it in both vocabularies; none if either does not give its bytes back."""
         spaced = " " + text
-        slow = len(text) >= 4096 and _LONG_BLANK.search(text)
-        a = self._exact.encode(spaced, add_special_tokens=False).ids if slow else self._fast.encode_ordinary(spaced)
+        whole = spaced.encode()
+        if len(text) >= 4096 and _LONG_BLANK.search(text):
+            ids = self._exact.encode(spaced, add_special_tokens=False).ids
+            a, kept = np.array(ids, dtype=np.uint32), b"".join(map(self._tokens[0].__getitem__, ids)) == whole
+        else:  # cuts the bytes without changing any, so they are all there if their number is right
+            a = self._fast.encode_to_numpy(spaced, disallowed_special=())
+            kept = self._sizes[0][a].sum() == len(whole)
         b = self._pieces.encode(text)
-        if any(b"".join(map(tokens.__getitem__, ids)) != spaced.encode() for tokens, ids in zip(self._tokens, (a, b))):
+        if not kept or b"".join(map(self._tokens[1].__getitem__, b)) != whole:
             return None
-        return np.array(a, dtype=np.uint32), np.array(b, dtype=np.uint32)
+        return a, np.array(b, dtype=np.uint32)
 
     def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
         """Number of a and b ids, the groups as ``a1,a2|b1;a3|b2``, and for each shared end its two ids as ``a << 32 | b``."""
@@ -87,20 +94,22 @@ class Aligner:
         ends[0, ends_a] = ends[1, ends_b] = True
         after_a, after_b = np.flatnonzero(ends[1, ends_a]) + 1, np.flatnonzero(ends[0, ends_b]) + 1
         anchors = np.flatnonzero(np.append(self._marked[0][a[after_a[:-1]]] & self._marked[1][b[after_b[:-1]]], True)) + 1
-        cuts_a, cuts_b = ([0, *(4 * after[anchors - 1]).tolist()] for after in (after_a, after_b))
-        bytes_a, bytes_b = a.tobytes(), b.tobytes()
-        windows = [(bytes_a[i:p], bytes_b[j:q]) for i, p, j, q in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        # Both lists of ids in order of their ends, b marked by the top bit, so that a window is one slice.
+        order = np.argsort(np.concatenate((2 * ends_a, 2 * ends_b + 1)), kind="stable")
+        both = np.concatenate((a, b | _OF_B))[order].tobytes()
+        cuts = [0, *(4 * (after_a + after_b)[anchors - 1]).tolist()]
+        windows = [both[i:j] for i, j in itertools.pairwise(cuts)]
         groups = list(map(self._windows.get, windows))
         fresh = [k for k, known in enumerate(groups) if known is None]
         if fresh:
             names = [list(map(table.__getitem__, ids.tolist())) for table, ids in zip(self._names, (a, b))]
-            stops, firsts = (after_a.tolist(), after_b.tolist()), [0, *anchors.tolist()]
+            stops, firsts = ([0, *after_a.tolist()], [0, *after_b.tolist()]), [0, *anchors.tolist()]
             if len(self._windows) + len(fresh) > WINDOWS_KEPT:
                 self._windows.clear()
             for k in fresh:
-                i, j = cuts_a[k] // 4, cuts_b[k] // 4
+                i, j = stops[0][firsts[k]], stops[1][firsts[k]]
                 parts = []
-                for p, q in zip(stops[0][firsts[k] : firsts[k + 1]], stops[1][firsts[k] : firsts[k + 1]]):
+                for p, q in zip(stops[0][firsts[k] + 1 : firsts[k + 1] + 1], stops[1][firsts[k] + 1 : firsts[k + 1] + 1]):
                     parts.append(",".join(names[0][i:p]) + "|" + ",".join(names[1][j:q]))
                     i, j = p, q
                 self._windows[windows[k]] = groups[k] = ";".join(parts)
