@@ -122,3 +122,17 @@ def test_a_backlog_of_small_files_is_one_batch(spark):
     till_files.start_recording(spark, SALES, landing, lambda: uploads(spark), state, pos_lines(spark).schema).awaitTermination()
     assert os.listdir(f"{state}/changes") == ["batch_id=0"]
     assert [(r.branch, r.sales, r.bills) for r in apply(spark, state).collect()] == [("B", 7140.0, 1)]
+
+
+def test_a_batch_reads_its_till_files_once(spark):
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    lines, read = pos_lines(spark).where("upload_id <= 2").coalesce(1), spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    till_files.record_changes(SALES, lambda: uploads(spark).where("upload_id <= 2"), state, lines.mapInArrow(count, lines.schema), 0)
+    assert read.value == lines.count()
+    assert {(r.branch, str(r.month)): r.sales for r in apply(spark, state).collect()} == {("A", "2024-01-01"): 150.0, ("B", "2024-02-01"): 140.0}

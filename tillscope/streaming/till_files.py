@@ -29,6 +29,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +40,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tillscope.functions.columns import HUGE, UNITS, month_start, ratio_or_zero
 from tillscope.operators.service import prep_lines
 from tillscope.sources.tables import canonical_line, replaced_uploads
-from tillscope.storage import filesystem, newest_table, write_table
+from tillscope.storage import filesystem, materialize, newest_table, write_table
 
 BATCH = "batch_id"
 #: Most bytes of till files in a micro-batch. A batch has a fixed cost of a few seconds, so a long
@@ -79,6 +80,12 @@ def _log(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path).where(F.col(BATCH) <= batch_id)
 
 
+def _add_to_log(upload_ids: DataFrame, withdrawn: bool, state_dir: str, batch_id: int) -> None:
+    """Log uploads in one file, so that they are there either all or not at all."""
+    rows = upload_ids.select("upload_id", F.lit(withdrawn).alias("withdrawn"), F.lit(batch_id).cast("bigint").alias(BATCH))
+    rows.coalesce(1).write.mode("append").parquet(f"{state_dir}/uploads")
+
+
 def record_changes(kept: KeptResult, uploads: Callable[[], DataFrame], state_dir: str, rows: DataFrame, batch_id: int) -> None:
     """Write the changes that a batch of till rows, and replacements registered since the last one, make."""
     spark, folder = rows.sparkSession, f"{state_dir}/changes/{BATCH}={batch_id}"
@@ -87,11 +94,8 @@ def record_changes(kept: KeptResult, uploads: Callable[[], DataFrame], state_dir
         return
     log = _log(spark, state_dir, batch_id)
     if log.where(F.col(BATCH) == batch_id).isEmpty():
-        arrived = rows.select("upload_id", F.lit(False).alias("withdrawn")).distinct()
         replaced = replaced_uploads(uploads()).distinct().join(log.where("withdrawn"), "upload_id", "left_anti")
-        decided = arrived.unionByName(replaced.withColumn("withdrawn", F.lit(True)))
-        # One file, so that the decisions of a batch are there either whole or not at all.
-        decided.withColumn(BATCH, F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("append").parquet(f"{state_dir}/uploads")
+        _add_to_log(replaced, True, state_dir, batch_id)
         log = _log(spark, state_dir, batch_id)
     withdrawn = log.where("withdrawn").select("upload_id", F.col(BATCH).alias("since")).distinct()
     changes = _additions(kept, rows.join(withdrawn, "upload_id", "left_anti"))
@@ -106,6 +110,9 @@ def record_changes(kept: KeptResult, uploads: Callable[[], DataFrame], state_dir
         changes = changes.unionByName(added.select(*keys, *negated))
     written = f"{state_dir}/unfinished/{batch_id}-{uuid.uuid4().hex}"
     changes.write.parquet(written)
+    # Which uploads arrived is read from their changes, which is much less than reading every till file twice.
+    arrived = spark.read.schema(changes.schema).parquet(written).where("lines > 0").select("upload_id").distinct()
+    _add_to_log(arrived, False, state_dir, batch_id)
     fs.create_dir(local.rsplit("/", 1)[0], recursive=True)
     fs.move(filesystem(written)[1], local)  # readers see all changes of a batch or none
 
@@ -122,22 +129,30 @@ def count_lines(kept: KeptResult, changes: DataFrame) -> DataFrame:
 def add_to_result(kept: KeptResult, changes: Callable[[], DataFrame], path: str, counted: DataFrame, batch_id: int) -> None:
     """Write the result after a batch: the one before it plus what the changes of the ``counted`` bills add.
 
-    A group's ``upto`` is the last recorded batch it holds; later ones are new.
+    A group's ``upto`` is the last recorded batch it holds; later ones are new. Only distinct bills
+    are worked out bill by bill; amounts are added up per group.
     """
     try:
         last = newest_table(counted.sparkSession, path, before=batch_id)
         done = last.agg(F.max("upto")).first()[0]
     except FileNotFoundError:  # the first batch
         last, done = None, None
-    keys, summed = [*kept.group_keys, "bill_number"], ["lines", *kept.amounts()]
+    keys = [*kept.group_keys, "bill_number"]
     new = changes() if done is None else changes().where(F.col(BATCH) > done)
-    same = [new[k].eqNullSafe(counted[k]) for k in keys]
-    # A batch recorded meanwhile is left to the next run.
-    bills = new.join(counted, [*same, new[BATCH] <= counted["upto"]]).groupBy(*(new[k] for k in keys)).agg(
-        *(F.sum(c).alias(c) for c in summed), F.max("now").alias("now"), F.max("upto").alias("upto"))
+    if done is None:  # nothing counted before, so there are no earlier lines to tell apart
+        bills = counted.withColumn("lines", F.col("now"))
+    else:
+        same = [new[k].eqNullSafe(counted[k]) for k in keys]
+        bills = new.join(counted, [*same, new[BATCH] <= counted["upto"]]).groupBy(*(new[k] for k in keys)).agg(
+            F.sum("lines").alias("lines"), F.max("now").alias("now"), F.max("upto").alias("upto"))
     counts = lambda lines: F.when(F.col("bill_number").isNotNull() & (lines > 0), 1).otherwise(0)
-    added = bills.select(*kept.group_keys, *summed, "upto", (counts(F.col("now")) - counts(F.col("now") - F.col("lines"))).cast("bigint").alias("bills"))
-    both = added if last is None else added.unionByName(last)
+    started = materialize(bills.groupBy(*kept.group_keys).agg(
+        F.sum(counts(F.col("now")) - counts(F.col("now") - F.col("lines"))).alias("bills"), F.max("upto").alias("upto")))
+    # A batch recorded meanwhile is left to the next run.
+    upto = F.lit(started.agg(F.max("upto")).first()[0]).cast("bigint")
+    summed = ["lines", *kept.amounts()]
+    parts = [new.where(F.col(BATCH) <= upto).groupBy(*kept.group_keys).agg(*(F.sum(c).alias(c) for c in summed)), started]
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts if last is None else [*parts, last])
     write_table(both.groupBy(*kept.group_keys).agg(*(F.sum(c).alias(c) for c in ("bills", *summed)), F.max("upto").alias("upto")), path, number=batch_id)
 
 
@@ -189,7 +204,8 @@ def start_applying(
     columns = _with_batch(_additions(kept, spark.createDataFrame([], schema)).schema)
     recorded = lambda: spark.read.schema(columns).parquet(folder)
     own = f"{state_dir}/applied-{parts}"
-    with _settings(spark, spark__sql__shuffle__partitions=str(parts), spark__sql__streaming__stateStore__providerClass=STATE_STORE):
+    with _settings(spark, spark__sql__shuffle__partitions=str(parts), spark__sql__streaming__stateStore__providerClass=STATE_STORE,
+                   spark__sql__streaming__stateStore__rocksdb__trackTotalNumberOfRows="false"):  # counting costs a look-up per bill
         return _start(count_lines(kept, _files(spark, folder, columns)),
                       lambda df, bid: add_to_result(kept, recorded, f"{own}/result", df, bid), f"{own}/checkpoint", available_now)
 
@@ -215,7 +231,9 @@ def keep_current(
 ) -> DataFrame:
     """Apply every till file present now, then return the kept result."""
     schema = schema or spark.read.parquet(landing_dir).schema
-    start_recording(spark, kept, landing_dir, uploads, state_dir, schema, files_per_trigger).awaitTermination()
+    # By default Spark looks up each of a backlog's files in a task of its own.
+    with _settings(spark, spark__sql__sources__parallelPartitionDiscovery__parallelism=str(spark.sparkContext.defaultParallelism)):
+        start_recording(spark, kept, landing_dir, uploads, state_dir, schema, files_per_trigger).awaitTermination()
     start_applying(spark, kept, state_dir, schema, partitions).awaitTermination()
     return current_result(spark, kept, state_dir, partitions)
 
