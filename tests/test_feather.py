@@ -129,3 +129,19 @@ def test_chosen_columns_of_old_and_new_files(spark):
     write_table(folder, "new.feather", {"id": [3], "branch": ["x"]})
     assert sorted(map(tuple, read_feather(spark, folder, columns=["id"]).collect())) == [(1,), (2,), (3,)]
     assert sorted(r.branch or "" for r in read_feather(spark, folder, columns=["branch"]).collect()) == ["", "", "x"]
+
+
+def test_small_files_share_a_task(spark):
+    import pickle
+
+    from tillscope.sources import feather as source
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for k in range(40):
+        write_table(folder, f"{k:02d}.feather", {"id": [2 * k, 2 * k + 1]})
+    files, schema = source.list_feather_files(folder), pa.schema([("id", pa.int64())])
+    reader = source.FeatherReader(files, schema, source.DEFAULT_TARGET_BYTES)
+    [part] = reader.partitions()
+    assert [i for batch in reader.read(part) for i in batch.column(0).to_pylist()] == list(range(80))
+    assert len(pickle.dumps(reader)) == len(pickle.dumps(source.FeatherReader(files[:1], schema, source.DEFAULT_TARGET_BYTES)))
+    assert sorted(r.id for r in read_feather(spark, folder).collect()) == list(range(80))

@@ -1,8 +1,8 @@
 """Parallel reader for till exports delivered as Feather (Arrow IPC) files.
 
 A Python data source: the driver lists the files of a folder and reads only
-their footers, then every Spark task reads a run of record batches of one
-file, so a large file is split by record batch. Inside the task, each batch is
+their footers. A large file is split by record batch, and small files share a
+task, so the number of tasks follows the size of the folder. Inside the task, each batch is
 converted to plain Spark types: dictionary-encoded text becomes plain strings,
 nanosecond timestamps become microseconds (wall-clock time stays wall-clock
 time), and unsigned integers widen. Files are matched by column name: the table has
@@ -51,6 +51,8 @@ from tillscope.storage import filesystem
 FORMAT_NAME = "feather"
 #: Default bytes of file per task, as for Spark's own file sources.
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
+#: Opening a file counts as much as reading this many bytes.
+FILE_COST = 256 * 1024
 #: Footers read at the same time while planning a scan.
 FOOTER_READERS = 16
 
@@ -171,6 +173,17 @@ class FeatherSlice(InputPartition):
     last: int
     legacy: bool = False
 
+    @property
+    def slices(self) -> list[FeatherSlice]:
+        return [self]
+
+
+@dataclass
+class FeatherSlices(InputPartition):
+    """Slices of several files that one task reads."""
+
+    slices: list[FeatherSlice]
+
 
 def _legacy_schema(f: pa.NativeFile) -> pa.Schema:
     """The schema of a V1 file, which has no footer to read: columns are looked at one after another, so only one is in memory."""
@@ -187,7 +200,10 @@ def _legacy_schema(f: pa.NativeFile) -> pa.Schema:
             return pa.schema(fields)
 
 
-def _footer(path: str) -> tuple[pa.Schema, int, int, bool]:
+Footer = tuple[pa.Schema, int, int, bool]
+
+
+def _footer(path: str) -> Footer:
     """Schema, record batch count and size of a file (V1 files count as one batch)."""
     try:
         with _open(path) as f:
@@ -204,30 +220,48 @@ def _footer(path: str) -> tuple[pa.Schema, int, int, bool]:
         raise FeatherReadError(f"cannot read Feather file {path}: {exc}") from exc
 
 
-def _footers(files: list[str]) -> list[tuple[pa.Schema, int, int, bool]]:
+def _footers(files: list[str]) -> dict[str, Footer]:
     """All footers; they are small, so many are read at once."""
     with ThreadPoolExecutor(max_workers=FOOTER_READERS) as pool:
-        return list(pool.map(_footer, files))
+        return dict(zip(files, pool.map(_footer, files)))
 
 
 class FeatherReader(DataSourceReader):
-    def __init__(self, files: list[str], target: pa.Schema, target_bytes: int):
+    """Reads ``files`` as ``target``, in at least ``tasks`` tasks if there is enough to read."""
+
+    def __init__(self, files: dict[str, Footer] | list[str], target: pa.Schema, target_bytes: int, tasks: int = 1):
         self.files = files
         self.target = target
         self.target_bytes = target_bytes
-
-    def partitions(self) -> list[FeatherSlice]:
-        slices: list[FeatherSlice] = []
-        for path, (_, batches, size, legacy) in zip(self.files, _footers(self.files)):
-            if legacy or batches <= 1:
-                slices.append(FeatherSlice(path, 0, max(batches, 1), legacy))
-                continue
-            per_slice = max(1, math.floor(self.target_bytes / max(1.0, size / batches)))
-            for first in range(0, batches, per_slice):
-                slices.append(FeatherSlice(path, first, min(batches, first + per_slice)))
-        return slices
-
-    def read(self, partition: FeatherSlice):
+        self.tasks = tasks
+
+    def __getstate__(self) -> dict:
+        return {**self.__dict__, "files": []}  # every task gets a copy, which must not grow with the number of files
+
+    def partitions(self) -> list[FeatherSlices]:
+        footers = self.files if isinstance(self.files, dict) else _footers(self.files)
+        share = sum(size + FILE_COST for _, _, size, _ in footers.values()) / self.tasks
+        most = min(self.target_bytes, max(FILE_COST, share))
+        runs: list[FeatherSlices] = []
+        room = 0.0
+        for path, (_, batches, size, legacy) in footers.items():
+            per_batch = size / max(1, batches)
+            per_slice = max(1, batches) if legacy else max(1, math.floor(most / max(1.0, per_batch)))
+            for first in range(0, max(1, batches), per_slice):
+                last = min(max(1, batches), first + per_slice)
+                cost = per_batch * (last - first) + FILE_COST
+                if not runs or cost > room:
+                    runs.append(FeatherSlices([]))
+                    room = max(most, cost)
+                runs[-1].slices.append(FeatherSlice(path, first, last, legacy))
+                room -= cost
+        return runs
+
+    def read(self, partition: FeatherSlice | FeatherSlices):
+        for part in partition.slices:
+            yield from self._read_slice(part)
+
+    def _read_slice(self, partition: FeatherSlice):
         try:
             with _open(partition.path) as f:
                 if partition.legacy:
@@ -246,24 +280,23 @@ class FeatherReader(DataSourceReader):
 
 
 class FeatherDataSource(DataSource):
-    """``spark.read.format("feather").load(path)``; ``targetBytes`` sizes tasks, ``columns`` (a JSON list) selects columns."""
+    """``spark.read.format("feather").load(path)``; ``targetBytes`` sizes tasks, ``tasks`` is how many there should be at least, ``columns`` (a JSON list) selects columns."""
 
     @classmethod
     def name(cls) -> str:
         return FORMAT_NAME
 
-    def _files(self) -> list[str]:
+    def _files(self) -> dict[str, Footer]:
         path = self.options.get("path")
         if not path:
             raise FeatherReadError("a path is required")
         files = list_feather_files(path)
         if not files:
             raise FeatherReadError(f"no Feather files under {path}")
-        return files
+        return _footers(files)
 
-    def _merged(self) -> pa.Schema:
-        files = self._files()
-        merged = merge_schemas({path: footer[0] for path, footer in zip(files, _footers(files))})
+    def _merged(self, files: dict[str, Footer]) -> pa.Schema:
+        merged = merge_schemas({path: footer[0] for path, footer in files.items()})
         wanted = self.options.get("columns")
         if not wanted:
             return merged
@@ -272,11 +305,12 @@ class FeatherDataSource(DataSource):
         return pa.schema([merged.field(name) for name in json.loads(wanted)])
 
     def schema(self) -> StructType:
-        return StructType([StructField(f.name, _spark_type(f.type), True) for f in self._merged()])
+        return StructType([StructField(f.name, _spark_type(f.type), True) for f in self._merged(self._files())])
 
     def reader(self, schema: StructType) -> FeatherReader:
-        target = int(self.options.get("targetBytes", DEFAULT_TARGET_BYTES))
-        return FeatherReader(self._files(), self._merged(), target)
+        files = self._files()
+        return FeatherReader(files, self._merged(files), int(self.options.get("targetBytes", DEFAULT_TARGET_BYTES)),
+                             int(self.options.get("tasks", 1)))
 
 
 ship_by_value(__name__)
@@ -288,7 +322,7 @@ def read_feather(
 ) -> DataFrame:
     """Read every Feather file under ``path`` into one DataFrame, in parallel; ``columns`` selects and orders columns."""
     spark.dataSource.register(FeatherDataSource)
-    reader = spark.read.format(FORMAT_NAME)
+    reader = spark.read.format(FORMAT_NAME).option("tasks", str(2 * spark.sparkContext.defaultParallelism))
     if target_bytes is not None:
         reader = reader.option("targetBytes", str(target_bytes))
     if columns is not None:
