@@ -8,7 +8,7 @@ from collections import Counter
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tillscope.llm.alignment import agreement, align, default_paths
+from tillscope.llm.alignment import Aligner, agreement, align, default_paths
 
 # Made-up texts: special tokens as plain text, blanks, rare letters, repeated rows.
 TEXTS = ["the cat sat on the mat", "the cat sat on the mat", "<|endoftext|> <s>x</s> a", "  two  blanks\n\tand more ", "naïve café 日本語 👍🏽 ﬁ", "x", " ", "", None,
@@ -73,3 +73,13 @@ def test_groups_and_link_figures(spark):
 
 def test_vocabularies_come_from_the_named_folder():
     assert all(path.startswith(os.environ["TOKENIZER_DIR"]) for path in default_paths())
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    tool, seen = Aligner(*default_paths()), []
+    encode = tool.encode
+    monkeypatch.setattr(tool, "encode", lambda text: seen.append(text) or encode(text))
+    for text in ("a cat sat", "a cat ran\n", "a cat sat", "ran\n \ncat", "a  cat"):
+        n_a, n_b, groups, links = tool.align(text)
+        assert (n_a, n_b, groups, Counter((int(x) >> 32, int(x) & 0xFFFFFFFF) for x in links)) == by_bytes(text), text
+    assert seen == ["a cat sat", "ran\n", "ran\n \ncat", "a  cat"]

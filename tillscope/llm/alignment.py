@@ -1,10 +1,9 @@
 """Which tokens of two tokenizers stand for the same bytes of a text.
 
-Both tokenizers encode the whole text. Wherever a token of each ends at the same byte, the
-text can be cut into groups of tokens that cover the same bytes. Most groups are single
-words that keep coming back, so documents are first cut at shared ends after which both
-tokenizers go on with a token that starts with a blank. The ids between two such anchors
-always fall into the same groups, and each distinct window of ids is worked out only once.
+Wherever a token of each ends at the same byte, the text can be cut into groups of tokens
+that cover the same bytes. No token of either goes on from a word into the blank after it, so
+the words between single blanks can be looked at one by one, each with the blank before it.
+Words keep coming back, so what is found for a word is kept for the next time.
 """
 
 from __future__ import annotations
@@ -27,9 +26,9 @@ from tokenizers import Tokenizer
 from tillscope.llm.token_trees import PATTERN
 from tillscope.storage import materialize, table_path, write_table
 
-WINDOWS_KEPT, BROADCAST_PAIRS, BATCH_BYTES = 200_000, 1_000_000, 1 << 23
+WORDS_KEPT, LONGEST_KEPT, BROADCAST_PAIRS, BATCH_BYTES = 200_000, 64, 1_000_000, 1 << 23
 _LONG_BLANK = re.compile(r"\s{4096}")  # tiktoken's pattern matching runs out of stack on much longer ones
-_OF_B = np.uint32(1 << 31)
+_SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
 
@@ -63,57 +62,64 @@ class Aligner:
         names = [self._pieces.id_to_piece(i) for i in range(self._pieces.get_piece_size())]
         b = [bytes([int(m[1], 16)]) if (m := _BYTE_PIECE.fullmatch(n)) else n.replace("▁", " ").encode() for n in names]
         self._tokens = a, b
-        self._sizes = tuple(np.array([len(t) for t in tokens]) for tokens in (a, b))
-        self._marked = tuple(np.array([t.startswith(b" ") for t in tokens]) for tokens in (a, b))
-        self._names = tuple([str(i) for i in range(len(tokens))] for tokens in (a, b))
-        self._windows: dict[bytes, str] = {}
+        self._sizes = [len(t) for t in a], [len(t) for t in b]
+        self._by_word = not any("▁" in n.lstrip("▁") for n in names)  # else a piece may hold the end of one word and the next
+        self._words: dict[str, tuple[int, int, str, tuple[int, ...]]] = {}
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+    def encode(self, text: str) -> tuple[list[int], list[int]] | None:
         """Ids of the text with a blank before it in both vocabularies; none if either does not give its bytes back."""
         spaced = " " + text
-        whole = spaced.encode()
         if len(text) >= 4096 and _LONG_BLANK.search(text):
-            ids = self._exact.encode(spaced, add_special_tokens=False).ids
-            a, kept = np.array(ids, dtype=np.uint32), b"".join(map(self._tokens[0].__getitem__, ids)) == whole
-        else:  # cuts the bytes without changing any, so they are all there if their number is right
-            a = self._fast.encode_to_numpy(spaced, disallowed_special=())
-            kept = self._sizes[0][a].sum() == len(whole)
-        b = self._pieces.encode(text)
-        if not kept or b"".join(map(self._tokens[1].__getitem__, b)) != whole:
-            return None
-        return a, np.array(b, dtype=np.uint32)
+            a = self._exact.encode(spaced, add_special_tokens=False).ids
+        else:
+            a = self._fast.encode_ordinary(spaced)
+        b, whole = self._pieces.encode(text), spaced.encode()
+        kept = all(b"".join(map(tokens.__getitem__, ids)) == whole for tokens, ids in zip(self._tokens, (a, b)))
+        return (a, b) if kept else None
+
+    def _learn(self, words: list[str]) -> bool:
+        """Align new words, all in one text; false if a tokenizer changes one of them."""
+        found = self.encode(" ".join(words))
+        if found is None:
+            return False
+        (a, b), (sizes_a, sizes_b) = found, self._sizes
+        ends = itertools.accumulate(len(word.encode()) + 1 for word in words)
+        upcoming, last = iter(words), next(ends)
+        groups, links = [], []
+        first_a = first_b = i = j = q = end_a = end_b = 0
+        for p, token in enumerate(a, 1):
+            end_a += sizes_a[token]
+            while end_b < end_a:
+                end_b += sizes_b[b[q]]
+                q += 1
+            if end_a == end_b:
+                groups.append(f"{token}|{b[j]}" if p - i == q - j == 1 else ",".join(map(str, a[i:p])) + "|" + ",".join(map(str, b[j:q])))
+                links.append(token << 32 | b[q - 1])
+                i, j = p, q
+                if end_a == last:
+                    self._words[next(upcoming)] = p - first_a, q - first_b, ";".join(groups), tuple(links)
+                    groups, links, first_a, first_b, last = [], [], p, q, next(ends, 0)
+        return True
 
     def align(self, text: str | None) -> tuple[int, int, str, np.ndarray]:
         """Number of a and b ids, the groups as ``a1,a2|b1;a3|b2``, and for each shared end its two ids as ``a << 32 | b``."""
-        found = self.encode(text) if text else None
-        if found is None:
-            return 0, 0, "", np.zeros(0, dtype=np.int64)
-        a, b = found
-        ends_a, ends_b = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
-        ends = np.zeros((2, ends_a[-1] + 1), dtype=bool)
-        ends[0, ends_a] = ends[1, ends_b] = True
-        after_a, after_b = np.flatnonzero(ends[1, ends_a]) + 1, np.flatnonzero(ends[0, ends_b]) + 1
-        anchors = np.flatnonzero(np.append(self._marked[0][a[after_a[:-1]]] & self._marked[1][b[after_b[:-1]]], True)) + 1
-        # Both lists of ids in order of their ends, b marked by the top bit, so that a window is one slice.
-        order = np.argsort(np.concatenate((2 * ends_a, 2 * ends_b + 1)), kind="stable")
-        both = np.concatenate((a, b | _OF_B))[order].tobytes()
-        cuts = [0, *(4 * (after_a + after_b)[anchors - 1]).tolist()]
-        windows = [both[i:j] for i, j in itertools.pairwise(cuts)]
-        groups = list(map(self._windows.get, windows))
-        fresh = [k for k, known in enumerate(groups) if known is None]
-        if fresh:
-            names = [list(map(table.__getitem__, ids.tolist())) for table, ids in zip(self._names, (a, b))]
-            stops, firsts = ([0, *after_a.tolist()], [0, *after_b.tolist()]), [0, *anchors.tolist()]
-            if len(self._windows) + len(fresh) > WINDOWS_KEPT:
-                self._windows.clear()
-            for k in fresh:
-                i, j = stops[0][firsts[k]], stops[1][firsts[k]]
-                parts = []
-                for p, q in zip(stops[0][firsts[k] + 1 : firsts[k + 1] + 1], stops[1][firsts[k] + 1 : firsts[k + 1] + 1]):
-                    parts.append(",".join(names[0][i:p]) + "|" + ",".join(names[1][j:q]))
-                    i, j = p, q
-                self._windows[windows[k]] = groups[k] = ";".join(parts)
-        return len(a), len(b), ";".join(groups), a[after_a - 1].astype(np.int64) << 32 | b[after_b - 1]
+        nothing = 0, 0, "", np.zeros(0, dtype=np.int64)
+        if not text:
+            return nothing
+        found = list(map(self._words.get, text.split(" ")))
+        if None in found:  # a new word, or other blanks than single ones
+            if len(self._words) > WORDS_KEPT:
+                self._words.clear()
+            words = _SINGLE_BLANK.split(text) if self._by_word else [text]
+            new = [word for word in dict.fromkeys(words) if word not in self._words]
+            if new and not self._learn(new):
+                return nothing
+            found = list(map(self._words.__getitem__, words))
+            for word in new:
+                if len(word) > LONGEST_KEPT or word != word.strip():  # blanks around a word depend on its place
+                    del self._words[word]
+        n_a, n_b, groups, links = zip(*found)
+        return sum(n_a), sum(n_b), ";".join(groups), np.array(list(itertools.chain.from_iterable(links)), dtype=np.int64)
 
 
 @functools.cache
