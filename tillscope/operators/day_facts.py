dashboard_selections: hold only bills with several rows when counting bills

Symptom: dashboard_selections spilled to disk while it counted the distinct bills of every date range and branch; 4.5 million lines wrote 86 MB of spill (1725 MB in memory).
Evidence: The event log puts all of the spill in the monthly, channel, waiter and hourly panels. Each task kept every bill number up to six times, once per date range for all branches and once for its own, in up to 189 MB.
Fix: Preparing an export now marks the rows that are the only one of their bill. They count as one bill in any selection without being compared, so tasks hold only the numbers of bills with several rows. The table of bill totals takes marked rows as they are.
Effect: at 1 GB of input CPU 2623 -> 2362 s, shuffle 14.55 -> 11.00 GB, spill 0.07 -> 0.00 GB, read 3.71 -> 5.98 GB, longest task 42 -> 9 s, peak JVM execution memory of a task 906 -> 436 MB; at 6 GB of input CPU 17356 -> 10834 s, shuffle 69.47 -> 66.30 GB, spill 17.24 -> 1.85 GB, read 23.02 -> 36.99 GB, longest task 139 -> 63 s, peak JVM execution memory of a task 1711 -> 885 MB; with hot keys, at 1 GB of input CPU 2410 -> 2316 s, shuffle 14.36 -> 10.82 GB, spill 0.07 -> 0.00 GB, read 3.66 -> 5.90 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 885 -> 436 MB.

@@ -10,6 +10,9 @@ Three tables are stored, each from one scan of the lines:
 Their columns are named like those of lines, with the day as ``sales_date``. Analyses that add up
 amounts or count distinct bills therefore read these tables as if they were lines; the functions
 below serve the analyses that count lines.
+
+Tables kept for many selections also say which rows are the only one of their bill. Most are, and
+whatever days and branches are chosen, they count as one bill each without comparing bill numbers.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,7 @@ from tillscope.functions.columns import total
 from tillscope.operators.filters import date_bounds
 from tillscope.operators.keys import finish, keyed
 from tillscope.operators.optional import missing_columns, skipped_analyses
+from tillscope.operators.sales import SOLE_ROW, distinct_bills
 from tillscope.operators.service import OPENING_HOURS, prep_lines
 
 MICROSECONDS = 1_000_000
@@ -82,11 +86,21 @@ def _service(lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_sole_rows(table: DataFrame) -> DataFrame:
+    """``table`` with a column that is true for the only row of a bill; rows without a bill number have false."""
+    several = table.groupBy("bill_number").agg(F.count(F.lit(1)).alias("_rows")).where(
+        F.col("bill_number").isNotNull() & (F.col("_rows") > 1)).select("bill_number", F.lit(False).alias(SOLE_ROW))
+    # Only the few numbers of ``several`` are held; the table streams past them without being sorted.
+    return table.join(several.hint("shuffle_hash"), "bill_number", "left").withColumn(
+        SOLE_ROW, F.coalesce(SOLE_ROW, F.col("bill_number").isNotNull()))
+
+
 def store_day_facts(lines: DataFrame, folder: str, by_day: bool = True) -> DayFacts:
     """Sum up ``lines`` per day into tables under ``folder``, a new folder, and return them.
 
-    ``by_day`` lays rows out by day, so a period reads only its own part of each
-    table. It costs one more shuffle, which tables that are read whole don't need.
+    ``by_day`` prepares the tables for many selections: rows are laid out by day, so a
+    period reads only its own part of each table, and the only rows of bills are marked.
+    It costs more shuffles, which tables that are read whole and once don't need.
     """
     tables = {"bills": _bills(lines), "items": _items(lines)}
     if not missing_columns(lines, "hourly_service"):
@@ -94,9 +108,16 @@ def store_day_facts(lines: DataFrame, folder: str, by_day: bool = True) -> DayFa
     spread = {"bills": "bill_number", "items": "menu", "service": "bill_number"}
 
     def store(name: str) -> None:
-        table = tables[name]
-        laid_out = table.repartitionByRange("sales_date", "branch", spread[name]) if by_day else table
-        laid_out.write.parquet(f"{folder}/{name}")
+        if not by_day:
+            tables[name].write.parquet(f"{folder}/{name}")
+            return
+        # Marking rows and finding the bounds of the days both read the sums before they are written.
+        sums = tables[name].persist(StorageLevel.DISK_ONLY)
+        marked = _with_sole_rows(sums) if "bill_number" in sums.columns else sums
+        try:
+            marked.repartitionByRange("sales_date", "branch", spread[name]).write.parquet(f"{folder}/{name}")
+        finally:
+            sums.unpersist()
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         list(pool.map(inheritable_thread_target(lines.sparkSession)(store), tables))
@@ -122,9 +143,13 @@ def date_bounds_of_days(bills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def bill_totals_of_days(bills: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per non-null bill number: lines, sales and whether any line was discounted, over all days."""
     df, keys = keyed(bills, by)
-    out = df.where(F.col("bill_number").isNotNull()).groupBy(*keys, "bill_number").agg(
+    numbered = df.where(F.col("bill_number").isNotNull())
+    summed = lambda rows: rows.groupBy(*keys, "bill_number").agg(
         F.sum("lines").alias("lines"), total("nett_sales").alias("sales"), F.bool_or("discounted").alias("discounted"))
-    return finish(out, by)
+    if SOLE_ROW not in df.columns:
+        return finish(summed(numbered), by)
+    sole = numbered.where(SOLE_ROW).select(*keys, "bill_number", "lines", F.col("nett_sales").alias("sales"), "discounted")
+    return finish(sole.unionByName(summed(numbered.where(~F.col(SOLE_ROW)))), by)
 
 
 def _mean_seconds() -> F.Column:
@@ -142,7 +167,7 @@ def hourly_service_of_days(
     df, keys = keyed(service, by)
     out = _open(df, hours).groupBy(*keys, "hour").agg(
         F.sum("lines").alias("lines"), _mean_seconds().alias("avg_prep_seconds"),
-        F.count_distinct("bill_number").alias("bills"))
+        distinct_bills(df).alias("bills"))
     return finish(out, by)
 
 

@@ -20,10 +20,19 @@ from tillscope.operators.keys import finish, keyed, tie_rank, within
 #: Relative standard deviation of the approximate distinct bill counts. At
 #: 1% a 5% error is five standard deviations away.
 APPROX_BILLS_RSD = 0.01
+#: A column of day tables: true for a row that is the only one of its bill.
+SOLE_ROW = "sole_row"
 
 
-def _bills() -> F.Column:
-    return F.count_distinct("bill_number")
+def distinct_bills(lines: DataFrame) -> F.Column:
+    """The number of distinct bills (an aggregate).
+
+    A bill known to have one row is counted without being compared with others,
+    so a task only holds the numbers of bills that have several.
+    """
+    if SOLE_ROW not in lines.columns:
+        return F.count_distinct("bill_number")
+    return F.count_if(F.col(SOLE_ROW)) + F.count_distinct(F.when(~F.col(SOLE_ROW), F.col("bill_number")))
 
 
 def monthly_sales(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +40,7 @@ def monthly_sales(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     df, keys = keyed(lines, by)
     out = (
         df.groupBy(*keys, month_start("sales_date").alias("month"))
-        .agg(total("nett_sales").alias("sales"), _bills().alias("bills"))
+        .agg(total("nett_sales").alias("sales"), distinct_bills(df).alias("bills"))
         .select(*keys, "month", "sales", "bills", ratio_or_zero("sales", "bills").alias("aov"))
     )
     return finish(out, by)
@@ -61,7 +70,7 @@ def channel_performance(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     df, keys = keyed(lines, by)
     channels = (
         df.groupBy(*keys, F.col("visit_purpose").alias("channel"))
-        .agg(total("nett_sales").alias("sales"), _bills().alias("bills"))
+        .agg(total("nett_sales").alias("sales"), distinct_bills(df).alias("bills"))
         .withColumn("aov", ratio("sales", "bills"))
     )
     out = channels.select(

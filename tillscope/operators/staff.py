@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillscope.functions.columns import ratio, total
 from tillscope.operators.keys import finish, first_by, keyed
+from tillscope.operators.sales import distinct_bills
 
 
 def discount_rate(discount: F.Column, sales: F.Column) -> F.Column:
@@ -27,7 +28,7 @@ def waiter_performance(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         df.groupBy(*keys, "waiter")
         .agg(
             total("nett_sales").alias("sales"),
-            F.count_distinct("bill_number").alias("bills"),
+            distinct_bills(df).alias("bills"),
             total("discount").alias("discount"),
         )
         .where(F.col("bills") > 0)
