op5_personal_data: look all words of a text up at once

Symptom: op5_personal_data spent 680 CPU seconds a GB, 587 of them in Python, most in the second pass over the texts.
Evidence: That pass took 59 of some 70 task seconds. A profile of one process puts most of it in the search for values behind known contexts, which matched, stripped and looked up every single word in turn.
Fix: The words of a text are now looked up together, in pieces of bounded size. Only words behind a word of a context, or with punctuation in front, are then looked at one by one.
Effect: at 0.6 GB of input CPU 992 -> 635 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 64 -> 34 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 9175 -> 7035 s, shuffle 2.63 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 215 -> 147 s, peak JVM execution memory of a task 269 -> 269 MB; with hot keys, at 0.6 GB of input CPU 406 -> 419 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -14,6 +14,7 @@ import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _UNIT = re.compile(r"\S*[0-9]\S*(?:\s+\S*[0-9]\S*)*|\S+")  # neighbouring words with digits are one value
+_WORD = re.compile(r"\S+\s*")
+_PIECE = re.compile(r"\S[\s\S]{0,9999}\S*")  # whole words, a bounded number at a time however long a text is
+_DIGIT = re.compile("[0-9]")
 _EDGE = string.punctuation
 CELLS = 1 << 20
 _NEAR = 80  # characters in which the words beside a value are looked for
@@ -60,8 +64,8 @@ def find_formats(text: str) -> list[tuple[int, int, int]]:
 
 def _contexts(text: str, start: int, end: int) -> list[str]:
     """Patterns around a value: the two words before it, and one on either side."""
-    before = text[max(0, start - _NEAR) : start].lower().split()[-2:]
-    after = text[end : end + _NEAR].lower().split()[:1]
+    before = text[max(0, start - _NEAR) : start].lower().rsplit(None, 2)[-2:]
+    after = text[end : end + _NEAR].lower().split(None, 1)[:1]
     left = [" ".join([*before, "_"])] if len(before) == 2 else []
     return [*left, " ".join([before[-1], "_", after[0]])] if before and after else left
 
@@ -74,29 +78,43 @@ class Contexts:
     """
 
     def __init__(self, cells: dict[int, int], anchors: list[int]):
-        self.seeds, self.anchors = np.zeros(CELLS, np.int64), bytearray(CELLS)
+        self.seeds, self.anchors = np.zeros(CELLS, np.int64), np.zeros(CELLS, bool)
         self.seeds[list(cells)] = list(cells.values())
-        for cell in anchors:
-            self.anchors[cell] = 1
+        self.anchors[anchors] = True
 
     def known_values(self, pattern: str) -> int:
         return int(self.seeds[zlib.crc32(pattern.encode()) % CELLS])
 
-    def may_precede(self, word: str) -> bool:
-        return self.anchors[zlib.crc32(word.encode()) % CELLS] == 1
+    def may_precede(self, words: list[str]) -> np.ndarray:
+        """For each word, whether a value behind it may stand in one of the contexts."""
+        return self.anchors[np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32, len(words)) % CELLS]
 
 
 def _units(text: str, known: list[tuple[int, int, int]], contexts: Contexts) -> Iterator[tuple[int, int]]:
-    """Places of the values between the ``known`` ones that may stand in one of ``contexts``."""
+    """Places of the values between the ``known`` ones that may stand in one of ``contexts``.
+
+    All words are looked up at once. Only those behind a word of a context, or with
+    punctuation in front, are then looked at one by one.
+    """
     at = 0
     for start, _, end in [*known, (len(text), -1, len(text))]:
-        last = None  # the word before; not looked at behind a known value
-        for m in _UNIT.finditer(text, at, max(at, start)):
-            if value := m[0].strip(_EDGE):
-                lead = m[0].find(value)
-                if last is None or contexts.may_precede(m[0][:lead].lower() or last):
-                    yield m.start() + lead, m.start() + lead + len(value)
-            last = m[0].split()[-1].lower()
+        last, follows = "", True  # the word before and whether a value may follow it; behind a known value any may
+        for piece in _PIECE.finditer(text, at, max(at, start)):
+            words, places = piece[0].lower().split(), None
+            follow = np.append(follows, contexts.may_precede(words))
+            led = np.fromiter((w[0] in _EDGE for w in words), bool, len(words))
+            for k in np.flatnonzero(follow[:-1] | led).tolist():
+                word = words[k]
+                lead = word[: len(word) - len(word.lstrip(_EDGE))]
+                if lead == word or not (contexts.may_precede([lead])[0] if lead and (k or last) else follow[k]):
+                    continue
+                if _DIGIT.search(word) and _DIGIT.search(words[k - 1] if k else last):
+                    continue  # a later word of a value
+                if k and not places:
+                    places = [*accumulate(map(len, _WORD.findall(text, *piece.span())), initial=piece.start())]
+                place = (places[k] if k else piece.start()) + len(lead)
+                yield place, place + len(_UNIT.match(text, place, max(at, start))[0].rstrip(_EDGE))
+            last, follows = words[-1], follow[-1]
         at = max(at, end)
 
 
